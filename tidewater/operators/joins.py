@@ -1,0 +1,25 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A broadcast side is shipped to every executor and held in memory there.
+# Beyond this many rows the join shuffles instead; adaptive execution then
+# splits partitions of skewed keys.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_small(left: DataFrame, right: DataFrame, on: str | list[str] | Column | list[Column],
+               how: str = "left", max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+               right_rows: int | None = None) -> DataFrame:
+    """Join ``left`` with ``right``, broadcasting ``right`` only if it is small.
+
+    ``right`` is counted (or ``right_rows`` trusted) first: a broadcast of a
+    side that grows with the data is never assumed. Above the bound the join
+    falls back to a shuffle join, where adaptive execution handles hot keys.
+    """
+    rows = right.count() if right_rows is None else right_rows
+    side = F.broadcast(right) if rows <= max_broadcast_rows else right
+    return left.join(side, on=on, how=how)
