@@ -155,40 +155,66 @@ def load_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     return _load_dimension(spark, folder, sales.DIM_DATE)
 
 
-def _dimension_sql(dim: sales.Dimension) -> str:
+def _dimension_ctes(dim: sales.Dimension) -> str:
+    """CTEs ``members_<name>`` and ``dim_<name>_loaded`` over the CTE ``batch``."""
     bk, sk = dim.business_key, dim.surrogate_key
     attr = dim.attributes[0] if dim.attributes else None
     source_attr = "split_part(Model_ID, '-', 1)" if attr == "model_category" else attr
     prior = f"gold_{dim.table}"
+    m = f"members_{dim.name}"
     if attr:
-        members = f"""
-members AS (SELECT {bk}, a FROM (
+        members = f"""{m} AS (SELECT {bk}, a FROM (
   SELECT {bk}, {source_attr} AS a,
          ROW_NUMBER() OVER (PARTITION BY {bk} ORDER BY Date_ID DESC, {source_attr} DESC NULLS LAST) AS rn
   FROM batch WHERE {bk} IS NOT NULL) t WHERE rn = 1)"""
-        updated = f"""
-SELECT p.{sk}, p.{bk}, CASE WHEN m.{bk} IS NOT NULL THEN m.a ELSE p.{attr} END AS {attr}
-FROM {prior} p LEFT JOIN members m ON p.{bk} = m.{bk}"""
+        updated = f"""SELECT p.{sk}, p.{bk}, CASE WHEN m.{bk} IS NOT NULL THEN m.a ELSE p.{attr} END AS {attr}
+  FROM {prior} p LEFT JOIN {m} m ON p.{bk} = m.{bk}"""
         new_cols = f"m.{bk}, m.a"
     else:
-        members = f"members AS (SELECT DISTINCT {bk} FROM batch WHERE {bk} IS NOT NULL)"
+        members = f"{m} AS (SELECT DISTINCT {bk} FROM batch WHERE {bk} IS NOT NULL)"
         updated = f"SELECT p.{sk}, p.{bk} FROM {prior} p"
         new_cols = f"m.{bk}"
-    return _BATCH_CTE + f""",
-{members}
-{updated}
-UNION ALL
-SELECT CAST((SELECT COALESCE(MAX({sk}), 0) FROM {prior}) + ROW_NUMBER() OVER (ORDER BY m.{bk}) AS BIGINT),
-       {new_cols}
-FROM members m WHERE m.{bk} NOT IN (SELECT {bk} FROM {prior} WHERE {bk} IS NOT NULL)
+    return f""",
+{members},
+{dim.table}_loaded AS (
+  {updated}
+  UNION ALL
+  SELECT CAST((SELECT COALESCE(MAX({sk}), 0) FROM {prior}) + ROW_NUMBER() OVER (ORDER BY m.{bk}) AS BIGINT),
+         {new_cols}
+  FROM {m} m WHERE m.{bk} NOT IN (SELECT {bk} FROM {prior} WHERE {bk} IS NOT NULL))
 """
 
 
+def _dimension_sql(dim: sales.Dimension) -> str:
+    return _BATCH_CTE + _dimension_ctes(dim) + f"SELECT * FROM {dim.table}_loaded"
+
+
 LOAD_DIM_MODEL_SQL = _dimension_sql(sales.DIM_MODEL)
 LOAD_DIM_BRANCH_SQL = _dimension_sql(sales.DIM_BRANCH)
 LOAD_DIM_DEALER_SQL = _dimension_sql(sales.DIM_DEALER)
 LOAD_DIM_DATE_SQL = _dimension_sql(sales.DIM_DATE)
 
+_NEW_FACT_ROWS = "".join(_dimension_ctes(d) for d in sales.DIMENSIONS) + """,
+new_rows AS (
+  SELECT s.Revenue, CAST(s.Revenue AS DOUBLE) / NULLIF(s.Units_sold, 0) AS RevenuePerUnit, s.Units_sold,
+""" + ",\n".join(
+    f"    (SELECT MIN(d.{d.surrogate_key}) FROM {d.table}_loaded d "
+    f"WHERE d.{d.business_key} = s.{d.business_key}) AS {d.surrogate_key}"
+    for d in sales.DIMENSIONS) + """
+  FROM batch s)
+"""
+
+# The fact after one batch: prior rows whose four keys (NULL equal to NULL)
+# occur among the new rows are replaced by all new rows.
+LOAD_FACT_SALES_SQL = _BATCH_CTE + _NEW_FACT_ROWS + """
+SELECT * FROM gold_fact_sales f
+WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE """ + " AND ".join(
+    f"n.{d.surrogate_key} IS NOT DISTINCT FROM f.{d.surrogate_key}" for d in sales.DIMENSIONS) + """)
+UNION ALL
+SELECT * FROM new_rows
+"""
+INCREMENTAL_LOAD_SQL = LOAD_FACT_SALES_SQL
+
 
 # ---------------------------------------------------------------- whole loads
 def load_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
