@@ -30,10 +30,14 @@ def _source(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SOURCE).select(*sales.SOURCE_COLUMNS)
 
 
-def adopted_warehouse(spark: SparkSession, folder: str, purpose: str) -> Warehouse:
+def adopted_warehouse(spark: SparkSession, folder: str, purpose: str,
+                      parts: tuple[str, ...] | None = None) -> Warehouse:
     """A fresh warehouse holding the gold tables and mark found in ``folder``."""
     wh = Warehouse(spark, new_work_dir(spark, purpose))
-    wh.adopt(folder)
+    if parts is None:
+        wh.adopt(folder)
+    else:
+        wh.adopt(folder, parts=parts)
     return wh
 
 
@@ -96,7 +100,7 @@ batch AS (SELECT s.* FROM car_sales_source s, b
 # --------------------------------------------------------------- batch layers
 def incremental_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the next batch to bronze, advance the mark, return the bronze batch."""
-    wh = adopted_warehouse(spark, folder, "incremental_extract")
+    wh = adopted_warehouse(spark, folder, "incremental_extract", parts=("state",))
     source = _source(spark, folder)
     bounds = wh.bounds(source)
     if not bounds.is_empty:
@@ -111,7 +115,7 @@ INCREMENTAL_EXTRACT_SQL = _BATCH_CTE + "SELECT * FROM batch"
 
 def build_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the next batch and store it as the silver batch."""
-    wh = adopted_warehouse(spark, folder, "build_silver")
+    wh = adopted_warehouse(spark, folder, "build_silver", parts=("state",))
     source = _source(spark, folder)
     bounds = wh.bounds(source)
     if bounds.is_empty:
@@ -129,7 +133,7 @@ FROM batch
 
 
 def _load_dimension(spark: SparkSession, folder: str, dim: sales.Dimension) -> DataFrame:
-    wh = adopted_warehouse(spark, folder, f"load_{dim.table}")
+    wh = adopted_warehouse(spark, folder, f"load_{dim.table}", parts=(dim.name, "state"))
     source = _source(spark, folder)
     bounds = wh.bounds(source)
     if not bounds.is_empty:

@@ -175,28 +175,32 @@ class Warehouse:
             self._register("gold", dim.table, self.dimension_path(dim))
         self._register("gold", "fact_sales", self.fact_path)
 
-    def adopt(self, folder: str, tables: dict[str, str] | None = None) -> None:
+    def adopt(self, folder: str, tables: dict[str, str] | None = None,
+              parts: tuple[str, ...] = ("model", "branch", "dealer", "date", "fact", "state")) -> None:
         """Take over gold tables and the stored mark written by earlier loads.
 
         ``folder`` holds ``<name>.parquet`` tables named as in ``tables``
-        (default :data:`SEED_TABLES`); missing ones start empty.
+        (default :data:`SEED_TABLES`); only ``parts`` are taken, the others
+        and missing ones start empty.
         """
         tables = tables or SEED_TABLES
         spark = self.spark
         for dim in sales.DIMENSIONS:
+            if dim.name not in parts:
+                continue
             path = table_path(folder, tables[dim.name])
             if parquet_exists(spark, path):
                 df = spark.read.parquet(path).select(
                     *[F.col(f.name).cast(f.dataType) for f in dim.schema.fields])
                 parquet_sink(df, self.dimension_path(dim))
         path = table_path(folder, tables["fact"])
-        if parquet_exists(spark, path):
+        if "fact" in parts and parquet_exists(spark, path):
             fact = spark.read.parquet(path).select(
                 *[F.col(f.name).cast(f.dataType) for f in sales.FACT_SCHEMA.fields])
             parquet_sink(fact.withColumn(BLOCK_COLUMN, self.block_of(F.col("dim_date_id"))),
                          self.fact_path, partition_by=[BLOCK_COLUMN])
         path = table_path(folder, tables["state"])
-        if parquet_exists(spark, path):
+        if "state" in parts and parquet_exists(spark, path):
             state = spark.read.parquet(path).select(F.col("last_load").cast("string"))
             parquet_sink(state.coalesce(1), self.state_path)
         self.ensure()
