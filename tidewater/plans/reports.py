@@ -22,6 +22,8 @@ from tidewater.functions.sales import category_before_hyphen, ratio_or_null, uni
 from tidewater.operators.dimensions import distinct_members, latest_members
 from tidewater.operators.facts import business_key_view
 from tidewater.operators.numbering import dense_number
+from tidewater.operators.sketches import (approx_distinct_per_group, approx_quantiles_per_group,
+                                          frequent_items, sampled_sum_per_group)
 from tidewater.sources.files import read_table
 
 SOURCE = "car_sales_source"
@@ -712,3 +714,67 @@ LEFT JOIN gold_dim_model m ON f.dim_model_id = m.dim_model_id
 LEFT JOIN gold_dim_branch b ON f.dim_branch_id = b.dim_branch_id
 LEFT JOIN gold_dim_dealer r ON f.dim_dealer_id = r.dim_dealer_id
 """
+
+
+# ------------------------------------------------------------- approximations
+def approx_distinct_dealers_per_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct dealers per branch (HyperLogLog++, about 1% error)."""
+    return approx_distinct_per_group(_source(spark, folder), "Branch_ID", "Dealer_ID",
+                                     "approx_dealers")
+
+
+def approx_revenue_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of revenue per category."""
+    src = _source(spark, folder).where(F.col("Model_ID").isNotNull() & F.col("Revenue").isNotNull())
+    src = src.select(category_before_hyphen("Model_ID").alias("model_category"), "Revenue")
+    return approx_quantiles_per_group(src, "model_category", "Revenue", [0.5, 0.9, 0.99],
+                                      ["p50", "p90", "p99"])
+
+
+def approx_top_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Models with at least 1% of sales rows, counted with bounded memory."""
+    return frequent_items(_source(spark, folder), "Model_ID").select("Model_ID", "est_sales")
+
+
+def sampled_units_by_year(spark: SparkSession, folder: str, seed: int = 7,
+                          fraction: float = 0.01) -> DataFrame:
+    """Units per year estimated from a 1% Bernoulli row sample, scaled up."""
+    return sampled_sum_per_group(_source(spark, folder), "YEAR", "Units_sold", fraction, seed,
+                                 "est_units")
+
+
+# ------------------------------------------------------------------- forecast
+def forecast_branch_monthly_units(spark: SparkSession, folder: str, horizon: int = 3,
+                                  history: int = 24) -> DataFrame:
+    """Linear-trend forecast of each branch's monthly units for the next months.
+
+    Monthly units per branch (valid YEAR and Month only) are fitted by least
+    squares over the branch's latest ``history`` months with sales
+    (``regr_slope``/``regr_intercept``); a branch with one month falls back to
+    its mean. Forecasts start after the latest month in the data, are floored
+    at zero and cover ``horizon`` months. Everything is aggregated before the
+    per-branch window, so the hot branch is one short series.
+    """
+    src = _source(spark, folder).where(
+        F.col("Branch_ID").isNotNull() & F.col("YEAR").isNotNull() & F.col("Month").between(1, 12))
+    month = (F.col("YEAR") * 12 + F.col("Month") - 1).alias("month_index")
+    monthly = src.groupBy("Branch_ID", month).agg(_sum_or_zero("Units_sold").alias("units"))
+    recent = F.row_number().over(Window.partitionBy("Branch_ID").orderBy(F.col("month_index").desc()))
+    fit = (monthly.withColumn("_recent", recent).where(F.col("_recent") <= history)
+           .groupBy("Branch_ID").agg(
+               F.regr_slope("units", "month_index").alias("slope"),
+               F.regr_intercept("units", "month_index").alias("intercept"),
+               F.avg("units").alias("mean_units"),
+               F.count(F.lit(1)).alias("history_months")))
+    last = monthly.agg(F.max("month_index").alias("m")).first()["m"]
+    if last is None:
+        return spark.createDataFrame(
+            [], "Branch_ID string, YEAR int, Month int, forecast_units double, history_months bigint")
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("target"))
+    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("target"), F.col("mean_units"))
+    return ahead.select(
+        "Branch_ID",
+        F.floor(F.col("target") / 12).cast("int").alias("YEAR"),
+        (F.col("target") % 12 + 1).cast("int").alias("Month"),
+        F.greatest(trend, F.lit(0.0)).alias("forecast_units"),
+        F.col("history_months").cast("bigint"))
