@@ -18,9 +18,11 @@ from tidewater import sales
 from tidewater.operators.incremental import (Bounds, bounds_frame, high_water_mark, read_bounds,
                                              watermark_filter)
 from tidewater.plans.warehouse import Warehouse, add_silver_columns
-from tidewater.session import new_work_dir
+from tidewater.session import local_path, new_work_dir
 from tidewater.sources.csv_lines import ingest_lines, parsed_fields, rejected_lines
 from tidewater.sources.files import parquet_sink, read_table
+from tidewater.sources.jdbc import DERBY_STRING, jdbc_append, jdbc_max, jdbc_scan
+from tidewater.sources.jdbc import jdbc_extract_range as jdbc_range
 
 SOURCE = "car_sales_source"
 LINES = "raw_sales_lines"
@@ -339,3 +341,38 @@ def replay_file_history(spark: SparkSession, folder: str) -> DataFrame:
         ingest_csv_lines(lines.where(F.col("file_name") == name), source_path, quarantine_path)
         wh.incremental_load(spark.read.schema(sales.SOURCE_SCHEMA).parquet(source_path))
     return wh.fact_business_view()
+
+
+# ---------------------------------------------------------------------- JDBC
+def embedded_database_url(root: str) -> str:
+    """An embedded Derby database in ``root`` (seen only by this process)."""
+    return f"jdbc:derby:{local_path(root)}/sales_db;create=true"
+
+
+def jdbc_append_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the sales source to a relational table over JDBC and read it back."""
+    url = embedded_database_url(new_work_dir(spark, "jdbc_append_source"))
+    jdbc_append(_source(spark, folder), url, "CAR_SALES_SOURCE")
+    return jdbc_scan(spark, url, table="CAR_SALES_SOURCE").select(
+        *[F.col(f.name).cast(f.dataType) for f in sales.SOURCE_SCHEMA.fields])
+
+
+def jdbc_extract_range(spark: SparkSession, folder: str, splits: int = 8) -> DataFrame:
+    """Extract the next batch from the relational source in parallel range reads.
+
+    The relational table is first filled from the given source (as
+    ``jdbc_append_source`` does); ``hi`` and the split points are computed
+    by the database. The batch is written to bronze and returned from there.
+    """
+    wh = adopted_warehouse(spark, folder, "jdbc_extract_range", parts=("state",))
+    url = embedded_database_url(wh.root)
+    jdbc_append(_source(spark, folder), url, "CAR_SALES_SOURCE")
+    lo = wh.read_state().agg(F.max("last_load")).first()[0]
+    hi = jdbc_max(spark, url, "CAR_SALES_SOURCE", "Date_ID", DERBY_STRING)
+    bounds = Bounds(lo, hi)
+    if bounds.is_empty:
+        return spark.createDataFrame([], sales.SOURCE_SCHEMA)
+    batch = jdbc_range(spark, url, "CAR_SALES_SOURCE", "Date_ID", lo, hi, splits, DERBY_STRING)
+    batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in sales.SOURCE_SCHEMA.fields])
+    wh.write_bronze(batch, bounds)
+    return wh.read_bronze(bounds)

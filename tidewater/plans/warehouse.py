@@ -218,7 +218,12 @@ class Warehouse:
         """Copy the batch ``(lo, hi]`` to bronze, replacing an earlier copy."""
         batch = watermark_filter(source.select(*sales.SOURCE_COLUMNS),
                                  sales.WATERMARK_COLUMN, bounds.lo, bounds.hi)
-        parquet_sink(batch.withColumn(BATCH_COLUMN, F.lit(batch_token(bounds.lo))),
+        self.write_bronze(batch, bounds)
+
+    def write_bronze(self, batch: DataFrame, bounds: Bounds) -> None:
+        """Store rows already selected for ``bounds`` as that batch's bronze copy."""
+        parquet_sink(batch.select(*sales.SOURCE_COLUMNS).withColumn(
+                         BATCH_COLUMN, F.lit(batch_token(bounds.lo))),
                      self.bronze_path, partition_by=[BATCH_COLUMN], dynamic=True)
         self._register("silver", "bronze", self.bronze_path)
 
