@@ -23,13 +23,26 @@ def star_join(rows: DataFrame, dims: list[tuple[DataFrame, str, str]], measures:
     multiplied, because each dimension is first reduced to one key per
     business key. Small dimensions are broadcast after a size check.
     """
+    bounds = row_counts([dim for dim, _, _ in dims])
     out = rows
-    for dim, key, sk in dims:
+    for (dim, key, sk), bound in zip(dims, bounds):
+        # A dimension's row count bounds its key map's size.
         out = join_small(out, key_map(dim, key, sk), on=key, how="left",
-                         max_broadcast_rows=max_broadcast_rows)
+                         max_broadcast_rows=max_broadcast_rows, right_rows=bound)
     return out.select(*measures, *[sk for _, _, sk in dims])
 
 
+def row_counts(frames: list[DataFrame]) -> list[int]:
+    """Row counts of several frames in one job."""
+    counted = [f.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+               for i, f in enumerate(frames)]
+    union = counted[0]
+    for c in counted[1:]:
+        union = union.unionByName(c)
+    found = {r["i"]: r["n"] for r in union.collect()}
+    return [found[i] for i in range(len(frames))]
+
+
 def business_key_view(fact: DataFrame, dims: list[tuple[DataFrame, str, str]], measures: list[str],
                       max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Replace each surrogate key by its dimension row's business key.
@@ -37,8 +50,10 @@ def business_key_view(fact: DataFrame, dims: list[tuple[DataFrame, str, str]], m
     Surrogate keys are unique per dimension, so no row is multiplied; a key
     that is NULL or matches no row gives NULL.
     """
+    bounds = row_counts([dim for dim, _, _ in dims])
     out = fact
-    for dim, key, sk in dims:
+    for (dim, key, sk), bound in zip(dims, bounds):
         lookup = dim.where(F.col(sk).isNotNull()).select(sk, key)
-        out = join_small(out, lookup, on=sk, how="left", max_broadcast_rows=max_broadcast_rows)
+        out = join_small(out, lookup, on=sk, how="left", max_broadcast_rows=max_broadcast_rows,
+                         right_rows=bound)
     return out.select(*measures, *[key for _, key, _ in dims])

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidewater.sources.literals import one_row
+
 
 @dataclass(frozen=True)
 class Bounds:
@@ -63,7 +65,7 @@ def read_bounds(source: DataFrame, state: DataFrame | None, column: str,
 
 
 def bounds_frame(spark: SparkSession, bounds: Bounds) -> DataFrame:
-    return spark.createDataFrame([(bounds.lo, bounds.hi)], BOUNDS_SCHEMA)
+    return one_row(spark, (bounds.lo, bounds.hi), BOUNDS_SCHEMA)
 
 
 def range_condition(column: str, lo: str | None, hi: str | None) -> Column:

@@ -21,6 +21,7 @@ from tidewater.plans.warehouse import Warehouse, add_silver_columns
 from tidewater.session import local_path, new_work_dir
 from tidewater.sources.csv_lines import ingest_lines, parsed_fields, rejected_lines
 from tidewater.sources.files import parquet_sink, read_table
+from tidewater.sources.literals import empty_frame
 from tidewater.sources.jdbc import DERBY_STRING, jdbc_append, jdbc_max, jdbc_scan
 from tidewater.sources.jdbc import jdbc_extract_range as jdbc_range
 
@@ -109,7 +110,7 @@ def incremental_extract(spark: SparkSession, folder: str) -> DataFrame:
         wh.extract(source, bounds)
         wh.write_mark(bounds.advanced)
         return wh.read_bronze(bounds)
-    return spark.createDataFrame([], sales.SOURCE_SCHEMA)
+    return empty_frame(spark, sales.SOURCE_SCHEMA)
 
 
 INCREMENTAL_EXTRACT_SQL = _BATCH_CTE + "SELECT * FROM batch"
@@ -121,7 +122,7 @@ def build_silver(spark: SparkSession, folder: str) -> DataFrame:
     source = _source(spark, folder)
     bounds = wh.bounds(source)
     if bounds.is_empty:
-        return spark.createDataFrame([], sales.SILVER_SCHEMA)
+        return empty_frame(spark, sales.SILVER_SCHEMA)
     wh.extract(source, bounds)
     wh.build_silver(bounds)
     return wh.read_silver(bounds)
@@ -371,7 +372,7 @@ def jdbc_extract_range(spark: SparkSession, folder: str, splits: int = 8) -> Dat
     hi = jdbc_max(spark, url, "CAR_SALES_SOURCE", "Date_ID", DERBY_STRING)
     bounds = Bounds(lo, hi)
     if bounds.is_empty:
-        return spark.createDataFrame([], sales.SOURCE_SCHEMA)
+        return empty_frame(spark, sales.SOURCE_SCHEMA)
     batch = jdbc_range(spark, url, "CAR_SALES_SOURCE", "Date_ID", lo, hi, splits, DERBY_STRING)
     batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in sales.SOURCE_SCHEMA.fields])
     wh.write_bronze(batch, bounds)

@@ -768,8 +768,9 @@ def forecast_branch_monthly_units(spark: SparkSession, folder: str, horizon: int
                F.count(F.lit(1)).alias("history_months")))
     last = monthly.agg(F.max("month_index").alias("m")).first()["m"]
     if last is None:
-        return spark.createDataFrame(
-            [], "Branch_ID string, YEAR int, Month int, forecast_units double, history_months bigint")
+        return spark.range(0).selectExpr(
+            "CAST(NULL AS STRING) AS Branch_ID", "CAST(NULL AS INT) AS YEAR", "CAST(NULL AS INT) AS Month",
+            "CAST(NULL AS DOUBLE) AS forecast_units", "CAST(NULL AS BIGINT) AS history_months")
     ahead = fit.select("*", F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("target"))
     trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("target"), F.col("mean_units"))
     return ahead.select(

@@ -30,10 +30,12 @@ from tidewater import sales
 from tidewater.functions.sales import category_before_hyphen, ratio_or_null
 from tidewater.operators.dimensions import latest_members, upsert_dimension
 from tidewater.operators.facts import business_key_view, star_join
-from tidewater.operators.incremental import Bounds, nth_distinct_above, read_bounds, watermark_filter
+from tidewater.operators.incremental import (Bounds, high_water_mark, nth_distinct_above, read_bounds,
+                                             stored_mark, watermark_filter)
 from tidewater.operators.upsert import upsert_by_key
 from tidewater.sources.catalog import create_schema, register_table
 from tidewater.sources.files import parquet_exists, parquet_sink, table_path
+from tidewater.sources.literals import empty_frame, one_row
 
 BATCH_COLUMN = "batch_lo"
 BLOCK_COLUMN = "date_block"
@@ -153,14 +155,14 @@ class Warehouse:
 
     def ensure(self) -> None:
         """Create missing namespaces and empty typed tables (first run)."""
-        empty = self.spark.createDataFrame
         for dim in sales.DIMENSIONS:
             if not parquet_exists(self.spark, self.dimension_path(dim)):
-                parquet_sink(empty([], dim.schema), self.dimension_path(dim))
+                parquet_sink(empty_frame(self.spark, dim.schema), self.dimension_path(dim))
         if not parquet_exists(self.spark, self.fact_path):
-            parquet_sink(empty([], self.fact_schema), self.fact_path, partition_by=[BLOCK_COLUMN])
+            parquet_sink(empty_frame(self.spark, self.fact_schema), self.fact_path,
+                         partition_by=[BLOCK_COLUMN])
         if not parquet_exists(self.spark, self.state_path):
-            parquet_sink(empty([], sales.WATERMARK_SCHEMA), self.state_path)
+            parquet_sink(empty_frame(self.spark, sales.WATERMARK_SCHEMA), self.state_path)
         if self.catalog:
             create_schema(self.spark, f"{self.catalog}_silver")
             create_schema(self.spark, f"{self.catalog}_gold")
@@ -207,12 +209,20 @@ class Warehouse:
 
     # ------------------------------------------------------------ the steps
     def bounds(self, source: DataFrame, hi: str | None = None) -> Bounds:
-        """``lo`` from the stored mark, ``hi`` from the source (or capped by ``hi``)."""
+        """``lo`` from the stored mark, ``hi`` from the source (or capped by ``hi``).
+
+        Only rows above ``lo`` are scanned for ``hi``: the predicate reaches the
+        Parquet reader, whose row-group statistics skip what earlier batches
+        loaded. When nothing lies above ``lo`` the batch is empty and the mark
+        stays, as it would with the source's overall maximum.
+        """
         state = self.read_state() if parquet_exists(self.spark, self.state_path) else None
-        read = read_bounds(source, state, sales.WATERMARK_COLUMN)
-        if hi is not None and read.hi is not None:
-            return Bounds(read.lo, min(hi, read.hi))
-        return read
+        lo = stored_mark(state).first()["lo"] if state is not None else None
+        fresh = watermark_filter(source, sales.WATERMARK_COLUMN, lo, None)
+        top = high_water_mark(fresh, sales.WATERMARK_COLUMN).first()["max_date"]
+        if hi is not None and top is not None:
+            top = min(hi, top)
+        return Bounds(lo, top)
 
     def extract(self, source: DataFrame, bounds: Bounds) -> None:
         """Copy the batch ``(lo, hi]`` to bronze, replacing an earlier copy."""
@@ -285,8 +295,7 @@ class Warehouse:
 
     def write_mark(self, value: str | None) -> None:
         """Replace the stored mark (one row)."""
-        state = self.spark.createDataFrame([(value,)], sales.WATERMARK_SCHEMA)
-        parquet_sink(state.coalesce(1), self.state_path)
+        parquet_sink(one_row(self.spark, (value,), sales.WATERMARK_SCHEMA), self.state_path)
 
     # ------------------------------------------------------------------ jobs
     def incremental_load(self, source: DataFrame, hi: str | None = None) -> Bounds:

@@ -48,7 +48,7 @@ def table_scan(spark: SparkSession, name: str, columns: list[str] | None = None)
 
 def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
     """A zero-row frame with ``schema``; Catalyst folds joins against it away."""
-    return spark.createDataFrame([], schema)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def table_or_empty(spark: SparkSession, name: str | None, schema: StructType,

@@ -31,9 +31,13 @@ def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def parquet_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a readable Parquet table (any file, even empty)."""
+    """Whether ``path`` exists as a table folder or file.
+
+    With a schema given, resolving the reader only lists files; no footer is
+    read and no job runs.
+    """
     try:
-        spark.read.parquet(path).schema
+        spark.read.schema("_probe string").parquet(path).schema
         return True
     except AnalysisException:
         return False
