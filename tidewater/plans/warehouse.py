@@ -168,14 +168,15 @@ class Warehouse:
             create_schema(self.spark, f"{self.catalog}_gold")
             self._register_gold()
 
-    def _register(self, layer: str, name: str, path: str) -> None:
+    def _register(self, layer: str, name: str, path: str, schema: StructType,
+                  partition_by: list[str] | None = None) -> None:
         if self.catalog and parquet_exists(self.spark, path):
-            register_table(self.spark, f"{self.catalog}_{layer}.{name}", path)
+            register_table(self.spark, f"{self.catalog}_{layer}.{name}", path, schema, partition_by)
 
     def _register_gold(self) -> None:
         for dim in sales.DIMENSIONS:
-            self._register("gold", dim.table, self.dimension_path(dim))
-        self._register("gold", "fact_sales", self.fact_path)
+            self._register("gold", dim.table, self.dimension_path(dim), dim.schema)
+        self._register("gold", "fact_sales", self.fact_path, self.fact_schema, [BLOCK_COLUMN])
 
     def adopt(self, folder: str, tables: dict[str, str] | None = None,
               parts: tuple[str, ...] = ("model", "branch", "dealer", "date", "fact", "state")) -> None:
@@ -235,14 +236,14 @@ class Warehouse:
         parquet_sink(batch.select(*sales.SOURCE_COLUMNS).withColumn(
                          BATCH_COLUMN, F.lit(batch_token(bounds.lo))),
                      self.bronze_path, partition_by=[BATCH_COLUMN], dynamic=True)
-        self._register("silver", "bronze", self.bronze_path)
+        self._register("silver", "bronze", self.bronze_path, self.bronze_schema, [BATCH_COLUMN])
 
     def build_silver(self, bounds: Bounds) -> None:
         """Derive the silver batch from its bronze copy, replacing an earlier one."""
         silver = add_silver_columns(self.read_bronze(bounds))
         parquet_sink(silver.withColumn(BATCH_COLUMN, F.lit(batch_token(bounds.lo))),
                      self.silver_path, partition_by=[BATCH_COLUMN], dynamic=True)
-        self._register("silver", "sales", self.silver_path)
+        self._register("silver", "sales", self.silver_path, self.silver_schema, [BATCH_COLUMN])
 
     def _publish(self, df: DataFrame, name: str, path: str,
                  partition_by: list[str] | None = None, dynamic: bool = False) -> None:
@@ -258,7 +259,7 @@ class Warehouse:
         updated = upsert_dimension(self.read_dimension(dim), members, dim.business_key,
                                    dim.attributes, dim.surrogate_key)
         self._publish(updated.select(*dim.columns), dim.table, self.dimension_path(dim))
-        self._register("gold", dim.table, self.dimension_path(dim))
+        self._register("gold", dim.table, self.dimension_path(dim), dim.schema)
 
     def new_fact_rows(self, silver: DataFrame) -> DataFrame:
         dims = [(self.read_dimension(d), d.business_key, d.surrogate_key) for d in sales.DIMENSIONS]
@@ -291,7 +292,7 @@ class Warehouse:
                 merged = upsert_by_key(prior, new, FACT_KEYS)
                 self._publish(merged, "fact_merged", self.fact_path,
                               partition_by=[BLOCK_COLUMN], dynamic=True)
-        self._register("gold", "fact_sales", self.fact_path)
+        self._register("gold", "fact_sales", self.fact_path, self.fact_schema, [BLOCK_COLUMN])
 
     def write_mark(self, value: str | None) -> None:
         """Replace the stored mark (one row)."""

@@ -61,17 +61,15 @@ def table_or_empty(spark: SparkSession, name: str | None, schema: StructType,
     return empty_like(spark, schema)
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Point a catalog entry at a Parquet path and refresh cached file listings."""
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType,
+                   partition_by: list[str] | None = None) -> None:
+    """Point a catalog entry at a Parquet path and refresh its file listing."""
     if spark.catalog.tableExists(name):
         spark.sql(f"REFRESH TABLE {_quote(name)}")
     else:
-        spark.catalog.createTable(name, path=path, source="parquet")
-    try:
+        create_table(spark, name, schema, path=path, partition_by=partition_by)
+    if partition_by:
         spark.catalog.recoverPartitions(name)
-    except Exception:
-        # Unpartitioned tables have no partitions to recover.
-        pass
 
 
 def table_initial_load(df: DataFrame, name: str, path: str) -> None:
