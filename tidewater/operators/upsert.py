@@ -12,6 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def prior_rows_kept(target: DataFrame, source: DataFrame, keys: list[str],
+                    null_safe: bool = True) -> DataFrame:
+    """Target rows whose ``keys`` do not occur in ``source`` (the merge's survivors)."""
+    source_keys = source.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+    if null_safe:
+        cond = [target[k].eqNullSafe(source_keys[f"_k_{k}"]) for k in keys]
+    else:
+        cond = [target[k] == source_keys[f"_k_{k}"] for k in keys]
+    return target.join(source_keys, on=cond, how="left_anti")
+
+
 def upsert_by_key(target: DataFrame, source: DataFrame, keys: list[str],
                   null_safe: bool = True) -> DataFrame:
     """Replace target rows whose ``keys`` occur in ``source``; add all source rows.
@@ -19,12 +30,7 @@ def upsert_by_key(target: DataFrame, source: DataFrame, keys: list[str],
     With ``null_safe`` a NULL key equals a NULL key, so rows with missing
     surrogate keys are replaced rather than duplicated.
     """
-    source_keys = source.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-    if null_safe:
-        cond = [target[k].eqNullSafe(source_keys[f"_k_{k}"]) for k in keys]
-    else:
-        cond = [target[k] == source_keys[f"_k_{k}"] for k in keys]
-    kept = target.join(source_keys, on=cond, how="left_anti")
+    kept = prior_rows_kept(target, source, keys, null_safe)
     return kept.unionByName(source.select(*target.columns))
 
 

@@ -20,7 +20,7 @@ from tidewater.operators.incremental import (Bounds, bounds_frame, high_water_ma
 from tidewater.plans.warehouse import Warehouse, add_silver_columns
 from tidewater.session import local_path, new_work_dir
 from tidewater.sources.csv_lines import ingest_lines, parsed_fields, rejected_lines
-from tidewater.sources.files import parquet_sink, read_table
+from tidewater.sources.files import parquet_sink, read_source, read_table
 from tidewater.sources.literals import empty_frame
 from tidewater.sources.jdbc import DERBY_STRING, jdbc_append, jdbc_max, jdbc_scan
 from tidewater.sources.jdbc import jdbc_extract_range as jdbc_range
@@ -30,7 +30,7 @@ LINES = "raw_sales_lines"
 
 
 def _source(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, SOURCE).select(*sales.SOURCE_COLUMNS)
+    return read_source(spark, folder, SOURCE).select(*sales.SOURCE_COLUMNS)
 
 
 def adopted_warehouse(spark: SparkSession, folder: str, purpose: str,
@@ -269,7 +269,7 @@ def catch_up_in_batches(spark: SparkSession, folder: str, dates_per_batch: int =
 
 # -------------------------------------------------------------------- ingest
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LINES)
+    return read_source(spark, folder, LINES)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from tidewater.operators.facts import business_key_view
 from tidewater.operators.numbering import dense_number
 from tidewater.operators.sketches import (approx_distinct_per_group, approx_quantiles_per_group,
                                           frequent_items, sampled_sum_per_group)
-from tidewater.sources.files import read_table
+from tidewater.sources.files import read_source, read_table
 
 SOURCE = "car_sales_source"
 
@@ -39,7 +39,7 @@ STANDARD_MODEL_ID = r"^[A-Z][a-z]{2}-M[0-9]+\z"
 
 
 def _source(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, SOURCE)
+    return read_source(spark, folder, SOURCE)
 
 
 def _sum_or_zero(column: str) -> F.Column:

@@ -32,7 +32,7 @@ from tidewater.operators.dimensions import latest_members, upsert_dimension
 from tidewater.operators.facts import business_key_view, star_join
 from tidewater.operators.incremental import (Bounds, high_water_mark, nth_distinct_above, read_bounds,
                                              stored_mark, watermark_filter)
-from tidewater.operators.upsert import upsert_by_key
+from tidewater.operators.upsert import prior_rows_kept
 from tidewater.sources.catalog import create_schema, register_table
 from tidewater.sources.files import parquet_exists, parquet_sink, table_path
 from tidewater.sources.literals import empty_frame, one_row
@@ -273,7 +273,10 @@ class Warehouse:
         equal to NULL, are replaced) and written back.
         """
         new = self.new_fact_rows(silver)
-        new = new.withColumn(BLOCK_COLUMN, self.block_of(F.col("dim_date_id")))
+        # Rebalance (adaptive execution) before the partitioned write: file
+        # sizes follow the data and a hot date block is split across tasks.
+        new = new.withColumn(BLOCK_COLUMN, self.block_of(F.col("dim_date_id"))).hint(
+            "rebalance", BLOCK_COLUMN)
         staged_new = self._staging("fact_new")
         parquet_sink(new, staged_new, partition_by=[BLOCK_COLUMN])
         new = self.spark.read.schema(self.fact_schema).parquet(staged_new)
@@ -289,9 +292,19 @@ class Warehouse:
                     touched = touched | F.col(BLOCK_COLUMN).isNull()
                 prior = (self.spark.read.schema(self.fact_schema).parquet(self.fact_path)
                          .where(touched))
-                merged = upsert_by_key(prior, new, FACT_KEYS)
-                self._publish(merged, "fact_merged", self.fact_path,
-                              partition_by=[BLOCK_COLUMN], dynamic=True)
+                if prior.isEmpty():
+                    # New date keys land in new blocks: nothing to merge.
+                    parquet_sink(new, self.fact_path, partition_by=[BLOCK_COLUMN], dynamic=True)
+                    self._register("gold", "fact_sales", self.fact_path, self.fact_schema,
+                                   [BLOCK_COLUMN])
+                    return
+                # Stage the surviving prior rows; the new rows are staged already.
+                kept = prior_rows_kept(prior, new, FACT_KEYS)
+                staged_kept = self._staging("fact_kept")
+                parquet_sink(kept, staged_kept, partition_by=[BLOCK_COLUMN])
+                merged = (self.spark.read.schema(self.fact_schema).parquet(staged_kept)
+                          .unionByName(new))
+                parquet_sink(merged, self.fact_path, partition_by=[BLOCK_COLUMN], dynamic=True)
         self._register("gold", "fact_sales", self.fact_path, self.fact_schema, [BLOCK_COLUMN])
 
     def write_mark(self, value: str | None) -> None:
