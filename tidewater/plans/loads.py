@@ -162,12 +162,12 @@ def load_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     return _load_dimension(spark, folder, sales.DIM_DATE)
 
 
-def _dimension_ctes(dim: sales.Dimension) -> str:
+def _dimension_ctes(dim: sales.Dimension, prior: str | None = None) -> str:
     """CTEs ``members_<name>`` and ``dim_<name>_loaded`` over the CTE ``batch``."""
     bk, sk = dim.business_key, dim.surrogate_key
     attr = dim.attributes[0] if dim.attributes else None
     source_attr = "split_part(Model_ID, '-', 1)" if attr == "model_category" else attr
-    prior = f"gold_{dim.table}"
+    prior = prior or f"gold_{dim.table}"
     m = f"members_{dim.name}"
     if attr:
         members = f"""{m} AS (SELECT {bk}, a FROM (
@@ -201,16 +201,22 @@ LOAD_DIM_BRANCH_SQL = _dimension_sql(sales.DIM_BRANCH)
 LOAD_DIM_DEALER_SQL = _dimension_sql(sales.DIM_DEALER)
 LOAD_DIM_DATE_SQL = _dimension_sql(sales.DIM_DATE)
 
-_NEW_FACT_ROWS = "".join(_dimension_ctes(d) for d in sales.DIMENSIONS) + """,
+def _new_fact_rows(priors: dict[str, str] | None = None) -> str:
+    """Dimension CTEs and ``new_rows``: one fact row per batch row."""
+    priors = priors or {}
+    return "".join(_dimension_ctes(d, priors.get(d.name)) for d in sales.DIMENSIONS) + """,
 new_rows AS (
   SELECT s.Revenue, CAST(s.Revenue AS DOUBLE) / NULLIF(s.Units_sold, 0) AS RevenuePerUnit, s.Units_sold,
 """ + ",\n".join(
-    f"    (SELECT MIN(d.{d.surrogate_key}) FROM {d.table}_loaded d "
-    f"WHERE d.{d.business_key} = s.{d.business_key}) AS {d.surrogate_key}"
-    for d in sales.DIMENSIONS) + """
+        f"    (SELECT MIN(d.{d.surrogate_key}) FROM {d.table}_loaded d "
+        f"WHERE d.{d.business_key} = s.{d.business_key}) AS {d.surrogate_key}"
+        for d in sales.DIMENSIONS) + """
   FROM batch s)
 """
 
+
+_NEW_FACT_ROWS = _new_fact_rows()
+
 # The fact after one batch: prior rows whose four keys (NULL equal to NULL)
 # occur among the new rows are replaced by all new rows.
 LOAD_FACT_SALES_SQL = _BATCH_CTE + _NEW_FACT_ROWS + """
@@ -223,6 +229,43 @@ SELECT * FROM new_rows
 INCREMENTAL_LOAD_SQL = LOAD_FACT_SALES_SQL
 
 
+def _business_view(fact_cte: str) -> str:
+    """Map a fact CTE's surrogate keys to business keys through the loaded dimensions."""
+    return f"""
+SELECT f.Revenue, f.RevenuePerUnit, f.Units_sold, d.Date_ID, m.Model_ID, b.Branch_ID, r.Dealer_ID
+FROM {fact_cte} f
+LEFT JOIN dim_date_loaded d ON f.dim_date_id = d.dim_date_id
+LEFT JOIN dim_model_loaded m ON f.dim_model_id = m.dim_model_id
+LEFT JOIN dim_branch_loaded b ON f.dim_branch_id = b.dim_branch_id
+LEFT JOIN dim_dealer_loaded r ON f.dim_dealer_id = r.dim_dealer_id
+"""
+
+
+# Bounded batches end, in business-key view, where one batch would.
+CATCH_UP_IN_BATCHES_SQL = _BATCH_CTE + _NEW_FACT_ROWS + """,
+fact_after AS (
+  SELECT * FROM gold_fact_sales f
+  WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE """ + " AND ".join(
+    f"n.{d.surrogate_key} IS NOT DISTINCT FROM f.{d.surrogate_key}" for d in sales.DIMENSIONS) + """)
+  UNION ALL
+  SELECT * FROM new_rows)
+""" + _business_view("fact_after")
+
+_WHOLE_SOURCE_BATCH = """
+WITH batch AS (SELECT * FROM car_sales_source WHERE Date_ID IS NOT NULL)
+"""
+_EMPTY_PRIORS = "".join(
+    f",\nempty_{d.table} AS (SELECT * FROM gold_{d.table} WHERE false)" for d in sales.DIMENSIONS)
+
+# First load: every dimension numbered 1, 2, ... from an empty start.
+INITIAL_LOAD_WAREHOUSE_SQL = (_WHOLE_SOURCE_BATCH + _EMPTY_PRIORS
+                              + _new_fact_rows({d.name: f"empty_{d.table}" for d in sales.DIMENSIONS})
+                              + "SELECT * FROM new_rows")
+
+# Full reload: dimensions upserted from the whole source, the fact replaced.
+FULL_RELOAD_WAREHOUSE_SQL = _WHOLE_SOURCE_BATCH + _new_fact_rows() + "SELECT * FROM new_rows"
+
+
 # ---------------------------------------------------------------- whole loads
 def load_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Extract, silver, the four dimensions and the fact upsert of one batch."""
@@ -350,6 +393,10 @@ def embedded_database_url(root: str) -> str:
     return f"jdbc:derby:{local_path(root)}/sales_db;create=true"
 
 
+JDBC_APPEND_SOURCE_SQL = "SELECT * FROM car_sales_source"
+JDBC_EXTRACT_RANGE_SQL = INCREMENTAL_EXTRACT_SQL
+
+
 def jdbc_append_source(spark: SparkSession, folder: str) -> DataFrame:
     """Append the sales source to a relational table over JDBC and read it back."""
     url = embedded_database_url(new_work_dir(spark, "jdbc_append_source"))

@@ -25,6 +25,23 @@ def _stream(spark: SparkSession, folder: str) -> DataFrame:
     return source_stream(spark, exact_file_pattern(folder, SOURCE))
 
 
+STREAM_BUILD_SILVER_SQL = """
+SELECT *, split_part(Model_ID, '-', 1) AS model_category,
+       CAST(Revenue AS DOUBLE) / NULLIF(Units_sold, 0) AS RevenuePerUnit
+FROM car_sales_source
+"""
+STREAM_DEDUP_SOURCE_ROWS_SQL = "SELECT DISTINCT * FROM car_sales_source"
+STREAM_UNITS_BY_YEAR_BRANCH_SQL = """
+SELECT YEAR, BranchName, CAST(SUM(Units_sold) AS BIGINT) AS Total_Units
+FROM car_sales_source GROUP BY YEAR, BranchName
+"""
+STREAM_LOAD_FACT_SALES_SQL = """
+SELECT Revenue, CAST(Revenue AS DOUBLE) / NULLIF(Units_sold, 0) AS RevenuePerUnit, Units_sold,
+       Date_ID, Model_ID, Branch_ID, Dealer_ID
+FROM car_sales_source
+"""
+
+
 def stream_build_silver(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "stream_build_silver")
     query = start_silver_stream(_stream(spark, folder), f"{root}/silver", f"{root}/checkpoint")
