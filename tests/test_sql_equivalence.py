@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same bag of rows as DuckDB."""
+"""Every query that has an SQL statement of its result returns the same rows as DuckDB."""
 
 import pytest
 
@@ -21,7 +21,7 @@ def _cases():
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", _cases())
-def test_matches_reference_sql(spark, query, sql, data):
+def test_matches_sql(spark, query, sql, data):
     path = folder(data)
     got = bag(query(spark, path).collect())
     expected = bag(duck(path).sql(sql).fetchall())
