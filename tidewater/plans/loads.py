@@ -19,7 +19,7 @@ from tidewater.operators.incremental import (Bounds, bounds_frame, high_water_ma
                                              watermark_filter)
 from tidewater.plans.warehouse import Warehouse, add_silver_columns
 from tidewater.session import local_path, new_work_dir
-from tidewater.sources.csv_lines import ingest_lines, parsed_fields, rejected_lines
+from tidewater.sources.csv_lines import ingest_lines, parsed_fields, read_file_lines, rejected_lines
 from tidewater.sources.files import parquet_sink, read_source, read_table
 from tidewater.sources.literals import empty_frame
 from tidewater.sources.jdbc import DERBY_STRING, jdbc_append, jdbc_max, jdbc_scan
@@ -336,6 +336,11 @@ def ingest_csv_lines(lines: DataFrame, source_path: str, quarantine_path: str) -
     parquet_sink(rejected_lines(classified), quarantine_path, mode="append")
 
 
+def ingest_csv_files(spark: SparkSession, path: str, source_path: str, quarantine_path: str) -> None:
+    """Ingest sales CSV files under ``path``: each file's own header maps its columns."""
+    ingest_csv_lines(read_file_lines(spark, path), source_path, quarantine_path)
+
+
 def parse_sales_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """CSV lines split into string fields by header name (field count checked)."""
     return parsed_fields(_lines(spark, folder), sales.CSV_COLUMNS)

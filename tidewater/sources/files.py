@@ -97,7 +97,9 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ",", quote: str = '"',
 
     Spark applies a user schema by position, not by header name, so columns
     are read as text here and mapped by name afterwards
-    (:func:`tidewater.operators.columns.map_columns`).
+    (:func:`tidewater.operators.columns.map_columns`). Files whose headers
+    differ in column order need the per-file parser in
+    :mod:`tidewater.sources.csv_lines`.
     """
     return (spark.read.option("header", True).option("sep", sep).option("quote", quote)
             .option("escape", escape).option("inferSchema", False).csv(path))

@@ -20,6 +20,7 @@ from tidewater import sales
 from tidewater.operators.upsert import upsert_by_key
 from tidewater.plans.loads import classify_lines
 from tidewater.plans.warehouse import Warehouse, add_silver_columns
+from tidewater.sources.csv_lines import file_lines
 from tidewater.sources.files import parquet_exists, parquet_sink
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -139,12 +140,6 @@ def read_stream_fact(warehouse: Warehouse) -> DataFrame:
     return spark.read.schema(sales.FACT_SCHEMA).parquet(stream_fact_path(warehouse))
 
 
-def csv_file_lines(files: DataFrame) -> DataFrame:
-    """Whole-text file rows ``(file_name, value)`` as numbered lines."""
-    return files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line")
-                        ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
 def start_csv_file_stream(spark: SparkSession, landing: str, source_path: str,
                           quarantine_path: str, checkpoint: str, trigger: dict | None = None,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -161,7 +156,7 @@ def start_csv_file_stream(spark: SparkSession, landing: str, source_path: str,
     files = reader.load(landing).select(F.col("_metadata.file_path").alias("file_name"), "value")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(csv_file_lines(batch))
+        classified = classify_lines(file_lines(batch))
         staged = f"{source_path.rstrip('/')}_staging/{batch_id:012d}"
         parquet_sink(classified, staged)
         classified = batch.sparkSession.read.parquet(staged).withColumn(
