@@ -26,7 +26,8 @@ def spark():
 
 def normalise(value):
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
+        # Sums of doubles depend on the order rows meet; keep 12 significant digits.
+        return None if math.isnan(value) else float(f"{value:.12g}")
     return value
 
 
