@@ -34,7 +34,7 @@ from tidewater.operators.incremental import (Bounds, high_water_mark, nth_distin
                                              stored_mark, watermark_filter)
 from tidewater.operators.upsert import prior_rows_kept
 from tidewater.sources.catalog import create_schema, register_table
-from tidewater.sources.files import parquet_exists, parquet_sink, table_path
+from tidewater.sources.files import parquet_exists, parquet_sink, spread, table_path
 from tidewater.sources.literals import empty_frame, one_row
 
 BATCH_COLUMN = "batch_lo"
@@ -233,8 +233,10 @@ class Warehouse:
 
     def write_bronze(self, batch: DataFrame, bounds: Bounds) -> None:
         """Store rows already selected for ``bounds`` as that batch's bronze copy."""
-        parquet_sink(batch.select(*sales.SOURCE_COLUMNS).withColumn(
-                         BATCH_COLUMN, F.lit(batch_token(bounds.lo))),
+        # Bronze is written with as many files as the cluster has cores, so
+        # every later step of the batch runs in parallel.
+        batch = spread(batch.select(*sales.SOURCE_COLUMNS))
+        parquet_sink(batch.withColumn(BATCH_COLUMN, F.lit(batch_token(bounds.lo))),
                      self.bronze_path, partition_by=[BATCH_COLUMN], dynamic=True)
         self._register("silver", "bronze", self.bronze_path, self.bronze_schema, [BATCH_COLUMN])
 
@@ -343,7 +345,7 @@ class Warehouse:
         bounds = Bounds(None, hi)
         batch = watermark_filter(source.select(*sales.SOURCE_COLUMNS),
                                  sales.WATERMARK_COLUMN, None, hi)
-        parquet_sink(batch.withColumn(BATCH_COLUMN, F.lit(FULL_RELOAD)), self.bronze_path,
+        parquet_sink(spread(batch).withColumn(BATCH_COLUMN, F.lit(FULL_RELOAD)), self.bronze_path,
                      partition_by=[BATCH_COLUMN])
         silver = add_silver_columns(self.read_bronze(token=FULL_RELOAD))
         parquet_sink(silver.withColumn(BATCH_COLUMN, F.lit(FULL_RELOAD)), self.silver_path,
