@@ -275,10 +275,8 @@ def load_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     if not bounds.is_empty:
         wh.extract(source, bounds)
         wh.build_silver(bounds)
-        silver = wh.read_silver(bounds)
-        for dim in sales.DIMENSIONS:
-            wh.load_dimension(dim, silver)
-        wh.load_fact(silver)
+        wh.load_dimensions(wh.read_silver(bounds))
+        wh.load_fact(wh.read_silver(bounds))
     return wh.read_fact()
 
 

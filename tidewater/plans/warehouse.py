@@ -21,6 +21,7 @@ be repeated safely, so a stopped load is resumed by running it again.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -200,8 +201,9 @@ class Warehouse:
         if "fact" in parts and parquet_exists(spark, path):
             fact = spark.read.parquet(path).select(
                 *[F.col(f.name).cast(f.dataType) for f in sales.FACT_SCHEMA.fields])
-            parquet_sink(fact.withColumn(BLOCK_COLUMN, self.block_of(F.col("dim_date_id"))),
-                         self.fact_path, partition_by=[BLOCK_COLUMN])
+            fact = fact.withColumn(BLOCK_COLUMN, self.block_of(F.col("dim_date_id")))
+            parquet_sink(fact.hint("rebalance", BLOCK_COLUMN), self.fact_path,
+                         partition_by=[BLOCK_COLUMN])
         path = table_path(folder, tables["state"])
         if "state" in parts and parquet_exists(spark, path):
             state = spark.read.parquet(path).select(F.col("last_load").cast("string"))
@@ -263,6 +265,20 @@ class Warehouse:
         self._publish(updated.select(*dim.columns), dim.table, self.dimension_path(dim))
         self._register("gold", dim.table, self.dimension_path(dim), dim.schema)
 
+    def load_dimensions(self, silver: DataFrame, parallel: bool = True) -> None:
+        """Load all four dimensions from a silver batch.
+
+        They share only their input, so with ``parallel`` their jobs are
+        submitted together from threads and share the cluster's cores.
+        """
+        if not parallel:
+            for dim in sales.DIMENSIONS:
+                self.load_dimension(dim, silver)
+            return
+        with ThreadPoolExecutor(max_workers=len(sales.DIMENSIONS)) as pool:
+            for done in [pool.submit(self.load_dimension, dim, silver) for dim in sales.DIMENSIONS]:
+                done.result()
+
     def new_fact_rows(self, silver: DataFrame) -> DataFrame:
         dims = [(self.read_dimension(d), d.business_key, d.surrogate_key) for d in sales.DIMENSIONS]
         return star_join(silver, dims, sales.FACT_MEASURES)
@@ -328,8 +344,7 @@ class Warehouse:
         self.extract(source, bounds)
         self.build_silver(bounds)
         silver = self.read_silver(bounds)
-        for dim in sales.DIMENSIONS:
-            self.load_dimension(dim, silver)
+        self.load_dimensions(silver)
         self.load_fact(silver)
         self.write_mark(bounds.advanced)
         return bounds
@@ -351,8 +366,7 @@ class Warehouse:
         parquet_sink(silver.withColumn(BATCH_COLUMN, F.lit(FULL_RELOAD)), self.silver_path,
                      partition_by=[BATCH_COLUMN])
         silver = self.read_silver(token=FULL_RELOAD)
-        for dim in sales.DIMENSIONS:
-            self.load_dimension(dim, silver)
+        self.load_dimensions(silver)
         self.load_fact(silver, replace=True)
         self.write_mark(hi)
         return bounds

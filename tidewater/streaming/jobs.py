@@ -122,8 +122,7 @@ def start_star_schema_stream(stream: DataFrame, warehouse: Warehouse, checkpoint
         parquet_sink(silver.withColumn("batch_lo", F.lit(token)), warehouse.silver_path,
                      partition_by=["batch_lo"], dynamic=True)
         silver = warehouse.read_silver(token=token)
-        for dim in sales.DIMENSIONS:
-            warehouse.load_dimension(dim, silver)
+        warehouse.load_dimensions(silver)
         rows = warehouse.new_fact_rows(silver).withColumn(STREAM_BATCH, F.lit(batch_id).cast("bigint"))
         parquet_sink(rows, fact_path, partition_by=[STREAM_BATCH], dynamic=True)
 
