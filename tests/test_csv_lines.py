@@ -146,3 +146,20 @@ def test_edge_values(spark):
 def test_stored_lines(spark, data):
     lines = [tuple(r) for r in spark.read.parquet(folder(data) + "/raw_sales_lines.parquet").collect()]
     _check(spark, lines)
+
+
+def test_quarantine_and_late_rows_reports(spark):
+    path = folder("sf0.01")
+    lines = [tuple(r) for r in spark.read.parquet(path + "/raw_sales_lines.parquet").collect()]
+    accepted, rejected = brute_force(lines)
+    got = loads.quarantine_bad_csv_lines(spark, path).collect()
+    assert Counter(tuple(r) for r in got) == Counter(rejected)
+    lo = spark.read.parquet(path + "/load_watermark.parquet").agg({"last_load": "max"}).first()[0]
+    files = {}
+    for f, n, line in lines:
+        files.setdefault(f, []).append((n, line))
+    late = loads.late_rows_report(spark, path).collect()
+    date_index = sales.SOURCE_COLUMNS.index("Date_ID")
+    expected = sum(1 for row in accepted if row[date_index] is not None and row[date_index] <= lo)
+    assert len(late) == expected
+    assert all(r["Date_ID"] <= lo for r in late)

@@ -352,16 +352,27 @@ def ingest_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(sales.SOURCE_SCHEMA).parquet(source_path)
 
 
+def staged_classification(spark: SparkSession, lines: DataFrame, purpose: str) -> DataFrame:
+    """Parse and classify lines once into a work folder and read them back.
+
+    Reports that filter on the outcome then scan a small table instead of
+    re-running the parse inside their filter.
+    """
+    path = f"{new_work_dir(spark, purpose)}/classified"
+    parquet_sink(classify_lines(lines), path)
+    return spark.read.parquet(path)
+
+
 def quarantine_bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines the ingest rejects, with the reason."""
-    return rejected_lines(classify_lines(_lines(spark, folder)))
+    return rejected_lines(staged_classification(spark, _lines(spark, folder), "quarantine"))
 
 
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted CSV rows dated at or below the stored mark."""
     lo = read_bounds(_source(spark, folder).limit(0), read_table(spark, folder, "load_watermark"),
                      "Date_ID").lo
-    classified = classify_lines(_lines(spark, folder))
+    classified = staged_classification(spark, _lines(spark, folder), "late_rows_report")
     accepted = classified.where(F.col("reason").isNull() & F.col("Date_ID").isNotNull())
     if lo is None:
         accepted = accepted.where(F.lit(False))
