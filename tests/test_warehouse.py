@@ -149,3 +149,22 @@ def test_catch_up_equals_single_load(spark):
     single.incremental_load(source)
     assert stepwise.read_state().first()[0] == single.read_state().first()[0]
     assert bag(stepwise.fact_business_view().collect()) == bag(single.fact_business_view().collect())
+
+
+def test_interrupted_replacement_is_replayed(spark):
+    root = scratch(spark)
+    wh = Warehouse(spark, f"{root}/warehouse")
+    source = append_file(spark, f"{root}/source", "one.csv", BATCH_1)
+    wh.incremental_load(source)
+    good = dim_rows(wh, sales.DIM_BRANCH)
+    # Simulate an application that died halfway through replacing the branch
+    # dimension: the replacement is logged as started and the table is wrong.
+    staged = f"{root}/warehouse/staging/manual"
+    parquet_sink(wh.read_dimension(sales.DIM_BRANCH), staged)
+    wh._log_publish("interrupted", wh.dimension_path(sales.DIM_BRANCH), [staged],
+                    sales.DIM_BRANCH.schema, None, False, "started")
+    broken = spark.createDataFrame([(99, "X", "half written")], sales.DIM_BRANCH.schema)
+    parquet_sink(broken, wh.dimension_path(sales.DIM_BRANCH))
+    assert wh.recover() == 1
+    assert dim_rows(wh, sales.DIM_BRANCH) == good
+    assert wh.recover() == 0

@@ -20,12 +20,14 @@ be repeated safely, so a stopped load is resumed by running it again.
 
 from __future__ import annotations
 
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import (ArrayType, BooleanType, LongType, StringType, StructField,
+                               StructType)
 
 from tidewater import sales
 from tidewater.functions.sales import category_before_hyphen, ratio_or_null
@@ -39,6 +41,17 @@ from tidewater.sources.files import parquet_exists, parquet_sink, spread, table_
 from tidewater.sources.literals import empty_frame, one_row
 
 BATCH_COLUMN = "batch_lo"
+# One row per step of a table replacement: which staged copies replace which
+# table, and whether the replacement finished.
+PUBLISH_LOG_SCHEMA = StructType([
+    StructField("publish_id", StringType()),
+    StructField("target", StringType()),
+    StructField("sources", ArrayType(StringType())),
+    StructField("schema_json", StringType()),
+    StructField("partition_by", ArrayType(StringType())),
+    StructField("dynamic", BooleanType()),
+    StructField("state", StringType()),
+])
 BLOCK_COLUMN = "date_block"
 NO_LOWER_BOUND = "_start"
 FULL_RELOAD = "_full"
@@ -104,6 +117,14 @@ class Warehouse:
     def dimension_path(self, dim: sales.Dimension) -> str:
         return f"{self.root}/gold/{dim.table}"
 
+    @property
+    def publish_log_path(self) -> str:
+        return f"{self.root}/staging/_publish_log"
+
+    def _log_path(self, target: str) -> str:
+        # One log folder per table: concurrent jobs never share an output path.
+        return f"{self.publish_log_path}/{target.rstrip('/').rsplit('/', 1)[-1]}"
+
     def _staging(self, name: str) -> str:
         return f"{self.root}/staging/{name}/{uuid.uuid4().hex[:12]}"
 
@@ -155,7 +176,11 @@ class Warehouse:
         return parquet_exists(self.spark, self.state_path)
 
     def ensure(self) -> None:
-        """Create missing namespaces and empty typed tables (first run)."""
+        """Finish interrupted table replacements, then create what is missing.
+
+        Missing namespaces and empty typed tables are created on a first run.
+        """
+        self.recover()
         for dim in sales.DIMENSIONS:
             if not parquet_exists(self.spark, self.dimension_path(dim)):
                 parquet_sink(empty_frame(self.spark, dim.schema), self.dimension_path(dim))
@@ -254,8 +279,60 @@ class Warehouse:
         """Stage ``df`` (which may read ``path``), then replace the table from the copy."""
         staged = self._staging(name)
         parquet_sink(df, staged, partition_by=partition_by)
-        copy = self.spark.read.schema(df.schema).parquet(staged)
-        parquet_sink(copy, path, partition_by=partition_by, dynamic=dynamic)
+        self._replace_from([staged], df.schema, path, partition_by, dynamic)
+
+    def _log_publish(self, publish_id: str, target: str, sources: list[str], schema: StructType,
+                     partition_by: list[str] | None, dynamic: bool, state: str) -> None:
+        row = self.spark.range(1).select(
+            F.lit(publish_id).alias("publish_id"), F.lit(target).alias("target"),
+            F.array(*[F.lit(x) for x in sources]).alias("sources"),
+            F.lit(schema.json()).alias("schema_json"),
+            F.array(*[F.lit(x) for x in (partition_by or [])]).cast("array<string>").alias("partition_by"),
+            F.lit(dynamic).alias("dynamic"), F.lit(state).alias("state"))
+        parquet_sink(row.coalesce(1), self._log_path(target), mode="append")
+
+    def _replace_from(self, sources: list[str], schema: StructType, target: str,
+                      partition_by: list[str] | None = None, dynamic: bool = False) -> None:
+        """Replace ``target`` with the union of complete staged copies.
+
+        The replacement is logged as started before and done after, so an
+        application that dies in between leaves a record that
+        :meth:`recover` replays; staged copies are never removed.
+        """
+        publish_id = uuid.uuid4().hex
+        self._log_publish(publish_id, target, sources, schema, partition_by, dynamic, "started")
+        self._copy(sources, schema, target, partition_by, dynamic)
+        self._log_publish(publish_id, target, sources, schema, partition_by, dynamic, "done")
+
+    def _copy(self, sources: list[str], schema: StructType, target: str,
+              partition_by: list[str] | None, dynamic: bool) -> None:
+        frames = [self.spark.read.schema(schema).parquet(src) for src in sources]
+        union = frames[0]
+        for frame in frames[1:]:
+            union = union.unionByName(frame)
+        parquet_sink(union, target, partition_by=partition_by or None, dynamic=dynamic)
+
+    def recover(self) -> int:
+        """Replay table replacements that started but never finished.
+
+        Returns how many were replayed. Replaying is safe: the staged copies
+        are complete and a replacement from them gives the same table.
+        """
+        if not parquet_exists(self.spark, self.publish_log_path):
+            return 0
+        log = self.spark.read.schema(PUBLISH_LOG_SCHEMA).parquet(f"{self.publish_log_path}/*")
+        finished = log.where(F.col("state") == "done").select("publish_id")
+        pending = log.where(F.col("state") == "started").join(finished, "publish_id", "left_anti")
+        # One row per interrupted replacement: a handful at most.
+        replayed = 0
+        for row in pending.collect():
+            schema = StructType.fromJson(json.loads(row["schema_json"]))
+            self._copy(list(row["sources"]), schema, row["target"], list(row["partition_by"]),
+                       row["dynamic"])
+            self._log_publish(row["publish_id"], row["target"], list(row["sources"]), schema,
+                              list(row["partition_by"]), row["dynamic"], "done")
+            replayed += 1
+        return replayed
 
     def load_dimension(self, dim: sales.Dimension, silver: DataFrame) -> None:
         """Type-1 upsert of ``dim`` from a silver batch."""
@@ -299,7 +376,7 @@ class Warehouse:
         parquet_sink(new, staged_new, partition_by=[BLOCK_COLUMN])
         new = self.spark.read.schema(self.fact_schema).parquet(staged_new)
         if replace:
-            parquet_sink(new, self.fact_path, partition_by=[BLOCK_COLUMN])
+            self._replace_from([staged_new], self.fact_schema, self.fact_path, [BLOCK_COLUMN])
         else:
             # One value per touched block: bounded by the number of blocks.
             blocks = [r[0] for r in new.select(BLOCK_COLUMN).distinct().collect()]
@@ -312,7 +389,8 @@ class Warehouse:
                          .where(touched))
                 if prior.isEmpty():
                     # New date keys land in new blocks: nothing to merge.
-                    parquet_sink(new, self.fact_path, partition_by=[BLOCK_COLUMN], dynamic=True)
+                    self._replace_from([staged_new], self.fact_schema, self.fact_path,
+                                       [BLOCK_COLUMN], dynamic=True)
                     self._register("gold", "fact_sales", self.fact_path, self.fact_schema,
                                    [BLOCK_COLUMN])
                     return
@@ -320,9 +398,8 @@ class Warehouse:
                 kept = prior_rows_kept(prior, new, FACT_KEYS)
                 staged_kept = self._staging("fact_kept")
                 parquet_sink(kept, staged_kept, partition_by=[BLOCK_COLUMN])
-                merged = (self.spark.read.schema(self.fact_schema).parquet(staged_kept)
-                          .unionByName(new))
-                parquet_sink(merged, self.fact_path, partition_by=[BLOCK_COLUMN], dynamic=True)
+                self._replace_from([staged_kept, staged_new], self.fact_schema, self.fact_path,
+                                   [BLOCK_COLUMN], dynamic=True)
         self._register("gold", "fact_sales", self.fact_path, self.fact_schema, [BLOCK_COLUMN])
 
     def write_mark(self, value: str | None) -> None:
