@@ -4,7 +4,6 @@ import uuid
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.conftest import bag, folder
 from tidewater import sales

@@ -6,7 +6,6 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.conftest import bag, duck, folder
-from tidewater import sales
 from tidewater.plans import loads, reports
 from tidewater.plans.warehouse import add_silver_columns
 from tidewater.streaming import entry as streaming

@@ -1,8 +1,6 @@
 """The two-batch load scenario, replays, resumes, catch-up and full reload."""
 
-import os
 import uuid
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tidewater import sales
 from tidewater.operators.incremental import (Bounds, bounds_frame, high_water_mark, read_bounds,
-                                             watermark_filter)
-from tidewater.plans.warehouse import Warehouse, add_silver_columns
+                                             stored_mark, watermark_filter)
+from tidewater.plans.warehouse import Warehouse
 from tidewater.session import local_path, new_work_dir
 from tidewater.sources.csv_lines import ingest_lines, parsed_fields, read_file_lines, rejected_lines
 from tidewater.sources.files import parquet_sink, read_source, read_table
@@ -370,8 +370,7 @@ def quarantine_bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted CSV rows dated at or below the stored mark."""
-    lo = read_bounds(_source(spark, folder).limit(0), read_table(spark, folder, "load_watermark"),
-                     "Date_ID").lo
+    lo = stored_mark(read_table(spark, folder, "load_watermark")).first()["lo"]
     classified = staged_classification(spark, _lines(spark, folder), "late_rows_report")
     accepted = classified.where(F.col("reason").isNull() & F.col("Date_ID").isNotNull())
     if lo is None:

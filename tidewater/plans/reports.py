@@ -779,3 +779,50 @@ def forecast_branch_monthly_units(spark: SparkSession, folder: str, horizon: int
         (F.col("target") % 12 + 1).cast("int").alias("Month"),
         F.greatest(trend, F.lit(0.0)).alias("forecast_units"),
         F.col("history_months").cast("bigint"))
+
+
+# --------------------------------------------------------------- gold reports
+def gold_sales_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, units and revenue per branch member of the gold star schema.
+
+    The fact is aggregated by surrogate key first (one row per key leaves the
+    map side), then labelled from the dimension; fact rows whose key is NULL
+    or matches no member form the row with NULL labels of their key.
+    """
+    fact = read_table(spark, folder, "gold_fact_sales")
+    per_key = fact.groupBy("dim_branch_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("sales"),
+        F.sum("Units_sold").cast("bigint").alias("units"),
+        F.sum("Revenue").cast("bigint").alias("revenue"))
+    members = read_table(spark, folder, "gold_dim_branch").select("dim_branch_id", "Branch_ID", "BranchName")
+    return per_key.join(members, "dim_branch_id", "left").select(
+        "dim_branch_id", "Branch_ID", "BranchName", "sales", "units", "revenue")
+
+
+GOLD_SALES_BY_BRANCH_SQL = """
+SELECT f.dim_branch_id, b.Branch_ID, b.BranchName, f.sales, f.units, f.revenue
+FROM (SELECT dim_branch_id, CAST(COUNT(*) AS BIGINT) AS sales, CAST(SUM(Units_sold) AS BIGINT) AS units,
+             CAST(SUM(Revenue) AS BIGINT) AS revenue
+      FROM gold_fact_sales GROUP BY dim_branch_id) f
+LEFT JOIN gold_dim_branch b ON f.dim_branch_id = b.dim_branch_id
+"""
+
+
+def gold_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, units and revenue per model category of the gold model dimension."""
+    fact = read_table(spark, folder, "gold_fact_sales")
+    per_model = fact.groupBy("dim_model_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("Units_sold").alias("u"), F.sum("Revenue").alias("r"))
+    models = read_table(spark, folder, "gold_dim_model").select("dim_model_id", "model_category")
+    labelled = per_model.join(models, "dim_model_id", "left")
+    return labelled.groupBy("model_category").agg(
+        F.sum("n").cast("bigint").alias("sales"), F.sum("u").cast("bigint").alias("units"),
+        F.sum("r").cast("bigint").alias("revenue"))
+
+
+GOLD_REVENUE_BY_CATEGORY_SQL = """
+SELECT m.model_category, CAST(COUNT(*) AS BIGINT) AS sales, CAST(SUM(f.Units_sold) AS BIGINT) AS units,
+       CAST(SUM(f.Revenue) AS BIGINT) AS revenue
+FROM gold_fact_sales f LEFT JOIN gold_dim_model m ON f.dim_model_id = m.dim_model_id
+GROUP BY m.model_category
+"""
