@@ -68,6 +68,11 @@ def assign_surrogate_keys(new: DataFrame, key: str, surrogate_key: str, start: i
     return dense_number(new, key, start, surrogate_key)
 
 
+def union_members(known: DataFrame, new: DataFrame) -> DataFrame:
+    """Known and newly keyed members together, by column name, repeats kept."""
+    return known.unionByName(new)
+
+
 def upsert_dimension(prior: DataFrame, members: DataFrame, key: str,
                      attributes: list[str] | tuple[str, ...], surrogate_key: str) -> DataFrame:
     """The dimension after a type-1 load of ``members`` into ``prior``.
@@ -90,4 +95,4 @@ def upsert_dimension(prior: DataFrame, members: DataFrame, key: str,
         updated = prior.select(*columns)
     start = next_key(prior, surrogate_key).first()["next_key"]
     fresh = assign_surrogate_keys(new_members(members, prior, key), key, surrogate_key, start)
-    return updated.select(*columns).unionByName(fresh.select(*columns))
+    return union_members(updated.select(*columns), fresh.select(*columns))

@@ -47,12 +47,20 @@ def _sum_or_zero(column: str) -> F.Column:
 
 
 # --------------------------------------------------------------- silver report
+def sort_report(df: DataFrame, columns: list[str], descending: list[bool]) -> DataFrame:
+    """Order rows by ``columns``: ascending with NULLs first, descending with NULLs last."""
+    return df.orderBy(*[F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first()
+                        for c, d in zip(columns, descending)])
+
+
 def units_by_year_branch_of(silver: DataFrame) -> DataFrame:
-    """Total units per year and branch name, largest first within each year."""
-    return (silver.groupBy("YEAR", "BranchName")
-            .agg(F.sum("Units_sold").cast("bigint").alias("Total_Units"))
-            .orderBy(F.col("YEAR").asc_nulls_first(), F.col("Total_Units").desc_nulls_last(),
-                     F.col("BranchName").asc_nulls_first()))
+    """Total units per year and branch name, largest first within each year.
+
+    Ties on units are broken by branch name so the order is fully defined.
+    """
+    totals = silver.groupBy("YEAR", "BranchName").agg(
+        F.sum("Units_sold").cast("bigint").alias("Total_Units"))
+    return sort_report(totals, ["YEAR", "Total_Units", "BranchName"], [False, True, False])
 
 
 def units_by_year_branch(spark: SparkSession, folder: str) -> DataFrame:
