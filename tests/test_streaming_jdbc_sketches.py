@@ -1,6 +1,7 @@
 """Streaming, JDBC and approximate queries against their exact batch forms."""
 
 import math
+import uuid
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.conftest import bag, duck, folder
 from tidewater.plans import loads, reports
 from tidewater.plans.warehouse import add_silver_columns
+from tidewater.session import checkpoint_root
+from tidewater.sources.jdbc import jdbc_append, jdbc_scan
 from tidewater.streaming import entry as streaming
 
 SMALL = "sf0.001"
@@ -42,6 +45,13 @@ def test_stream_star_schema_keeps_every_row(spark):
 def test_jdbc_round_trip_and_parallel_extract(spark):
     back = loads.jdbc_append_source(spark, folder(SMALL))
     assert bag(back.collect()) == bag(_source(spark).collect())
+    url = loads.embedded_database_url(f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex[:12]}")
+    jdbc_append(_source(spark), url, "SALES")
+    jdbc_append(_source(spark), url, "SALES")
+    doubled = jdbc_scan(spark, url, table="SALES")
+    assert doubled.count() == 2 * _source(spark).count()
+    assert doubled.agg(F.max(F.length("DealerName"))).first()[0] == _source(spark).agg(
+        F.max(F.length("DealerName"))).first()[0]
     extracted = loads.jdbc_extract_range(spark, folder(SMALL), splits=4)
     assert bag(extracted.collect()) == bag(loads.incremental_extract(spark, folder(SMALL)).collect())
 

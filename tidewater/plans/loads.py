@@ -33,10 +33,21 @@ def _source(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SOURCE).select(*sales.SOURCE_COLUMNS)
 
 
+def fresh_warehouse(spark: SparkSession, purpose: str, catalog: bool = False) -> Warehouse:
+    """An empty warehouse in a new work folder.
+
+    With ``catalog`` its layers are also registered in the session catalog
+    under namespaces named after the folder (``<name>_silver``, ``<name>_gold``).
+    """
+    root = new_work_dir(spark, purpose)
+    prefix = "tw_" + root.rsplit("-", 1)[-1] if catalog else None
+    return Warehouse(spark, root, catalog=prefix)
+
+
 def adopted_warehouse(spark: SparkSession, folder: str, purpose: str,
-                      parts: tuple[str, ...] | None = None) -> Warehouse:
+                      parts: tuple[str, ...] | None = None, catalog: bool = False) -> Warehouse:
     """A fresh warehouse holding the gold tables and mark found in ``folder``."""
-    wh = Warehouse(spark, new_work_dir(spark, purpose))
+    wh = fresh_warehouse(spark, purpose, catalog)
     if parts is None:
         wh.adopt(folder)
     else:
@@ -282,14 +293,14 @@ def load_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """One full incremental run; returns the fact table after it."""
-    wh = adopted_warehouse(spark, folder, "incremental_load")
+    wh = adopted_warehouse(spark, folder, "incremental_load", catalog=True)
     wh.incremental_load(_source(spark, folder))
     return wh.read_fact()
 
 
 def initial_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """First load into an empty warehouse (no gold tables, no stored mark)."""
-    wh = Warehouse(spark, new_work_dir(spark, "initial_load"))
+    wh = fresh_warehouse(spark, "initial_load", catalog=True)
     wh.incremental_load(_source(spark, folder))
     return wh.read_fact()
 

@@ -189,20 +189,21 @@ class Warehouse:
                          partition_by=[BLOCK_COLUMN])
         if not parquet_exists(self.spark, self.state_path):
             parquet_sink(empty_frame(self.spark, sales.WATERMARK_SCHEMA), self.state_path)
-        if self.catalog:
-            create_schema(self.spark, f"{self.catalog}_silver")
-            create_schema(self.spark, f"{self.catalog}_gold")
-            self._register_gold()
+        self.register_catalog()
 
-    def _register(self, layer: str, name: str, path: str, schema: StructType,
-                  partition_by: list[str] | None = None) -> None:
-        if self.catalog and parquet_exists(self.spark, path):
-            register_table(self.spark, f"{self.catalog}_{layer}.{name}", path, schema, partition_by)
-
-    def _register_gold(self) -> None:
-        for dim in sales.DIMENSIONS:
-            self._register("gold", dim.table, self.dimension_path(dim), dim.schema)
-        self._register("gold", "fact_sales", self.fact_path, self.fact_schema, [BLOCK_COLUMN])
+    def register_catalog(self) -> None:
+        """Register (or refresh) every layer in the catalog namespaces, if configured."""
+        if not self.catalog:
+            return
+        create_schema(self.spark, f"{self.catalog}_silver")
+        create_schema(self.spark, f"{self.catalog}_gold")
+        tables = [("silver", "bronze", self.bronze_path, self.bronze_schema),
+                  ("silver", "sales", self.silver_path, self.silver_schema),
+                  ("gold", "fact_sales", self.fact_path, self.fact_schema)]
+        tables += [("gold", d.table, self.dimension_path(d), d.schema) for d in sales.DIMENSIONS]
+        for layer, name, path, schema in tables:
+            if parquet_exists(self.spark, path):
+                register_table(self.spark, f"{self.catalog}_{layer}.{name}", path, schema)
 
     def adopt(self, folder: str, tables: dict[str, str] | None = None,
               parts: tuple[str, ...] = ("model", "branch", "dealer", "date", "fact", "state")) -> None:
@@ -265,14 +266,12 @@ class Warehouse:
         batch = spread(batch.select(*sales.SOURCE_COLUMNS))
         parquet_sink(batch.withColumn(BATCH_COLUMN, F.lit(batch_token(bounds.lo))),
                      self.bronze_path, partition_by=[BATCH_COLUMN], dynamic=True)
-        self._register("silver", "bronze", self.bronze_path, self.bronze_schema, [BATCH_COLUMN])
 
     def build_silver(self, bounds: Bounds) -> None:
         """Derive the silver batch from its bronze copy, replacing an earlier one."""
         silver = add_silver_columns(self.read_bronze(bounds))
         parquet_sink(silver.withColumn(BATCH_COLUMN, F.lit(batch_token(bounds.lo))),
                      self.silver_path, partition_by=[BATCH_COLUMN], dynamic=True)
-        self._register("silver", "sales", self.silver_path, self.silver_schema, [BATCH_COLUMN])
 
     def _publish(self, df: DataFrame, name: str, path: str,
                  partition_by: list[str] | None = None, dynamic: bool = False) -> None:
@@ -340,7 +339,6 @@ class Warehouse:
         updated = upsert_dimension(self.read_dimension(dim), members, dim.business_key,
                                    dim.attributes, dim.surrogate_key)
         self._publish(updated.select(*dim.columns), dim.table, self.dimension_path(dim))
-        self._register("gold", dim.table, self.dimension_path(dim), dim.schema)
 
     def load_dimensions(self, silver: DataFrame, parallel: bool = True) -> None:
         """Load all four dimensions from a silver batch.
@@ -391,8 +389,6 @@ class Warehouse:
                     # New date keys land in new blocks: nothing to merge.
                     self._replace_from([staged_new], self.fact_schema, self.fact_path,
                                        [BLOCK_COLUMN], dynamic=True)
-                    self._register("gold", "fact_sales", self.fact_path, self.fact_schema,
-                                   [BLOCK_COLUMN])
                     return
                 # Stage the surviving prior rows; the new rows are staged already.
                 kept = prior_rows_kept(prior, new, FACT_KEYS)
@@ -400,7 +396,6 @@ class Warehouse:
                 parquet_sink(kept, staged_kept, partition_by=[BLOCK_COLUMN])
                 self._replace_from([staged_kept, staged_new], self.fact_schema, self.fact_path,
                                    [BLOCK_COLUMN], dynamic=True)
-        self._register("gold", "fact_sales", self.fact_path, self.fact_schema, [BLOCK_COLUMN])
 
     def write_mark(self, value: str | None) -> None:
         """Replace the stored mark (one row)."""
@@ -424,6 +419,7 @@ class Warehouse:
         self.load_dimensions(silver)
         self.load_fact(silver)
         self.write_mark(bounds.advanced)
+        self.register_catalog()
         return bounds
 
     def full_reload(self, source: DataFrame) -> Bounds:
@@ -446,6 +442,7 @@ class Warehouse:
         self.load_dimensions(silver)
         self.load_fact(silver, replace=True)
         self.write_mark(hi)
+        self.register_catalog()
         return bounds
 
     def catch_up(self, source: DataFrame, dates_per_batch: int = 30,

@@ -61,15 +61,17 @@ def table_or_empty(spark: SparkSession, name: str | None, schema: StructType,
     return empty_like(spark, schema)
 
 
-def register_table(spark: SparkSession, name: str, path: str, schema: StructType,
-                   partition_by: list[str] | None = None) -> None:
-    """Point a catalog entry at a Parquet path and refresh its file listing."""
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Point a catalog entry at a Parquet path, or refresh an existing one.
+
+    The entry carries the full schema but declares no partitioning: partition
+    folders under the path are discovered when the table is read (and pruned
+    by filters), so no write has to re-list partitions into the catalog.
+    """
     if spark.catalog.tableExists(name):
         spark.sql(f"REFRESH TABLE {_quote(name)}")
     else:
-        create_table(spark, name, schema, path=path, partition_by=partition_by)
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
 def table_initial_load(df: DataFrame, name: str, path: str) -> None:
