@@ -12,6 +12,7 @@ from tidewater.operators.dimensions import (key_lookup, known_members, latest_me
                                             next_key)
 from tidewater.operators.upsert import dimension_upsert, upsert_by_key
 from tidewater.plans.loads import ingest_csv_files
+from tidewater.sources.csv_lines import read_file_lines, tagged_lines
 from tidewater.session import checkpoint_root
 from tidewater.sources import catalog
 from tidewater.sources.files import (csv_scan, parquet_append, parquet_exists, parquet_scan,
@@ -101,3 +102,21 @@ def test_upserts(spark):
     new = spark.createDataFrame([(None, 1, 11), (None, 1, 12)], "a bigint, b bigint, m bigint")
     merged = upsert_by_key(fact, new, ["a", "b"])
     assert bag(merged.collect()) == bag([(1, 1, 20), (2, 2, 30), (None, 1, 11), (None, 1, 12)])
+
+
+def test_line_numbers_across_many_splits(spark, tmp_path):
+    # Made up for the test: one file large enough to be read as many splits.
+    lines = [f"row {i}," + "x" * (i % 37) + ("\r" if i % 2 else "") for i in range(1, 6001)]
+    (tmp_path / "big.csv").write_text("\n".join(lines) + "\n")
+    (tmp_path / "small.csv").write_text("only line\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        got = read_file_lines(spark, str(tmp_path))
+        splits = tagged_lines(spark.read.option("lineSep", "\n").text(str(tmp_path / "big.csv")))
+        assert splits.select("block_start").distinct().count() > 5
+        rows = {(r["file_name"].rsplit("/", 1)[-1], r["line_no"]): r["line"] for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert rows == {**{("big.csv", i + 1): text for i, text in enumerate(lines)},
+                    ("small.csv", 1): "only line"}

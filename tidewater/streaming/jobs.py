@@ -20,7 +20,7 @@ from tidewater import sales
 from tidewater.operators.upsert import upsert_by_key
 from tidewater.plans.loads import classify_lines
 from tidewater.plans.warehouse import Warehouse, add_silver_columns
-from tidewater.sources.csv_lines import file_lines
+from tidewater.sources.csv_lines import number_lines
 from tidewater.sources.files import parquet_exists, parquet_sink
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -144,21 +144,32 @@ def start_csv_file_stream(spark: SparkSession, landing: str, source_path: str,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Ingest CSV files landing under ``landing``, each exactly once.
 
-    A file is read whole (its header is its first line), so each landed file
-    is processed in one task. Accepted rows go to ``source_path`` and rejected
-    lines to ``quarantine_path``, both partitioned by micro-batch id
-    (``ingest_batch``) so a replayed micro-batch replaces its own output.
+    Files are read as ordinary split text (a large file is spread over many
+    tasks) and their lines numbered per file, so each file's first line is
+    its header. Accepted rows go to ``source_path`` and rejected lines to
+    ``quarantine_path``, both partitioned by micro-batch id (``ingest_batch``)
+    so a replayed micro-batch replaces its own output.
     """
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    files = reader.load(landing).select(
+        "value", F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(file_lines(batch))
-        staged = f"{source_path.rstrip('/')}_staging/{batch_id:012d}"
+        spark = batch.sparkSession
+        # Tag lines with their split position and materialise them once, so
+        # numbering is stable when a task or the micro-batch is re-run.
+        tagged_path = f"{source_path.rstrip('/')}_staging/{batch_id:012d}/lines"
+        tagged = batch.select(F.col("_file").alias("file_name"), F.col("_block").alias("block_start"),
+                              F.monotonically_increasing_id().alias("pos"), F.col("value").alias("line"))
+        parquet_sink(tagged, tagged_path)
+        lines = number_lines(spark.read.parquet(tagged_path))
+        classified = classify_lines(lines)
+        staged = f"{source_path.rstrip('/')}_staging/{batch_id:012d}/classified"
         parquet_sink(classified, staged)
-        classified = batch.sparkSession.read.parquet(staged).withColumn(
+        classified = spark.read.parquet(staged).withColumn(
             "ingest_batch", F.lit(batch_id).cast("bigint"))
         parquet_sink(classified.where(F.col("reason").isNull())
                      .select(*sales.SOURCE_COLUMNS, "ingest_batch"),
