@@ -37,7 +37,7 @@ from tidewater.operators.incremental import (Bounds, high_water_mark, nth_distin
                                              stored_mark, watermark_filter)
 from tidewater.operators.upsert import prior_rows_kept
 from tidewater.sources.catalog import create_schema, register_table
-from tidewater.sources.files import parquet_exists, parquet_sink, spread, table_path
+from tidewater.sources.files import parquet_exists, parquet_sink, spread, table_path, table_written
 from tidewater.sources.literals import empty_frame, one_row
 
 BATCH_COLUMN = "batch_lo"
@@ -173,7 +173,7 @@ class Warehouse:
 
     # ------------------------------------------------------------- lifecycle
     def exists(self) -> bool:
-        return parquet_exists(self.spark, self.state_path)
+        return table_written(self.spark, self.state_path)
 
     def ensure(self) -> None:
         """Finish interrupted table replacements, then create what is missing.
@@ -182,28 +182,35 @@ class Warehouse:
         """
         self.recover()
         for dim in sales.DIMENSIONS:
-            if not parquet_exists(self.spark, self.dimension_path(dim)):
+            if not table_written(self.spark, self.dimension_path(dim)):
                 parquet_sink(empty_frame(self.spark, dim.schema), self.dimension_path(dim))
-        if not parquet_exists(self.spark, self.fact_path):
+        if not table_written(self.spark, self.fact_path):
             parquet_sink(empty_frame(self.spark, self.fact_schema), self.fact_path,
                          partition_by=[BLOCK_COLUMN])
-        if not parquet_exists(self.spark, self.state_path):
+        if not table_written(self.spark, self.state_path):
             parquet_sink(empty_frame(self.spark, sales.WATERMARK_SCHEMA), self.state_path)
-        self.register_catalog()
+        self.register_catalog(refresh=False)
+
+    def register_catalog(self, refresh: bool = True) -> None:
+        """Register every layer in the catalog namespaces, if configured.
 
-    def register_catalog(self) -> None:
-        """Register (or refresh) every layer in the catalog namespaces, if configured."""
+        With ``refresh``, entries that exist are refreshed so readers in this
+        session see the files just written; jobs do that once, at their end.
+        """
         if not self.catalog:
             return
         create_schema(self.spark, f"{self.catalog}_silver")
         create_schema(self.spark, f"{self.catalog}_gold")
-        tables = [("silver", "bronze", self.bronze_path, self.bronze_schema),
-                  ("silver", "sales", self.silver_path, self.silver_schema),
-                  ("gold", "fact_sales", self.fact_path, self.fact_schema)]
-        tables += [("gold", d.table, self.dimension_path(d), d.schema) for d in sales.DIMENSIONS]
-        for layer, name, path, schema in tables:
-            if parquet_exists(self.spark, path):
-                register_table(self.spark, f"{self.catalog}_{layer}.{name}", path, schema)
+        # Bronze and silver are only ever written per batch partition, which
+        # leaves no commit marker at their root; the others are created whole.
+        tables = [("silver", "bronze", self.bronze_path, self.bronze_schema, False),
+                  ("silver", "sales", self.silver_path, self.silver_schema, False),
+                  ("gold", "fact_sales", self.fact_path, self.fact_schema, True)]
+        tables += [("gold", d.table, self.dimension_path(d), d.schema, True) for d in sales.DIMENSIONS]
+        for layer, name, path, schema, whole in tables:
+            present = table_written(self.spark, path) if whole else parquet_exists(self.spark, path)
+            if present:
+                register_table(self.spark, f"{self.catalog}_{layer}.{name}", path, schema, refresh)
 
     def adopt(self, folder: str, tables: dict[str, str] | None = None,
               parts: tuple[str, ...] = ("model", "branch", "dealer", "date", "fact", "state")) -> None:
@@ -245,7 +252,7 @@ class Warehouse:
         loaded. When nothing lies above ``lo`` the batch is empty and the mark
         stays, as it would with the source's overall maximum.
         """
-        state = self.read_state() if parquet_exists(self.spark, self.state_path) else None
+        state = self.read_state() if table_written(self.spark, self.state_path) else None
         lo = stored_mark(state).first()["lo"] if state is not None else None
         fresh = watermark_filter(source, sales.WATERMARK_COLUMN, lo, None)
         top = high_water_mark(fresh, sales.WATERMARK_COLUMN).first()["max_date"]

@@ -61,7 +61,8 @@ def table_or_empty(spark: SparkSession, name: str | None, schema: StructType,
     return empty_like(spark, schema)
 
 
-def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType,
+                   refresh: bool = True) -> None:
     """Point a catalog entry at a Parquet path, or refresh an existing one.
 
     The entry carries the full schema but declares no partitioning: partition
@@ -69,7 +70,8 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
     by filters), so no write has to re-list partitions into the catalog.
     """
     if spark.catalog.tableExists(name):
-        spark.sql(f"REFRESH TABLE {_quote(name)}")
+        if refresh:
+            spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 

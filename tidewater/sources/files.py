@@ -63,6 +63,20 @@ def parquet_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def table_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has committed a table folder at ``path``.
+
+    Spark writes a ``_SUCCESS`` marker at the folder's root when a write job
+    commits; resolving that one file is cheaper than listing a partitioned
+    table. Use :func:`parquet_exists` for tables written by other tools.
+    """
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite",
                  partition_by: list[str] | None = None, dynamic: bool = False,
                  compression: str = "snappy") -> None:
