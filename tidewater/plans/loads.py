@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidewater import sales
 from tidewater.operators.incremental import (Bounds, bounds_frame, high_water_mark, read_bounds,
@@ -21,7 +22,10 @@ from tidewater.plans.warehouse import Warehouse
 from tidewater.session import local_path, new_work_dir
 from tidewater.sources.csv_lines import ingest_lines, parsed_fields, read_file_lines, rejected_lines
 from tidewater.sources.files import parquet_sink, read_source, read_table
-from tidewater.sources.literals import empty_frame
+from tidewater.operators.facts import row_counts
+from tidewater.sources.literals import empty_frame, one_row
+
+LOAD_SUMMARY_SCHEMA = StructType([StructField("measure", StringType()), StructField("rows", LongType())])
 from tidewater.sources.jdbc import DERBY_STRING, jdbc_append, jdbc_max, jdbc_scan
 from tidewater.sources.jdbc import jdbc_extract_range as jdbc_range
 
@@ -252,6 +256,24 @@ LEFT JOIN dim_dealer_loaded r ON f.dim_dealer_id = r.dim_dealer_id
 """
 
 
+# What one incremental load does, measure by measure.
+LOAD_SUMMARY_SQL = _BATCH_CTE + _NEW_FACT_ROWS + """,
+replaced AS (
+  SELECT COUNT(*) AS n FROM gold_fact_sales f
+  WHERE EXISTS (SELECT 1 FROM new_rows n WHERE """ + " AND ".join(
+    f"n.{d.surrogate_key} IS NOT DISTINCT FROM f.{d.surrogate_key}" for d in sales.DIMENSIONS) + """))
+SELECT 'bronze_rows' AS measure, CAST(COUNT(*) AS BIGINT) AS rows FROM batch
+UNION ALL SELECT 'silver_rows', CAST(COUNT(*) AS BIGINT) FROM batch
+""" + "".join(
+    f"UNION ALL SELECT 'new_{d.name}_members', CAST((SELECT COUNT(*) FROM {d.table}_loaded) - "
+    f"(SELECT COUNT(*) FROM gold_{d.table}) AS BIGINT)\n" for d in sales.DIMENSIONS) + """
+UNION ALL SELECT 'fact_rows_inserted', CAST(COUNT(*) AS BIGINT) FROM new_rows
+UNION ALL SELECT 'fact_rows_replaced', CAST(n AS BIGINT) FROM replaced
+UNION ALL SELECT 'fact_rows_after', CAST((SELECT COUNT(*) FROM gold_fact_sales) - (SELECT n FROM replaced)
+                                        + (SELECT COUNT(*) FROM new_rows) AS BIGINT)
+"""
+
+
 # Bounded batches end, in business-key view, where one batch would.
 CATCH_UP_IN_BATCHES_SQL = _BATCH_CTE + _NEW_FACT_ROWS + """,
 fact_after AS (
@@ -298,6 +320,40 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read_fact()
 
 
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Run one incremental load and report what each stage did.
+
+    One row per measure: the batch bounds' rows in bronze and silver, new
+    members per dimension, fact rows inserted and prior fact rows replaced
+    (a fact row is replaced when a new row has its four keys). Counts come
+    from the tables before and after the run, so they grow with the data.
+    """
+    wh = adopted_warehouse(spark, folder, "load_summary")
+    before = _table_counts(wh)
+    bounds = wh.incremental_load(_source(spark, folder))
+    after = _table_counts(wh)
+    batch = 0 if bounds.is_empty else wh.read_silver(bounds).count()
+    bronze = 0 if bounds.is_empty else wh.read_bronze(bounds).count()
+    measures = [("bronze_rows", bronze), ("silver_rows", batch)]
+    measures += [(f"new_{d.name}_members", after[d.name] - before[d.name]) for d in sales.DIMENSIONS]
+    measures += [("fact_rows_inserted", batch),
+                 ("fact_rows_replaced", before["fact"] + batch - after["fact"]),
+                 ("fact_rows_after", after["fact"])]
+    frames = [one_row(spark, (name, int(value)), LOAD_SUMMARY_SCHEMA) for name, value in measures]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def _table_counts(wh: Warehouse) -> dict[str, int]:
+    """Row counts of the four dimensions and the fact, in one job."""
+    frames = [wh.read_dimension(d) for d in sales.DIMENSIONS] + [wh.read_fact()]
+    counts = row_counts(frames)
+    names = [d.name for d in sales.DIMENSIONS] + ["fact"]
+    return dict(zip(names, counts))
+
+
 def initial_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """First load into an empty warehouse (no gold tables, no stored mark)."""
     wh = fresh_warehouse(spark, "initial_load", catalog=True)
