@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional minus sign and decimal digits, with surrounding white space.
-INTEGER_TEXT_PATTERN = r"^\s*(-?[0-9]+)\s*$"
+# An optional minus sign and decimal digits, with surrounding ASCII white
+# space (space, tab, line feed, vertical tab, form feed, carriage return).
+INTEGER_TEXT_PATTERN = r"^[ \t\n\x0B\f\r]*(-?[0-9]+)[ \t\n\x0B\f\r]*\z"
 
 
 def _col(c: Column | str) -> Column:

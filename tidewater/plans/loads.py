@@ -406,6 +406,62 @@ def ingest_csv_files(spark: SparkSession, path: str, source_path: str, quarantin
     ingest_csv_lines(read_file_lines(spark, path), source_path, quarantine_path)
 
 
+# The CSV dialect in SQL: the same field pattern, quote removal and strict
+# integer test, over the stored lines.
+_CSV_FIELD = r'''(?s),((?:"(?:[^"\\]|\\.|\\\z)*(?:"|\z)|[^,"])*)'''
+_CSV_PARSE = """
+WITH lines AS (
+  SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM raw_sales_lines),
+headers AS (
+  SELECT file_name, text AS header, regexp_extract_all(',' || text, '""" + _CSV_FIELD + """', 1) AS hf
+  FROM lines WHERE line_no = 1),
+data AS (
+  SELECT l.file_name, l.line_no, l.line, h.hf,
+         regexp_extract_all(',' || l.text, '""" + _CSV_FIELD + """', 1) AS f
+  FROM lines l JOIN headers h USING (file_name)
+  WHERE l.line_no <> 1 AND l.text <> '' AND l.text <> h.header),
+raw AS (
+  SELECT file_name, line_no, line, len(f) = len(hf) AS ok,
+""" + ",\n".join(
+    f"         CASE WHEN len(f) = len(hf) AND list_position(hf, '{c}') > 0 "
+    f"THEN f[list_position(hf, '{c}')] END AS r_{c}" for c in sales.CSV_COLUMNS) + """
+  FROM data),
+parsed AS (
+  SELECT file_name, line_no, line, ok,
+""" + ",\n".join(
+    f"         NULLIF(CASE WHEN length(r_{c}) >= 2 AND starts_with(r_{c}, '\"') AND ends_with(r_{c}, '\"') "
+    f"THEN regexp_replace(substr(r_{c}, 2, length(r_{c}) - 2), '(?s)\\\\(.)', '\\1', 'g') "
+    f"ELSE r_{c} END, '') AS {c}" for c in sales.CSV_COLUMNS) + """
+  FROM raw),
+typed AS (
+  SELECT *,
+""" + ",\n".join(
+    f"         TRY_CAST(NULLIF(regexp_extract({csv}, '^[ \\t\\n\\x0B\\f\\r]*(-?[0-9]+)[ \\t\\n\\x0B\\f\\r]*$', 1), '') "
+    f"AS {'BIGINT' if sales.NUMERIC_TYPES[out] == 'bigint' else 'INTEGER'}) AS t_{out}"
+    for csv, out in sales.CSV_COLUMN_MAP if out in sales.NUMERIC_TYPES) + """
+  FROM parsed),
+classified AS (
+  SELECT *, CASE WHEN NOT ok THEN 'field_count' WHEN """ + " OR ".join(
+    f"({csv} IS NOT NULL AND t_{out} IS NULL)" for csv, out in sales.CSV_COLUMN_MAP
+    if out in sales.NUMERIC_TYPES) + """ THEN 'bad_number' END AS reason
+  FROM typed)
+"""
+_CSV_ACCEPTED = ", ".join(
+    (f"t_{out} AS {out}" if out in sales.NUMERIC_TYPES else f"{csv} AS {out}")
+    for out in sales.SOURCE_COLUMNS for csv, o in sales.CSV_COLUMN_MAP if o == out)
+
+PARSE_SALES_CSV_LINES_SQL = _CSV_PARSE + "SELECT file_name, line_no, " + ", ".join(
+    sales.CSV_COLUMNS) + " FROM classified WHERE ok"
+INGEST_SALES_CSV_SQL = _CSV_PARSE + f"SELECT {_CSV_ACCEPTED} FROM classified WHERE reason IS NULL"
+QUARANTINE_BAD_CSV_LINES_SQL = (_CSV_PARSE + "SELECT file_name, line_no, line, reason FROM classified "
+                                "WHERE reason IS NOT NULL")
+LATE_ROWS_REPORT_SQL = _CSV_PARSE + """
+SELECT file_name, line_no, Date_ID, Branch_ID FROM classified
+WHERE reason IS NULL AND Date_ID IS NOT NULL
+  AND Date_ID <= (SELECT MAX(last_load) FROM load_watermark)
+"""
+
+
 def parse_sales_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """CSV lines split into string fields by header name (field count checked)."""
     return parsed_fields(_lines(spark, folder), sales.CSV_COLUMNS)
