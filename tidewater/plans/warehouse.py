@@ -409,14 +409,17 @@ class Warehouse:
         parquet_sink(one_row(self.spark, (value,), sales.WATERMARK_SCHEMA), self.state_path)
 
     # ------------------------------------------------------------------ jobs
-    def incremental_load(self, source: DataFrame, hi: str | None = None) -> Bounds:
+    def incremental_load(self, source: DataFrame, hi: str | None = None,
+                         prepared: bool = False) -> Bounds:
         """One batch from the source through bronze and silver to gold.
 
         Returns the batch bounds. An empty batch changes nothing. The mark
         moves last, so a run stopped at any step is resumed by calling this
-        again: every earlier step replaces what it wrote before.
+        again: every earlier step replaces what it wrote before. ``prepared``
+        skips :meth:`ensure` when the caller has just run it.
         """
-        self.ensure()
+        if not prepared:
+            self.ensure()
         bounds = self.bounds(source, hi)
         if bounds.is_empty:
             return bounds
@@ -467,5 +470,5 @@ class Warehouse:
             if bounds.is_empty:
                 break
             hi = nth_distinct_above(source, sales.WATERMARK_COLUMN, bounds.lo, dates_per_batch)
-            done.append(self.incremental_load(source, hi=hi))
+            done.append(self.incremental_load(source, hi=hi, prepared=True))
         return done
