@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from tidewater.llm.arrow_rows import in_order
 from tidewater.llm.stored import stored
 
 MOST_COPIES = 3
@@ -86,7 +87,7 @@ def _tilts(histogram: pd.DataFrame) -> pd.DataFrame:
 
 def _copies(group: pa.Table) -> pa.Table:
     """Whole copies from rates, largest documents first; each choice makes up for the error so far."""
-    group = group.sort_by([("size", "descending"), ("doc_id", "ascending")])
+    group = in_order(group, [("size", "descending"), ("doc_id", "ascending")])
     error, copies = 0.0, []
     for size, rate in zip(group["size"].to_pylist(), group["rate"].to_pylist()):
         low = math.floor(rate)

@@ -8,6 +8,7 @@ sequence with room for it, found in a tournament tree of free capacities.
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from tidewater.llm.arrow_rows import in_order
+
 SEQUENCE_TOKENS = 4096
 GROUP_BYTES = 8 << 20
 CACHED_WORDS = 700_000
@@ -43,6 +46,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
         self.tokenizer = Tokenizer.from_file(path)
         self.known = WordIds()
 
@@ -149,7 +153,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: in
     result = StructType(pieces.drop("group").schema.fields).add("sequence_id", "long").add("offset", "long")
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        group = in_order(group, [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
         lengths = group["length"].to_pylist()
         filled, offsets, bins = {}, [], first_fit(lengths, longest)
         for bin_, length in zip(bins, lengths):
