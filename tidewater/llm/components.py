@@ -20,10 +20,10 @@ def _linked_to_minimum(arcs: DataFrame) -> DataFrame:
     return arcs.join(least, "u")
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*").alias("n"),
-                    F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()
-    return row["n"], row["h"]
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every ``u`` has one ``v`` and no ``v`` is itself a ``u``."""
+    roles = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), "v"))
+    return roles.groupBy("u").agg(F.min("v").alias("least"), F.max("v").alias("most")).where("least <> most").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,8 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     edges = stored(edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
                    .distinct(), "components")
-    seen = _fingerprint(edges)
-    while seen[0]:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (_linked_to_minimum(both).where(F.col("v") > F.col("u"))
                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
@@ -46,9 +45,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = stored(small.select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
                                                       F.struct("u", F.col("m").alias("v")))).alias("e"))
                        .select("e.u", "e.v").where(F.col("u") != F.col("v")).distinct(), "components")
-        now = _fingerprint(edges)
-        if now == seen:
-            break
-        seen = now
     nodes = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

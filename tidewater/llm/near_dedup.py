@@ -7,13 +7,14 @@ equal bits, corrected for bits that agree by chance. Pairs that may reach the
 threshold are confirmed on the full shingle sets, and links are closed to groups.
 
 A band may hold any number of documents, so its pairs are never all formed. In
-each round a few members of a band are compared with all others; members that are
+each round some members of a band are compared with all others; members that are
 in one group by then need no further comparison, and the compared ones leave the
 band. Rounds go on until no band holds members of different groups.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from tidewater.llm.shingles import MinHash, mix, shingle_sets
 from tidewater.llm.stored import stored
 
 BANDS, ROWS = 24, 5  # finds a pair of similarity 0.8 with probability 0.9999
-LEADERS = 4
+LEADERS = 4  # of a band in the first round; eight times as many in each further round
 SLACK = 0.17  # four standard deviations of the estimate at similarity 0.8
 EVEN_BITS = 0x5555555555555555
 
@@ -98,15 +99,15 @@ def link_groups(items: DataFrame, links_of: Callable[[DataFrame], DataFrame]) ->
     pair in a band is compared unless both are in one group by then.
     """
     spots = items.select("id", F.explode("bands").alias("band"), F.col("id").alias("group"))
-    links, groups, turn, members = None, None, 0, spots
+    groups, leaders_wanted, members = None, LEADERS, spots
     while True:
         mixed = members.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most"))
         mixed = stored(mixed.where("least < most").select("band"), "link_groups")
         members = stored(members.join(mixed, "band"), "link_groups")
         if members.isEmpty():
             return groups
-        slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(LEADERS))
-        first = F.min(F.struct(F.xxhash64(F.lit(turn), "id").alias("order"), "id", "group")).alias("first")
+        slot = F.pmod(F.xxhash64("id"), F.lit(leaders_wanted))
+        first = F.min(F.struct(F.xxhash64(F.lit(1), "id").alias("order"), "id", "group")).alias("first")
         leaders = stored(members.groupBy("band", slot.alias("slot")).agg(first)
                          .select("band", F.col("first.id").alias("leader"), F.col("first.group").alias("led")), "link_groups")
         pairs = members.join(leaders, "band").where("group <> led").select(
@@ -114,11 +115,11 @@ def link_groups(items: DataFrame, links_of: Callable[[DataFrame], DataFrame]) ->
         found = stored(links_of(pairs), "link_groups")
         members = members.join(leaders.select("band", F.col("leader").alias("id")), ["band", "id"], "left_anti")
         if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            groups = stored(connected_components(links), "link_groups")
+            known = found if groups is None else found.unionByName(groups.toDF("a", "b"))
+            groups = stored(connected_components(known), "link_groups")
             members = (members.drop("group").join(groups.withColumnRenamed("node", "id"), "id", "left")
                        .select("id", "band", F.coalesce("component", "id").alias("group")))
-        turn += 1
+        leaders_wanted *= 8
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -136,10 +137,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = stored(prints.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                      .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"),
                           F.first("bands").alias("bands")), "near_dedup")
-    spots = classes.select("id", F.explode("bands").alias("band"))
+    # Linked sets differ in size by less than 100 / percent, so they share one of two size classes.
+    level = F.floor(F.log("n_shingles") / math.log(100 / percent * 1.0001))
+    sized = F.array(F.xxhash64("band", level), F.xxhash64("band", level + 1))
+    spots = classes.select("id", "n_shingles", F.explode("bands").alias("band"))
     shared = spots.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     bands = stored(spots.join(stored(shared, "near_dedup"), "band").groupBy("id")
-                   .agg(F.collect_set("band").alias("bands")), "near_dedup")
+                   .agg(F.flatten(F.collect_set(sized)).alias("bands")), "near_dedup")
     sets = stored(_full_sets(docs.join(bands.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), width), "near_dedup")
     groups = link_groups(bands, lambda pairs: _links(pairs, classes, sets, percent))
     if groups is not None:

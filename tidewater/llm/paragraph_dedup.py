@@ -3,8 +3,8 @@
 A paragraph is ``PARAGRAPH_WORDS`` words from the start of a sentence or line (of
 several short sentences in a row, the one whose first words hash lowest), so that a
 passage copied into the middle of another text still shares whole paragraphs with
-its source. Distinct passages have hardly a word shingle in common, so each minimum
-is a band of its own: a low bar that finds nearly all similar pairs. Paragraphs that
+its source. Distinct passages have hardly a word shingle in common, so bands of two
+minima are enough: a low bar that finds nearly all similar pairs. Paragraphs that
 collide are confirmed by exact Jaccard similarity, and connected components of the
 links decide what is removed: all but the first paragraph of each.
 """
@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.near_dedup import link_groups
 from tidewater.llm.shared_keys import texts_with_shared_keys
-from tidewater.llm.shingles import mix, shingle_hashes, sliding_minimum, text_blocks, word_hashes, word_spans
+from tidewater.llm.shingles import BASE, mix, shingle_hashes, sliding_minimum, text_blocks, word_hashes, word_spans
 from tidewater.llm.stored import stored
 
 PARAGRAPH_WORDS = 30
 APART = 8  # of sentences that start within so many words, one opens a paragraph
-BANDS = 3  # of one minimum each: a pair of similarity 0.8 is missed with probability 0.008
+BANDS, ROWS = 4, 2  # a pair of similarity 0.8 is missed with probability 0.017, one of 0.9 with 0.001
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
-_SALT = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+_SALT = np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def paragraphs(data: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -52,15 +52,19 @@ def paragraphs(data: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.nda
     return text[first], begin[first], end[first + PARAGRAPH_WORDS - 1], sets
 
 
-def _minima(sets: np.ndarray) -> np.ndarray:
-    """Least shingle of each paragraph under each of the bands' hash functions."""
-    return np.stack([mix(sets ^ salt).min(axis=1) for salt in _SALT], axis=1) if len(sets) else np.zeros((0, BANDS), np.uint64)
+def _band_keys(sets: np.ndarray) -> np.ndarray:
+    """A key for each band of each paragraph, from its least shingles under the band's hash functions."""
+    keys = np.zeros((len(sets), BANDS), np.uint64)
+    if len(sets):
+        for i, salt in enumerate(_SALT):
+            keys[:, i % BANDS] = mix(keys[:, i % BANDS] * np.uint64(BASE) + mix(sets ^ salt).min(axis=1) + np.uint64(i))
+    return keys
 
 
 def _keys(width: int):
     def keys_of(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         text, _, _, sets = paragraphs(data, starts, width)
-        minima = _minima(sets)
+        minima = _band_keys(sets)
         new = np.ones(minima.shape, np.bool_)  # overlapping paragraphs often have the same minimum: count it once
         new[1:] = (minima[1:] != minima[:-1]) | (text[1:] != text[:-1])[:, None]
         return minima[new], np.searchsorted(np.repeat(text, BANDS)[new.ravel()], np.arange(len(starts)))
@@ -85,7 +89,7 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80) -> D
         for batch in batches:
             for first, data, starts in text_blocks(batch.column(1)):
                 text, begin, end, sets = paragraphs(data, starts, width)
-                minima = _minima(sets)
+                minima = _band_keys(sets)
                 wanted = batch.column(2).slice(first, len(starts) - 1)
                 mine = mix(np.sort(wanted.flatten().to_numpy().view(np.uint64)))
                 shared = np.isin(mix(minima), mine)
