@@ -104,6 +104,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFr
     Returns ``doc_id, source, size, source_size, target, copies``, one row for each
     row of ``docs``. ``size`` counts words (a null text has none); documents without
     words get one copy, as they take no words. A null source is a source of its own.
+    Copies are whole, so a source misses its target by about half its smallest
+    document, or by more if one document holds most of its words.
     One row for each source passes through the driver to share out the targets.
     """
     spark = docs.sparkSession
