@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_small
-
 
 def key_map(dim: DataFrame, key: str, surrogate_key: str) -> DataFrame:
     """Business key -> smallest surrogate key, one row per non-NULL business key."""
@@ -14,21 +12,18 @@ def key_map(dim: DataFrame, key: str, surrogate_key: str) -> DataFrame:
             .groupBy(key).agg(F.min(surrogate_key).alias(surrogate_key)))
 
 
-def star_join(rows: DataFrame, dims: list[tuple[DataFrame, str, str]], measures: list[str],
-              max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def star_join(rows: DataFrame, dims: list[tuple[DataFrame, str, str]], measures: list[str]) -> DataFrame:
     """Left-join ``rows`` to each dimension on its business key.
 
     ``dims`` holds ``(dimension, business_key, surrogate_key)``. An unmatched
     or NULL business key gives a NULL surrogate key; no row is dropped or
     multiplied, because each dimension is first reduced to one key per
-    business key. Small dimensions are broadcast after a size check.
+    business key. Adaptive execution broadcasts dimensions that it measures as
+    small and splits hot keys of the others.
     """
-    bounds = row_counts([dim for dim, _, _ in dims])
     out = rows
-    for (dim, key, sk), bound in zip(dims, bounds):
-        # A dimension's row count bounds its key map's size.
-        out = join_small(out, key_map(dim, key, sk), on=key, how="left",
-                         max_broadcast_rows=max_broadcast_rows, right_rows=bound)
+    for dim, key, sk in dims:
+        out = out.join(key_map(dim, key, sk), on=key, how="left")
     return out.select(*measures, *[sk for _, _, sk in dims])
 
 
@@ -43,17 +38,14 @@ def row_counts(frames: list[DataFrame]) -> list[int]:
     return [found[i] for i in range(len(frames))]
 
 
-def business_key_view(fact: DataFrame, dims: list[tuple[DataFrame, str, str]], measures: list[str],
-                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def business_key_view(fact: DataFrame, dims: list[tuple[DataFrame, str, str]], measures: list[str]) -> DataFrame:
     """Replace each surrogate key by its dimension row's business key.
 
     Surrogate keys are unique per dimension, so no row is multiplied; a key
     that is NULL or matches no row gives NULL.
     """
-    bounds = row_counts([dim for dim, _, _ in dims])
     out = fact
-    for (dim, key, sk), bound in zip(dims, bounds):
+    for dim, key, sk in dims:
         lookup = dim.where(F.col(sk).isNotNull()).select(sk, key)
-        out = join_small(out, lookup, on=sk, how="left", max_broadcast_rows=max_broadcast_rows,
-                         right_rows=bound)
+        out = out.join(lookup, on=sk, how="left")
     return out.select(*measures, *[key for _, key, _ in dims])

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from tidewater.session import ensure_checkpoint_dir
 
-# Up to this many rows are numbered by one sorted window in a single task;
-# larger sets take the range-partitioned path below.
-SINGLE_TASK_ROWS = 1_000_000
-
 # monotonically_increasing_id() puts the partition index in the upper 31 bits
 # and the record position within the partition in the lower 33 bits.
 _POSITION_BITS = 33
@@ -30,15 +26,10 @@ def dense_number(df: DataFrame, order_by: str, start: int, column: str,
     """Add ``column`` = ``start``, ``start + 1``, ... in ascending ``order_by``.
 
     ``order_by`` must be unique and non-NULL (a business key of new members).
-    Ties would be numbered in an arbitrary but fixed order. Sets of at most
-    :data:`SINGLE_TASK_ROWS` rows (counted first) are numbered by one window;
-    passing ``partitions`` forces the distributed path.
+    Ties would be numbered in an arbitrary but fixed order. ``partitions``
+    defaults to the session's shuffle partitions.
     """
     spark = df.sparkSession
-    if partitions is None and df.count() <= SINGLE_TASK_ROWS:
-        # A checked-small set: one global window is cheaper than three jobs.
-        rank = F.row_number().over(Window.orderBy(F.col(order_by)))
-        return df.select(*df.columns, (F.lit(start) - 1 + rank).cast("bigint").alias(column))
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Materialise the range partitioning: its boundaries come from a sample,

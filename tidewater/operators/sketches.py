@@ -2,22 +2,14 @@
 
 * Distinct counts: HyperLogLog++ (``approx_count_distinct``).
 * Quantiles: Greenwald–Khanna style summaries (``percentile_approx``).
-* Heavy hitters: Misra–Gries summaries, built per partition over Arrow
-  batches and merged by a Spark aggregation. A summary keeps at most
-  ``capacity`` counters; each count is an underestimate by at most
-  ``rows / (capacity + 1)``, and per-partition errors add up to at most
-  ``N / (capacity + 1)`` overall (Agarwal et al., "Mergeable Summaries").
+* Heavy hitters: a frequent-items sketch (``approx_top_k``).
 * Row sampling: Bernoulli sampling with a seed, scaled back up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def approx_distinct_per_group(df: DataFrame, group: str, column: str, alias: str,
@@ -36,49 +28,21 @@ def approx_quantiles_per_group(df: DataFrame, group: str, column: str,
     return agg.select(group, *[F.col("_q")[i].alias(a) for i, a in enumerate(aliases)])
 
 
-def _misra_gries(column: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[column].dropna().value_counts()
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > capacity:
-                # Subtract the (capacity + 1)-th largest counter; keep the rest.
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({column: summary.index.astype(object),
-                            "_count": summary.to_numpy(dtype="int64")})
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, capacity: int = 1000) -> DataFrame:
-    """Misra–Gries counts of ``column`` (underestimates, error <= N/(capacity+1)).
-
-    Each partition streams its Arrow batches through one summary of at most
-    ``capacity`` counters; the partial summaries are summed by key.
-    """
-    schema = StructType([StructField(column, StringType()), StructField("_count", LongType())])
-    partial = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _misra_gries(column, capacity), schema)
-    return partial.groupBy(column).agg(F.sum("_count").alias("est_count"))
-
-
 def frequent_items(df: DataFrame, column: str, report_fraction: float = 0.01,
-                   exclude_fraction: float = 0.005, capacity: int = 1000) -> DataFrame:
-    """Values with at least ``report_fraction`` of non-NULL rows, with estimates.
+                   exclude_fraction: float = 0.005, counters: int = 10_000) -> DataFrame:
+    """Values with at least ``report_fraction`` of non-NULL rows, with estimated counts.
 
-    Estimates are Misra–Gries counts shifted up by half the error bound, so
-    each lies within ``N / (2 (capacity + 1))`` of the truth. Every value at
-    or above ``report_fraction`` is reported and none below
-    ``exclude_fraction``, provided ``1/(capacity+1)`` is below the gap.
+    One ``approx_top_k`` sketch with ``counters`` counters, merged from the tasks'
+    sketches; its error is a few rows in every ``counters``. Every value at or above
+    ``report_fraction`` is reported and none below ``exclude_fraction``.
     """
-    n = df.where(F.col(column).isNotNull()).count()
-    error = n / (capacity + 1)
-    cut = (report_fraction + exclude_fraction) / 2 * n
-    counts = heavy_hitters(df, column, capacity)
-    est = F.col("est_count").cast("double") + F.lit(error / 2)
-    return counts.select(column, est.alias("est_sales")).where(F.col("est_sales") >= F.lit(cut))
+    cut = (report_fraction + exclude_fraction) / 2
+    name = f"`{column}`"
+    found = df.where(F.col(name).isNotNull()).agg(
+        F.count(F.lit(1)).alias("_rows"), F.expr(f"approx_top_k({name}, {int(1 / cut) + 1}, {counters})").alias("_top"))
+    return (found.select("_rows", F.explode("_top").alias("_top"))
+            .select(F.col("_top.item").alias(column), F.col("_top.count").cast("double").alias("est_sales"), "_rows")
+            .where(F.col("est_sales") >= cut * F.col("_rows")).drop("_rows"))
 
 
 def sampled_sum_per_group(df: DataFrame, group: str, column: str, fraction: float,

@@ -24,7 +24,8 @@ from tidewater.operators.facts import business_key_view
 from tidewater.operators.numbering import dense_number
 from tidewater.operators.sketches import (approx_distinct_per_group, approx_quantiles_per_group,
                                           frequent_items, sampled_sum_per_group)
-from tidewater.sources.files import read_table
+from tidewater.sources.files import parquet_exists, read_table, table_path
+from tidewater.sources.literals import empty_frame
 
 SOURCE = "car_sales_source"
 
@@ -157,13 +158,13 @@ FROM m WHERE Branch_ID NOT IN (SELECT Branch_ID FROM gold_dim_branch WHERE Branc
 """
 
 
-def next_surrogate_keys_of(dims: dict[str, DataFrame]) -> DataFrame:
+def next_surrogate_keys_of(spark: SparkSession, dims: dict[str, DataFrame]) -> DataFrame:
     """First free surrogate key per dimension (greatest + 1, or 1)."""
     parts = []
     for dim in sales.AUDIT_ORDER:
         df = dims.get(dim.name)
-        if df is None:
-            continue
+        if df is None:  # an absent table is like an empty one
+            df = empty_frame(spark, dim.schema)
         parts.append(df.agg((F.coalesce(F.max(dim.surrogate_key), F.lit(0)) + 1).cast("bigint")
                             .alias("next_key")).select(F.lit(dim.name).alias("dimension"), "next_key"))
     out = parts[0]
@@ -177,7 +178,9 @@ def _gold_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def next_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return next_surrogate_keys_of(_gold_dimensions(spark, folder))
+    present = {d.name: read_table(spark, folder, f"gold_{d.table}") for d in sales.DIMENSIONS
+               if parquet_exists(spark, table_path(folder, f"gold_{d.table}"))}
+    return next_surrogate_keys_of(spark, present)
 
 
 NEXT_SURROGATE_KEYS_SQL = """
@@ -752,41 +755,37 @@ def sampled_units_by_year(spark: SparkSession, folder: str, seed: int = 7,
 
 
 # ------------------------------------------------------------------- forecast
-def forecast_branch_monthly_units(spark: SparkSession, folder: str, horizon: int = 3,
-                                  history: int = 24) -> DataFrame:
-    """Linear-trend forecast of each branch's monthly units for the next months.
-
-    Monthly units per branch (valid YEAR and Month only) are fitted by least
-    squares over the branch's latest ``history`` months with sales
-    (``regr_slope``/``regr_intercept``); a branch with one month falls back to
-    its mean. Forecasts start after the latest month in the data, are floored
-    at zero and cover ``horizon`` months. Everything is aggregated before the
-    per-branch window, so the hot branch is one short series.
+def forecast_branch_monthly_units(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
+    """Linear-trend forecast of each branch's monthly units for the next months."""
+    return forecast_monthly_units_of(_source(spark, folder), horizon)
+
+
+def forecast_monthly_units_of(source: DataFrame, horizon: int = 3) -> DataFrame:
+    """Least-squares trend of each branch's monthly units, carried on for ``horizon`` months.
+
+    The fit covers every month from the branch's first sale to the latest month in
+    the data; months without sales count as zero units. A branch with a single month
+    keeps its level. Forecasts are floored at zero. Rows without a branch, a year or a
+    valid month are left out. The sums of the fit need no row for an empty month, so
+    each branch is one aggregated row.
     """
-    src = _source(spark, folder).where(
-        F.col("Branch_ID").isNotNull() & F.col("YEAR").isNotNull() & F.col("Month").between(1, 12))
-    month = (F.col("YEAR") * 12 + F.col("Month") - 1).alias("month_index")
+    src = source.where(F.col("Branch_ID").isNotNull() & F.col("YEAR").isNotNull() & F.col("Month").between(1, 12))
+    month = (F.col("YEAR") * 12 + F.col("Month") - 1).cast("bigint").alias("month_index")
     monthly = src.groupBy("Branch_ID", month).agg(_sum_or_zero("Units_sold").alias("units"))
-    recent = F.row_number().over(Window.partitionBy("Branch_ID").orderBy(F.col("month_index").desc()))
-    fit = (monthly.withColumn("_recent", recent).where(F.col("_recent") <= history)
-           .groupBy("Branch_ID").agg(
-               F.regr_slope("units", "month_index").alias("slope"),
-               F.regr_intercept("units", "month_index").alias("intercept"),
-               F.avg("units").alias("mean_units"),
-               F.count(F.lit(1)).alias("history_months")))
-    last = monthly.agg(F.max("month_index").alias("m")).first()["m"]
-    if last is None:
-        return spark.range(0).selectExpr(
-            "CAST(NULL AS STRING) AS Branch_ID", "CAST(NULL AS INT) AS YEAR", "CAST(NULL AS INT) AS Month",
-            "CAST(NULL AS DOUBLE) AS forecast_units", "CAST(NULL AS BIGINT) AS history_months")
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("target"))
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("target"), F.col("mean_units"))
+    last = F.broadcast(monthly.agg(F.max("month_index").alias("last")))  # one row
+    age = F.col("last") - F.col("month_index")
+    sums = monthly.join(last).groupBy("Branch_ID", "last").agg(
+        (F.max(age) + 1).alias("n"), F.sum("units").alias("y"), F.sum(F.col("units") * age).alias("xy"))
+    n = F.col("n").cast("double")
+    x, xx = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
+    slope = F.when(F.col("n") > 1, (n * F.col("xy") - x * F.col("y")) / (n * xx - x * x)).otherwise(0.0)
+    ahead = sums.select("Branch_ID", F.col("n").alias("history_months"), slope.alias("slope"),
+                        ((F.col("y") - slope * x) / n).alias("level"), "last",
+                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    target = F.col("last") + F.col("step")
     return ahead.select(
-        "Branch_ID",
-        F.floor(F.col("target") / 12).cast("int").alias("YEAR"),
-        (F.col("target") % 12 + 1).cast("int").alias("Month"),
-        F.greatest(trend, F.lit(0.0)).alias("forecast_units"),
-        F.col("history_months").cast("bigint"))
+        "Branch_ID", F.floor(target / 12).cast("int").alias("YEAR"), (target % 12 + 1).cast("int").alias("Month"),
+        F.greatest(F.col("level") - F.col("slope") * F.col("step"), F.lit(0.0)).alias("forecast_units"), "history_months")
 
 
 # --------------------------------------------------------------- gold reports

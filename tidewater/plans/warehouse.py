@@ -37,7 +37,7 @@ from tidewater.operators.incremental import (Bounds, high_water_mark, nth_distin
                                              stored_mark, watermark_filter)
 from tidewater.operators.upsert import prior_rows_kept
 from tidewater.sources.catalog import create_schema, register_table
-from tidewater.sources.files import parquet_exists, parquet_sink, spread, table_path, table_written
+from tidewater.sources.files import parquet_exists, parquet_sink, table_path, table_written
 from tidewater.sources.literals import empty_frame, one_row
 
 BATCH_COLUMN = "batch_lo"
@@ -268,9 +268,7 @@ class Warehouse:
 
     def write_bronze(self, batch: DataFrame, bounds: Bounds) -> None:
         """Store rows already selected for ``bounds`` as that batch's bronze copy."""
-        # Bronze is written with as many files as the cluster has cores, so
-        # every later step of the batch runs in parallel.
-        batch = spread(batch.select(*sales.SOURCE_COLUMNS))
+        batch = batch.select(*sales.SOURCE_COLUMNS)
         parquet_sink(batch.withColumn(BATCH_COLUMN, F.lit(batch_token(bounds.lo))),
                      self.bronze_path, partition_by=[BATCH_COLUMN], dynamic=True)
 
@@ -405,8 +403,12 @@ class Warehouse:
                                    [BLOCK_COLUMN], dynamic=True)
 
     def write_mark(self, value: str | None) -> None:
-        """Replace the stored mark (one row)."""
-        parquet_sink(one_row(self.spark, (value,), sales.WATERMARK_SCHEMA), self.state_path)
+        """Replace the stored mark (one row) by a logged replacement.
+
+        A run that dies between removing the old mark and writing the new one is
+        finished by :meth:`recover`, so the next batch never starts from nothing.
+        """
+        self._publish(one_row(self.spark, (value,), sales.WATERMARK_SCHEMA), "state", self.state_path)
 
     # ------------------------------------------------------------------ jobs
     def incremental_load(self, source: DataFrame, hi: str | None = None,
@@ -443,7 +445,7 @@ class Warehouse:
         bounds = Bounds(None, hi)
         batch = watermark_filter(source.select(*sales.SOURCE_COLUMNS),
                                  sales.WATERMARK_COLUMN, None, hi)
-        parquet_sink(spread(batch).withColumn(BATCH_COLUMN, F.lit(FULL_RELOAD)), self.bronze_path,
+        parquet_sink(batch.withColumn(BATCH_COLUMN, F.lit(FULL_RELOAD)), self.bronze_path,
                      partition_by=[BATCH_COLUMN])
         silver = add_silver_columns(self.read_bronze(token=FULL_RELOAD))
         parquet_sink(silver.withColumn(BATCH_COLUMN, F.lit(FULL_RELOAD)), self.silver_path,

@@ -8,7 +8,6 @@ so a lost executor or a restarted application still finds what was written.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,11 +53,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     """Return the checkpoint folder, setting ``fallback`` only when none is set.
 
     The cluster's own setting always wins. ``fallback`` is for tests and local
-    runs; without one, the catalog warehouse folder is used, which is shared
-    storage wherever the catalog is.
+    runs. A local session without either uses the catalog warehouse folder; on a
+    cluster that could be one machine's own disk, so there the setting is required.
     """
     root = checkpoint_root(spark)
     if root is None:
+        if fallback is None and spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = (fallback or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
                 + "/_checkpoints")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -80,7 +81,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)

@@ -22,26 +22,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A table stored as a few large files with one row group each is read by a
-    few tasks; a round-robin repartition lets every core work on what follows.
-    Scans that already have enough splits (any table of real size) pass
-    through untouched, so no shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
-def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table for a job that processes all of it; see :func:`spread`."""
-    return spread(read_table(spark, folder, name))
-
-
 def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a whole Parquet folder; an explicit schema fixes types and order."""
     reader = spark.read

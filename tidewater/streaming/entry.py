@@ -15,7 +15,7 @@ from tidewater.plans.warehouse import Warehouse
 from tidewater.session import new_work_dir
 from tidewater.streaming.jobs import (exact_file_pattern, read_stream_fact, source_stream,
                                       start_dedup_stream, start_silver_stream,
-                                      start_star_schema_stream, start_units_report_stream)
+                                      read_units_report, start_star_schema_stream, start_units_report_stream)
 from tidewater.operators.facts import business_key_view
 
 SOURCE = "car_sales_source"
@@ -60,7 +60,7 @@ def stream_units_by_year_branch(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "stream_units_by_year_branch")
     query = start_units_report_stream(_stream(spark, folder), f"{root}/report", f"{root}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/report").select("YEAR", "BranchName", "Total_Units")
+    return read_units_report(spark, f"{root}/report").select("YEAR", "BranchName", "Total_Units")
 
 
 def stream_load_fact_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,6 @@ overwrites its own earlier output instead of adding to it.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +19,7 @@ from tidewater.operators.upsert import upsert_by_key
 from tidewater.plans.loads import classify_lines
 from tidewater.plans.warehouse import Warehouse, add_silver_columns
 from tidewater.sources.csv_lines import number_lines
-from tidewater.sources.files import parquet_exists, parquet_sink
+from tidewater.sources.files import parquet_sink, table_written
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STREAM_BATCH = "stream_batch"
@@ -74,11 +72,17 @@ def start_dedup_stream(stream: DataFrame, out_path: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def _replace_table(df: DataFrame, path: str, staging_root: str) -> None:
-    """Stage ``df`` (which may read ``path``) and then replace ``path`` with it."""
-    staged = f"{staging_root}/{uuid.uuid4().hex[:12]}"
-    parquet_sink(df, staged)
-    parquet_sink(df.sparkSession.read.schema(df.schema).parquet(staged), path)
+def _report_path(result_path: str, batch_id: int) -> str:
+    return f"{result_path}/batch={batch_id}"
+
+
+def read_units_report(spark: SparkSession, result_path: str) -> DataFrame:
+    """The report after the last micro-batch that was written whole."""
+    batches = spark.read.parquet(result_path).select("batch").distinct()
+    for row in batches.orderBy(F.desc("batch")).toLocalIterator():
+        if table_written(spark, _report_path(result_path, row["batch"])):
+            return spark.read.parquet(_report_path(result_path, row["batch"]))
+    raise ValueError(f"no complete report in {result_path}")
 
 
 def start_units_report_stream(stream: DataFrame, result_path: str, checkpoint: str,
@@ -86,19 +90,19 @@ def start_units_report_stream(stream: DataFrame, result_path: str, checkpoint: s
     """Keep total units per (YEAR, BranchName) current in a result table.
 
     Running sums live in checkpointed state; each micro-batch emits only the
-    groups it changed (update mode), which replace their rows in the table.
+    groups it changed (update mode), which replace their rows in the report before.
+    Every micro-batch writes the whole report to a folder of its own, so one that
+    is repeated after a crash starts from what it started from before.
     """
     keys = ["YEAR", "BranchName"]
     totals = stream.groupBy(*keys).agg(F.sum("Units_sold").cast("bigint").alias("Total_Units"))
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        if parquet_exists(spark, result_path):
-            current = spark.read.schema(changed.schema).parquet(result_path)
-            merged = upsert_by_key(current, changed, keys)
-        else:
-            merged = changed
-        _replace_table(merged, result_path, f"{result_path}_staging")
+        before = _report_path(result_path, batch_id - 1)
+        if table_written(spark, before):
+            changed = upsert_by_key(spark.read.schema(changed.schema).parquet(before), changed, keys)
+        parquet_sink(changed, _report_path(result_path, batch_id))
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
