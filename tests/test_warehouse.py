@@ -9,10 +9,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tests.conftest import bag, folder
 from tidewater import sales
 from tidewater.operators.numbering import dense_number
-from tidewater.plans.loads import classify_lines
+from tidewater.plans.loads import classify_lines, ingest_csv_lines, replay_file_history
 from tidewater.plans.reports import units_by_year_branch_of
 from tidewater.plans.warehouse import Warehouse
-from tidewater.sources.files import parquet_sink, read_table
+from tidewater.sources.files import parquet_exists, parquet_sink, read_table
 from tidewater.session import checkpoint_root
 
 LINES_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType()),
@@ -59,6 +59,7 @@ def test_two_batches(spark):
     assert dim_rows(wh, sales.DIM_MODEL) == [(1, "Alp-M1", "Alp"), (2, "Alp-M2-X", "Alp"), (3, "SOLO", "SOLO")]
     assert dim_rows(wh, sales.DIM_DATE) == [(1, "DT00001"), (2, "DT00002")]
     assert wh.read_fact().count() == 4
+    assert not parquet_exists(spark, f"{wh.root}/staging/fact_new")  # a first load writes the fact once
 
     source = append_file(spark, f"{root}/source", "two.csv", BATCH_2)
     wh.incremental_load(source)
@@ -166,3 +167,12 @@ def test_interrupted_replacement_is_replayed(spark):
     assert wh.recover() == 1
     assert dim_rows(wh, sales.DIM_BRANCH) == good
     assert wh.recover() == 0
+
+
+def test_replay_equals_files_loaded_by_hand(spark):
+    wh, source_path = _fresh_copy(spark, "sf0.001")
+    lines = read_table(spark, folder("sf0.001"), "raw_sales_lines")
+    for name in sorted(r[0] for r in lines.select("file_name").distinct().collect()):
+        ingest_csv_lines(lines.where(F.col("file_name") == name), source_path, f"{wh.root}/quarantine")
+        wh.incremental_load(spark.read.schema(sales.SOURCE_SCHEMA).parquet(source_path))
+    assert bag(replay_file_history(spark, folder("sf0.001")).collect()) == bag(wh.fact_business_view().collect())

@@ -85,14 +85,3 @@ def range_condition(column: str, lo: str | None, hi: str | None) -> Column:
 def watermark_filter(df: DataFrame, column: str, lo: str | None, hi: str | None) -> DataFrame:
     """Rows of the batch ``(lo, hi]`` by string comparison."""
     return df.where(range_condition(column, lo, hi))
-
-
-def nth_distinct_above(df: DataFrame, column: str, lo: str | None, n: int) -> str | None:
-    """The ``n``-th smallest distinct non-NULL value above ``lo`` (or the greatest).
-
-    Used to cut a backlog into bounded batches; Spark evaluates it as a
-    top-``n`` over the distinct values, never sorting them all in one task.
-    """
-    candidates = df.where(range_condition(column, lo, None)).select(column).distinct()
-    top = candidates.orderBy(F.col(column)).limit(n)
-    return top.agg(F.max(column).alias("m")).first()["m"]

@@ -18,25 +18,33 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tidewater import sales
 from tidewater.operators.incremental import (Bounds, bounds_frame, high_water_mark, read_bounds,
                                              stored_mark, watermark_filter)
-from tidewater.plans.warehouse import Warehouse
+from tidewater.operators.facts import row_counts
+from tidewater.plans.warehouse import SEED_TABLES, Warehouse
 from tidewater.session import local_path, new_work_dir
 from tidewater.sources.csv_lines import ingest_lines, parsed_fields, read_file_lines, rejected_lines
-from tidewater.sources.files import parquet_sink, read_table
-from tidewater.operators.facts import row_counts
-from tidewater.sources.literals import empty_frame, one_row
-
-LOAD_SUMMARY_SCHEMA = StructType([StructField("measure", StringType()), StructField("rows", LongType())])
+from tidewater.sources.files import parquet_exists, parquet_sink, read_table, table_path
 from tidewater.sources.jdbc import DERBY_STRING, jdbc_append, jdbc_max, jdbc_scan
 from tidewater.sources.jdbc import jdbc_extract_range as jdbc_range
+from tidewater.sources.literals import empty_frame, one_row
 
+LOAD_SUMMARY_SCHEMA = StructType([StructField("measure", StringType()), StructField("rows", LongType())])
 SOURCE = "car_sales_source"
 LINES = "raw_sales_lines"
+ALL_BUT_FACT = ("model", "branch", "dealer", "date", "state")
 
 
 def _source(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SOURCE).select(*sales.SOURCE_COLUMNS)
 
 
+def earlier_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact that earlier loads left in ``folder``, read where it lies; empty if there is none."""
+    path = table_path(folder, SEED_TABLES["fact"])
+    if not parquet_exists(spark, path):
+        return empty_frame(spark, sales.FACT_SCHEMA)
+    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in sales.FACT_SCHEMA.fields])
+
+
 def fresh_warehouse(spark: SparkSession, purpose: str, catalog: bool = False) -> Warehouse:
     """An empty warehouse in a new work folder.
 
@@ -302,22 +310,23 @@ FULL_RELOAD_WAREHOUSE_SQL = _WHOLE_SOURCE_BATCH + _new_fact_rows() + "SELECT * F
 # ---------------------------------------------------------------- whole loads
 def load_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Extract, silver, the four dimensions and the fact upsert of one batch."""
-    wh = adopted_warehouse(spark, folder, "load_fact_sales")
-    source = _source(spark, folder)
+    wh = adopted_warehouse(spark, folder, "load_fact_sales", parts=ALL_BUT_FACT)
+    source, earlier = _source(spark, folder), earlier_fact(spark, folder)
     bounds = wh.bounds(source)
     if not bounds.is_empty:
         wh.extract(source, bounds)
         wh.build_silver(bounds)
         wh.load_dimensions(wh.read_silver(bounds))
-        wh.load_fact(wh.read_silver(bounds))
-    return wh.read_fact()
+        wh.load_fact(wh.read_silver(bounds), earlier=earlier)
+    return wh.fact_over(earlier)
 
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """One full incremental run; returns the fact table after it."""
-    wh = adopted_warehouse(spark, folder, "incremental_load", catalog=True)
-    wh.incremental_load(_source(spark, folder))
-    return wh.read_fact()
+    wh = adopted_warehouse(spark, folder, "incremental_load", parts=ALL_BUT_FACT)
+    earlier = earlier_fact(spark, folder)
+    wh.incremental_load(_source(spark, folder), earlier=earlier)
+    return wh.fact_over(earlier)
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,10 +337,11 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     (a fact row is replaced when a new row has its four keys). Counts come
     from the tables before and after the run, so they grow with the data.
     """
-    wh = adopted_warehouse(spark, folder, "load_summary")
-    before = _table_counts(wh)
-    bounds = wh.incremental_load(_source(spark, folder))
-    after = _table_counts(wh)
+    wh = adopted_warehouse(spark, folder, "load_summary", parts=ALL_BUT_FACT)
+    earlier = earlier_fact(spark, folder)
+    before = _table_counts(wh, earlier)
+    bounds = wh.incremental_load(_source(spark, folder), earlier=earlier)
+    after = _table_counts(wh, wh.fact_over(earlier))
     batch = 0 if bounds.is_empty else wh.read_silver(bounds).count()
     bronze = 0 if bounds.is_empty else wh.read_bronze(bounds).count()
     measures = [("bronze_rows", bronze), ("silver_rows", batch)]
@@ -346,9 +356,9 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def _table_counts(wh: Warehouse) -> dict[str, int]:
+def _table_counts(wh: Warehouse, fact: DataFrame) -> dict[str, int]:
     """Row counts of the four dimensions and the fact, in one job."""
-    frames = [wh.read_dimension(d) for d in sales.DIMENSIONS] + [wh.read_fact()]
+    frames = [wh.read_dimension(d) for d in sales.DIMENSIONS] + [fact]
     counts = row_counts(frames)
     names = [d.name for d in sales.DIMENSIONS] + ["fact"]
     return dict(zip(names, counts))
@@ -363,7 +373,7 @@ def initial_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_reload_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver and the fact from the whole source, keeping surrogate keys."""
-    wh = adopted_warehouse(spark, folder, "full_reload")
+    wh = adopted_warehouse(spark, folder, "full_reload", parts=ALL_BUT_FACT)
     wh.full_reload(_source(spark, folder))
     return wh.read_fact()
 
@@ -391,11 +401,12 @@ def ingest_csv_lines(lines: DataFrame, source_path: str, quarantine_path: str) -
     One parse feeds both outputs: the classified lines are written once to a
     staging folder beside the source, then split.
     """
-    spark = lines.sparkSession
-    classified = classify_lines(lines)
     staged = f"{quarantine_path.rstrip('/')}_staging/{uuid.uuid4().hex[:12]}"
-    parquet_sink(classified, staged)
-    classified = spark.read.parquet(staged)
+    parquet_sink(classify_lines(lines), staged)
+    _append_classified(lines.sparkSession.read.parquet(staged), source_path, quarantine_path)
+
+
+def _append_classified(classified: DataFrame, source_path: str, quarantine_path: str) -> None:
     parquet_sink(classified.where(F.col("reason").isNull()).select(*sales.SOURCE_COLUMNS),
                  source_path, mode="append")
     parquet_sink(rejected_lines(classified), quarantine_path, mode="append")
@@ -507,18 +518,20 @@ def replay_file_history(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every landed file in name order, with an incremental load after each.
 
     The source table starts as a copy of the given source; each file's
-    accepted rows are appended to it before the load. Returns the fact in
-    business-key view after the last load.
+    accepted rows are appended to it before the load. All lines are parsed once
+    and stored by file, so each step reads its own file's rows. Returns the fact
+    in business-key view after the last load.
     """
     wh = adopted_warehouse(spark, folder, "replay_file_history")
-    source_path = f"{wh.root}/source"
-    quarantine_path = f"{wh.root}/quarantine"
+    source_path, quarantine_path, landed_path = (f"{wh.root}/{x}" for x in ("source", "quarantine", "landed"))
     parquet_sink(_source(spark, folder), source_path)
-    lines = _lines(spark, folder)
+    classified = classify_lines(_lines(spark, folder))
+    parquet_sink(classified.hint("rebalance", "file_name"), landed_path, partition_by=["file_name"])
+    landed = spark.read.schema(classified.schema).parquet(landed_path)
     # One name per landed file: bounded by the number of files.
-    files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    files = sorted(r[0] for r in landed.select("file_name").distinct().collect())
     for name in files:
-        ingest_csv_lines(lines.where(F.col("file_name") == name), source_path, quarantine_path)
+        _append_classified(landed.where(F.col("file_name") == name), source_path, quarantine_path)
         wh.incremental_load(spark.read.schema(sales.SOURCE_SCHEMA).parquet(source_path))
     return wh.fact_business_view()
 
@@ -531,14 +544,52 @@ def embedded_database_url(root: str) -> str:
 
 JDBC_APPEND_SOURCE_SQL = "SELECT * FROM car_sales_source"
 JDBC_EXTRACT_RANGE_SQL = INCREMENTAL_EXTRACT_SQL
+JDBC_INGEST_SALES_CSV_SQL = INGEST_SALES_CSV_SQL
+JDBC_INCREMENTAL_LOAD_SQL = LOAD_FACT_SALES_SQL
 
 
 def jdbc_append_source(spark: SparkSession, folder: str) -> DataFrame:
     """Append the sales source to a relational table over JDBC and read it back."""
     url = embedded_database_url(new_work_dir(spark, "jdbc_append_source"))
     jdbc_append(_source(spark, folder), url, "CAR_SALES_SOURCE")
-    return jdbc_scan(spark, url, table="CAR_SALES_SOURCE").select(
-        *[F.col(f.name).cast(f.dataType) for f in sales.SOURCE_SCHEMA.fields])
+    return _as_source(jdbc_scan(spark, url, table="CAR_SALES_SOURCE"))
+
+
+def _as_source(rows: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in sales.SOURCE_SCHEMA.fields])
+
+
+def jdbc_ingest_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert the accepted CSV lines into a relational source table and read it back.
+
+    Rows are only ever added. Rejected lines go to the quarantine folder of the run.
+    """
+    root = new_work_dir(spark, "jdbc_ingest_sales_csv")
+    url = embedded_database_url(root)
+    classified = staged_classification(spark, _lines(spark, folder), "jdbc_ingest_sales_csv")
+    jdbc_append(classified.where(F.col("reason").isNull()).select(*sales.SOURCE_COLUMNS), url, "CAR_SALES_SOURCE")
+    parquet_sink(rejected_lines(classified), f"{root}/quarantine", mode="append")
+    return _as_source(jdbc_scan(spark, url, table="CAR_SALES_SOURCE"))
+
+
+def jdbc_incremental_load(spark: SparkSession, folder: str, splits: int = 8) -> DataFrame:
+    """One incremental run whose source and stored mark lie in a relational database.
+
+    The database finds both bounds and returns only the batch, in parallel range
+    reads. Its mark is a table of marks of which the greatest counts, so the new one
+    is added after the fact is written and no older one is ever lost. Returns the fact.
+    """
+    wh = adopted_warehouse(spark, folder, "jdbc_incremental_load", parts=ALL_BUT_FACT)
+    url, earlier = embedded_database_url(wh.root), earlier_fact(spark, folder)
+    jdbc_append(_source(spark, folder), url, "CAR_SALES_SOURCE")
+    jdbc_append(wh.read_state(), url, "LOAD_WATERMARK")
+    bounds = Bounds(jdbc_max(spark, url, "LOAD_WATERMARK", "last_load", DERBY_STRING),
+                    jdbc_max(spark, url, "CAR_SALES_SOURCE", "Date_ID", DERBY_STRING))
+    if not bounds.is_empty:
+        batch = jdbc_range(spark, url, "CAR_SALES_SOURCE", "Date_ID", bounds.lo, bounds.hi, splits, DERBY_STRING)
+        wh.load_batch(_as_source(batch), bounds, earlier)
+        jdbc_append(one_row(spark, (bounds.advanced,), sales.WATERMARK_SCHEMA), url, "LOAD_WATERMARK")
+    return wh.fact_over(earlier)
 
 
 def jdbc_extract_range(spark: SparkSession, folder: str, splits: int = 8) -> DataFrame:
@@ -557,6 +608,5 @@ def jdbc_extract_range(spark: SparkSession, folder: str, splits: int = 8) -> Dat
     if bounds.is_empty:
         return empty_frame(spark, sales.SOURCE_SCHEMA)
     batch = jdbc_range(spark, url, "CAR_SALES_SOURCE", "Date_ID", lo, hi, splits, DERBY_STRING)
-    batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in sales.SOURCE_SCHEMA.fields])
-    wh.write_bronze(batch, bounds)
+    wh.write_bronze(_as_source(batch), bounds)
     return wh.read_bronze(bounds)

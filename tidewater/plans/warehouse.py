@@ -33,8 +33,7 @@ from tidewater import sales
 from tidewater.functions.sales import category_before_hyphen, ratio_or_null
 from tidewater.operators.dimensions import latest_members, upsert_dimension
 from tidewater.operators.facts import business_key_view, star_join
-from tidewater.operators.incremental import (Bounds, high_water_mark, nth_distinct_above, read_bounds,
-                                             stored_mark, watermark_filter)
+from tidewater.operators.incremental import Bounds, high_water_mark, read_bounds, stored_mark, watermark_filter
 from tidewater.operators.upsert import prior_rows_kept
 from tidewater.sources.catalog import create_schema, register_table
 from tidewater.sources.files import parquet_exists, parquet_sink, table_path, table_written
@@ -363,44 +362,53 @@ class Warehouse:
         dims = [(self.read_dimension(d), d.business_key, d.surrogate_key) for d in sales.DIMENSIONS]
         return star_join(silver, dims, sales.FACT_MEASURES)
 
-    def load_fact(self, silver: DataFrame, replace: bool = False) -> None:
+    def _in_blocks(self, block: F.Column, blocks: list[int | None]) -> F.Column:
+        return F.when(block.isNull(), F.lit(None in blocks)).otherwise(
+            block.isin([b for b in blocks if b is not None]))
+
+    def fact_over(self, earlier: DataFrame) -> DataFrame:
+        """The fact ``earlier`` with the date blocks this warehouse holds in place of its own."""
+        own = self.spark.read.schema(self.fact_schema).parquet(self.fact_path)
+        # One value per block held: bounded by the number of blocks.
+        blocks = [r[0] for r in own.select(BLOCK_COLUMN).distinct().collect()]
+        untouched = earlier.where(~self._in_blocks(self.block_of(F.col("dim_date_id")), blocks))
+        return untouched.select(*sales.FACT_COLUMNS).unionByName(self.read_fact())
+
+    def load_fact(self, silver: DataFrame, replace: bool = False, earlier: DataFrame | None = None) -> None:
         """Upsert (or with ``replace``, overwrite) the fact from a silver batch.
 
-        New rows are staged once. For an upsert, only the date blocks they
-        touch are read, merged (prior rows with a matching four-key grain, NULL
-        equal to NULL, are replaced) and written back.
+        An upsert reads only the date blocks that the batch touches, merges them
+        (prior rows with a matching four-key grain, NULL equal to NULL, are
+        replaced) and writes them back. Prior rows come from this warehouse, or
+        from the fact ``earlier``, whose other blocks are neither read nor copied.
         """
-        new = self.new_fact_rows(silver)
+        new = self.new_fact_rows(silver).withColumn(BLOCK_COLUMN, self.block_of(F.col("dim_date_id")))
         # Rebalance (adaptive execution) before the partitioned write: file
         # sizes follow the data and a hot date block is split across tasks.
-        new = new.withColumn(BLOCK_COLUMN, self.block_of(F.col("dim_date_id"))).hint(
-            "rebalance", BLOCK_COLUMN)
-        staged_new = self._staging("fact_new")
-        parquet_sink(new, staged_new, partition_by=[BLOCK_COLUMN])
-        new = self.spark.read.schema(self.fact_schema).parquet(staged_new)
+        spread = new.hint("rebalance", BLOCK_COLUMN)
         if replace:
-            self._replace_from([staged_new], self.fact_schema, self.fact_path, [BLOCK_COLUMN])
+            self._publish(spread, "fact_new", self.fact_path, [BLOCK_COLUMN])
+            return
+        # One value per touched block: bounded by the number of blocks.
+        blocks = [r[0] for r in new.select(BLOCK_COLUMN).distinct().collect()]
+        if not blocks:
+            return
+        if earlier is None:
+            prior = self.spark.read.schema(self.fact_schema).parquet(self.fact_path)
         else:
-            # One value per touched block: bounded by the number of blocks.
-            blocks = [r[0] for r in new.select(BLOCK_COLUMN).distinct().collect()]
-            if blocks:
-                known = [b for b in blocks if b is not None]
-                touched = F.col(BLOCK_COLUMN).isin(known) if known else F.lit(False)
-                if len(known) < len(blocks):
-                    touched = touched | F.col(BLOCK_COLUMN).isNull()
-                prior = (self.spark.read.schema(self.fact_schema).parquet(self.fact_path)
-                         .where(touched))
-                if prior.isEmpty():
-                    # New date keys land in new blocks: nothing to merge.
-                    self._replace_from([staged_new], self.fact_schema, self.fact_path,
-                                       [BLOCK_COLUMN], dynamic=True)
-                    return
-                # Stage the surviving prior rows; the new rows are staged already.
-                kept = prior_rows_kept(prior, new, FACT_KEYS)
-                staged_kept = self._staging("fact_kept")
-                parquet_sink(kept, staged_kept, partition_by=[BLOCK_COLUMN])
-                self._replace_from([staged_kept, staged_new], self.fact_schema, self.fact_path,
-                                   [BLOCK_COLUMN], dynamic=True)
+            prior = earlier.withColumn(BLOCK_COLUMN, self.block_of(F.col("dim_date_id")))
+        prior = prior.where(self._in_blocks(F.col(BLOCK_COLUMN), blocks))
+        if prior.isEmpty():
+            # New date keys land in new blocks. Nothing is replaced, so the rows are
+            # written once; if this stops halfway, the next run merges with what is there.
+            parquet_sink(spread, self.fact_path, partition_by=[BLOCK_COLUMN], dynamic=True)
+            return
+        staged_new, staged_kept = self._staging("fact_new"), self._staging("fact_kept")
+        parquet_sink(spread, staged_new, partition_by=[BLOCK_COLUMN])
+        new = self.spark.read.schema(self.fact_schema).parquet(staged_new)
+        parquet_sink(prior_rows_kept(prior, new, FACT_KEYS), staged_kept, partition_by=[BLOCK_COLUMN])
+        self._replace_from([staged_kept, staged_new], self.fact_schema, self.fact_path,
+                           [BLOCK_COLUMN], dynamic=True)
 
     def write_mark(self, value: str | None) -> None:
         """Replace the stored mark (one row) by a logged replacement.
@@ -412,27 +420,32 @@ class Warehouse:
 
     # ------------------------------------------------------------------ jobs
     def incremental_load(self, source: DataFrame, hi: str | None = None,
-                         prepared: bool = False) -> Bounds:
+                         earlier: DataFrame | None = None) -> Bounds:
         """One batch from the source through bronze and silver to gold.
 
         Returns the batch bounds. An empty batch changes nothing. The mark
         moves last, so a run stopped at any step is resumed by calling this
-        again: every earlier step replaces what it wrote before. ``prepared``
-        skips :meth:`ensure` when the caller has just run it.
+        again: every earlier step replaces what it wrote before. For ``earlier``
+        see :meth:`load_fact`.
         """
-        if not prepared:
-            self.ensure()
+        self.ensure()
         bounds = self.bounds(source, hi)
-        if bounds.is_empty:
-            return bounds
-        self.extract(source, bounds)
+        if not bounds.is_empty:
+            self.load_batch(watermark_filter(source, sales.WATERMARK_COLUMN, bounds.lo, bounds.hi), bounds, earlier)
+        return bounds
+
+    def load_batch(self, batch: DataFrame, bounds: Bounds, earlier: DataFrame | None = None) -> None:
+        """Load rows already selected for ``bounds``, such as a range read from a database.
+
+        The warehouse must be there (:meth:`ensure`) and ``bounds.lo`` be its stored mark.
+        """
+        self.write_bronze(batch, bounds)
         self.build_silver(bounds)
         silver = self.read_silver(bounds)
         self.load_dimensions(silver)
-        self.load_fact(silver)
+        self.load_fact(silver, earlier=earlier)
         self.write_mark(bounds.advanced)
         self.register_catalog()
-        return bounds
 
     def full_reload(self, source: DataFrame) -> Bounds:
         """Rebuild silver and the fact from the whole source, keeping dimension keys.
@@ -466,11 +479,13 @@ class Warehouse:
         stop between batches resumes where it left off.
         """
         self.ensure()
+        column, lo = sales.WATERMARK_COLUMN, stored_mark(self.read_state()).first()["lo"]
+        # One value per day above the mark, read once for all batches.
+        days = sorted(r[0] for r in watermark_filter(source, column, lo, None).select(column).distinct().collect())
+        ends = [days[min(i + dates_per_batch, len(days)) - 1] for i in range(0, len(days), dates_per_batch)]
         done = []
-        while max_batches is None or len(done) < max_batches:
-            bounds = self.bounds(source)
-            if bounds.is_empty:
-                break
-            hi = nth_distinct_above(source, sales.WATERMARK_COLUMN, bounds.lo, dates_per_batch)
-            done.append(self.incremental_load(source, hi=hi, prepared=True))
+        for hi in ends[:max_batches]:
+            done.append(Bounds(lo, hi))
+            self.load_batch(watermark_filter(source, column, lo, hi), done[-1])
+            lo = hi
         return done
