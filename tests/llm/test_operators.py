@@ -120,6 +120,19 @@ def test_repeated_paragraphs(docs, empty, texts):
     assert repeated_paragraphs(empty).count() == 0
 
 
+def test_paragraphs_of_any_length_and_punctuation(spark):
+    r = random.Random(11)
+    words = lambda n: [f"w{r.randrange(10 ** 6)}" for _ in range(n)]  # noise made up here, without sentence ends
+    line, short, shared = words(50), words(12), [words(51) for _ in range(30)]
+    texts = ["\n".join(" ".join(x) for x in (words(40), line, short, words(9))),
+             "\n".join(" ".join(x) for x in (short, words(35), [*line[:25], "new", *line[26:]]))]
+    texts += [" ".join(words(r.randrange(60)) + s + words(r.randrange(60))) for s in shared for _ in range(2)]
+    got = repeated_paragraphs(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).toPandas()
+    cut = {(d, texts[d][a:b]) for d, a, b in zip(got.doc_id, got.start, got.end)}
+    assert {(0, " ".join(short)), (1, " ".join(short)), (0, " ".join(line)), (1, texts[1].split("\n")[2])} <= cut
+    assert set(got.doc_id) == set(range(len(texts)))
+
+
 def test_packing_is_a_round_trip(docs, empty, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, ids = Tokenizer.from_file(path), defaultdict(dict)

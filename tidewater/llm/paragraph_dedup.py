@@ -1,12 +1,15 @@
 """Find paragraphs that repeat, exactly or nearly, with MinHash bands.
 
-A paragraph is ``PARAGRAPH_WORDS`` words from the start of a sentence or line (of
-several short sentences in a row, the one whose first words hash lowest), so that a
-passage copied into the middle of another text still shares whole paragraphs with
-its source. Distinct passages have hardly a word shingle in common, so bands of two
-minima are enough: a low bar that finds nearly all similar pairs. Paragraphs that
-collide are confirmed by exact Jaccard similarity, and connected components of the
-links decide what is removed: all but the first paragraph of each.
+Every line is a paragraph, whatever its length. So that a passage copied into the
+middle of another text shares whole paragraphs with its source too, windows of
+``WINDOW_WORDS`` words are added where the text itself says: at starts of sentences,
+and wherever ``SPACING`` words in a row would open none. Every passage of over 50 words
+thus holds a window, the same one in each copy.
+
+Distinct passages have hardly a word shingle in common, so bands of two minima are
+enough: a low bar that finds nearly all similar pairs. Paragraphs that collide are
+confirmed by exact Jaccard similarity, and connected components of the links decide
+what is removed: all but the first paragraph of each.
 """
 
 from __future__ import annotations
@@ -23,48 +26,79 @@ from tidewater.llm.shared_keys import texts_with_shared_keys
 from tidewater.llm.shingles import BASE, mix, shingle_hashes, sliding_minimum, text_blocks, word_hashes, word_spans
 from tidewater.llm.stored import stored
 
-PARAGRAPH_WORDS = 30
-APART = 8  # of sentences that start within so many words, one opens a paragraph
+WINDOW_WORDS = 30
+APART = 8  # of sentences that start within so many words, one opens a window
+SPACING = 20  # words in a row, one of which opens a window
 BANDS, ROWS = 4, 2  # a pair of similarity 0.8 is missed with probability 0.017, one of 0.9 with 0.001
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 _SALT = np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+_MOST = np.iinfo(np.uint64).max
 
 
-def paragraphs(data: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Paragraphs of a run of texts: text, first byte, byte after the last, and shingles, one row each.
+def _windows(grams: np.ndarray, opens: np.ndarray, fits: np.ndarray) -> np.ndarray:
+    """The words that open a window: by least hash, starts of sentences before others.
 
-    A text with fewer words has no paragraph.
+    ``opens`` marks the words that start a sentence, ``fits`` those with enough words after them.
+    """
+    order = np.full(len(fits), _MOST)
+    order[fits] = (grams[np.flatnonzero(fits)] >> np.uint64(1)) | np.where(opens[fits], np.uint64(0), np.uint64(1 << 63))
+    edge = np.full(APART, _MOST)
+    chosen = opens & (sliding_minimum(np.concatenate([edge, order, edge]), 2 * APART + 1) == order)
+    if len(order) >= SPACING:
+        least = sliding_minimum(order, SPACING)
+        least[~(fits[:len(least)] & fits[SPACING - 1:])] = 0  # only rows of words within one text
+        edge = np.zeros(SPACING - 1, np.uint64)
+        chosen |= ~sliding_minimum(~np.concatenate([edge, least, edge]), SPACING) == order
+    return np.flatnonzero(chosen & fits)
+
+
+def paragraphs(data: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lines and windows of a run of texts: text, first byte and byte after the last of each.
+
+    Also returns hashes of shingles, and from where to where each paragraph's own are among them.
     """
     words, at = word_hashes(data, starts)
     begin, end = word_spans(data, starts)
     text = np.repeat(np.arange(len(at) - 1), np.diff(at))
     if not len(words):
-        return text, begin, end, np.zeros((0, PARAGRAPH_WORDS - width + 1), np.uint64)
-    ends = np.cumsum(_ENDS[data])
-    opens = np.ones(len(words), np.bool_)
-    opens[1:] = (ends[begin[1:]] > ends[end[:-1] - 1]) | _ENDS[data[end[:-1] - 1]] | (text[1:] != text[:-1])
-    opens &= np.arange(len(words)) + PARAGRAPH_WORDS <= at[1:][text]
+        return text, begin, end, words, np.zeros((0, 2), np.int64)
+    other = text[1:] != text[:-1]
+    ends, breaks = np.cumsum(_ENDS[data]), np.cumsum(data == ord("\n"))
+    opens, starts_line = np.ones((2, len(words)), np.bool_)
+    opens[1:] = (ends[begin[1:]] > ends[end[:-1] - 1]) | _ENDS[data[end[:-1] - 1]] | other
+    starts_line[1:] = (breaks[begin[1:]] > breaks[begin[:-1]]) | other
     grams, _ = shingle_hashes(words, np.array([0, len(words)]), width)
-    order = np.full(len(words) + 2 * APART, np.iinfo(np.uint64).max)
-    order[APART:APART + len(grams)] = np.where(opens[:len(grams)], grams[:len(words)], order[0])
-    first = np.flatnonzero(opens & (sliding_minimum(order, 2 * APART + 1) == order[APART:APART + len(words)]))
-    sets = grams[first[:, None] + np.arange(PARAGRAPH_WORDS - width + 1)] if len(first) else grams[:0].reshape(0, PARAGRAPH_WORDS - width + 1)
-    return text[first], begin[first], end[first + PARAGRAPH_WORDS - 1], sets
+
+    line = np.flatnonzero(starts_line)
+    stop = np.append(line[1:], len(words))
+    short = stop - line < width  # one shingle, which no longer text has
+    whole, _ = shingle_hashes(words[np.repeat(short, stop - line)], np.concatenate([[0], np.cumsum((stop - line)[short])]), width)
+    own = np.where(short, len(grams) + np.cumsum(short) - 1, line)
+    window = _windows(grams, opens, np.arange(len(words)) + WINDOW_WORDS <= at[1:][text])
+    window = window[~(starts_line[window] & (stop[np.cumsum(starts_line)[window] - 1] == window + WINDOW_WORDS))]
+
+    first, last = np.concatenate([line, window]), np.concatenate([stop, window + WINDOW_WORDS]) - 1
+    spans = np.column_stack([np.concatenate([own, window]),
+                             np.concatenate([np.where(short, own + 1, stop - width + 1), window + WINDOW_WORDS - width + 1])])
+    order = np.argsort(first, kind="stable")
+    first, last = first[order], last[order]
+    return text[first], begin[first], end[last], np.concatenate([grams, whole]), spans[order]
 
 
-def _band_keys(sets: np.ndarray) -> np.ndarray:
+def _band_keys(grams: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """A key for each band of each paragraph, from its least shingles under the band's hash functions."""
-    keys = np.zeros((len(sets), BANDS), np.uint64)
-    if len(sets):
+    keys = np.zeros((len(spans), BANDS), np.uint64)
+    if len(spans):
         for i, salt in enumerate(_SALT):
-            keys[:, i % BANDS] = mix(keys[:, i % BANDS] * np.uint64(BASE) + mix(sets ^ salt).min(axis=1) + np.uint64(i))
+            least = np.minimum.reduceat(np.append(mix(grams ^ salt), _MOST), spans.ravel())[::2]
+            keys[:, i % BANDS] = mix(keys[:, i % BANDS] * np.uint64(BASE) + least + np.uint64(i))
     return keys
 
 
 def _keys(width: int):
     def keys_of(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        text, _, _, sets = paragraphs(data, starts, width)
-        minima = _band_keys(sets)
+        text, _, _, *sets = paragraphs(data, starts, width)
+        minima = _band_keys(*sets)
         new = np.ones(minima.shape, np.bool_)  # overlapping paragraphs often have the same minimum: count it once
         new[1:] = (minima[1:] != minima[:-1]) | (text[1:] != text[:-1])[:, None]
         return minima[new], np.searchsorted(np.repeat(text, BANDS)[new.ravel()], np.arange(len(starts)))
@@ -76,11 +110,12 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     """Paragraphs of ``docs(doc_id, text)`` that are alike, in any documents.
 
     Paragraphs are linked if the Jaccard similarity of their sets of ``width``-word
-    shingles is at least ``percent`` / 100. Returns one row for each paragraph linked to
-    another place: ``doc_id, start, end`` (bytes of the text in UTF-8), ``group_doc_id,
-    group_start`` (the first paragraph of its group, by id and place) and ``removed``,
-    which is false for that first one only. Documents without repeated paragraphs, null
-    or short texts and rows without an id have no rows. ``doc_id`` must be unique.
+    shingles is at least ``percent`` / 100; one of fewer words is a single shingle. Returns
+    one row for each paragraph linked to another place: ``doc_id, start, end`` (bytes of
+    the text in UTF-8), ``group_doc_id, group_start, group_end`` (the first paragraph of its
+    group, by id and place) and ``removed``, which is false for that first one only. Paragraphs that
+    overlap the first of their group are the same place and have no row, nor have null
+    texts and rows without an id. ``doc_id`` must be unique.
     """
     texts = texts_with_shared_keys(docs, _keys(width), "paragraph_dedup")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -88,25 +123,27 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, starts in text_blocks(batch.column(1)):
-                text, begin, end, sets = paragraphs(data, starts, width)
-                minima = _band_keys(sets)
+                text, begin, end, grams, spans = paragraphs(data, starts, width)
+                minima = _band_keys(grams, spans)
                 wanted = batch.column(2).slice(first, len(starts) - 1)
-                mine = mix(np.sort(wanted.flatten().to_numpy().view(np.uint64)))
-                shared = np.isin(mix(minima), mine)
+                shared = np.isin(minima, wanted.flatten().to_numpy().view(np.uint64))
                 use = np.flatnonzero(shared.any(axis=1))
-                keys = minima[use].view(np.int64)
-                grams = [np.unique(s).view(np.int64) for s in sets[use]]
+                sets = [np.unique(grams[a:b]) for a, b in spans[use]]
+                sums = [np.array([f(s).sum() for s in sets], np.uint64).view(np.int64) for f in (mix, lambda s: mix(~s))]
+                lists = [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32()), pa.array(x.view(np.int64)))
+                         for n, x in ((shared[use].sum(axis=1), minima[use][shared[use]]),
+                                      ([len(s) for s in sets], np.concatenate([grams[:0], *sets])))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(starts) - 1).take(pa.array(text[use])),
-                     pa.array((begin[use] - starts[text[use]]).astype(np.int32)), pa.array((end[use] - starts[text[use]]).astype(np.int32)),
-                     pa.array([k[s] for k, s in zip(keys, shared[use])], pa.list_(pa.int64())), pa.array(grams, pa.list_(pa.int64()))],
-                    names=["doc_id", "start", "end", "bands", "shingles"])
-
-    found = stored(texts.mapInArrow(cut, f"doc_id {kind}, start int, end int, bands array<long>, shingles array<long>")
-                   .withColumn("same", F.sha2(F.concat_ws(",", F.transform("shingles", lambda x: x.cast("string"))), 256)),
-                   "paragraph_dedup")
-    classes = stored(found.groupBy("same").agg(F.min(F.struct("doc_id", "start")).alias("id"), F.count("*").alias("n"),
-                                               F.first("bands").alias("bands"), F.first("shingles").alias("shingles")),
+                     *[pa.array((x[use] - starts[text[use]]).astype(np.int32)) for x in (begin, end)], *map(pa.array, sums), *lists],
+                    names=["doc_id", "start", "end", "set_a", "set_b", "bands", "shingles"])
+
+    found = stored(texts.mapInArrow(
+        cut, f"doc_id {kind}, start int, end int, set_a long, set_b long, bands array<long>, shingles array<long>"), "paragraph_dedup")
+    same = ["set_a", "set_b"]
+    classes = stored(found.groupBy(*same).agg(F.min(F.struct("doc_id", "start", "end")).alias("id"),
+                                              F.max(F.struct("doc_id", "start")).alias("last"),
+                                              F.first("bands").alias("bands"), F.first("shingles").alias("shingles")),
                      "paragraph_dedup")
 
     def links_of(pairs: DataFrame) -> DataFrame:
@@ -116,13 +153,16 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80) -> D
         return pairs.where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
     groups = link_groups(classes.select("id", "bands"), links_of)
-    first = classes.select("same", "id", "n")
-    if groups is None:
-        first = first.where("n > 1").select("same", F.col("id").alias("first"))
-    else:
-        first = first.join(groups.withColumnRenamed("node", "id"), "id", "left").where("n > 1 or component is not null") \
-            .select("same", F.coalesce("component", "id").alias("first"))
-    place = F.struct("doc_id", "start")
-    return found.select("doc_id", "start", "end", "same").join(stored(first, "paragraph_dedup"), "same").select(
+    members = classes.select(*same, "last", F.col("id").alias("first"))
+    if groups is not None:
+        members = members.join(groups.withColumnRenamed("node", "first"), "first", "left") \
+            .select(*same, "last", F.coalesce("component", "first").alias("first"))
+    members = stored(members, "paragraph_dedup")
+    apart = (F.col("last.doc_id") != F.col("first.doc_id")) | (F.col("last.start") >= F.col("first.end"))
+    repeated = stored(members.groupBy("first").agg(F.max("last").alias("last")).where(apart).select("first"), "paragraph_dedup")
+    members = stored(members.join(repeated, "first").select(*same, "first"), "paragraph_dedup")
+    removed = F.struct("doc_id", "start", "end") != F.col("first")
+    elsewhere = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.end"))
+    return found.select("doc_id", "start", "end", *same).join(members, same).where(~removed | elsewhere).select(
         "doc_id", "start", "end", F.col("first.doc_id").alias("group_doc_id"), F.col("first.start").alias("group_start"),
-        (place != F.col("first")).alias("removed"))
+        F.col("first.end").alias("group_end"), removed.alias("removed"))
