@@ -133,6 +133,16 @@ def test_paragraphs_of_any_length_and_punctuation(spark):
     assert set(got.doc_id) == set(range(len(texts)))
 
 
+def test_paragraphs_repeated_back_to_back(spark):
+    r = random.Random(12)
+    line = " ".join(f"w{r.randrange(10 ** 6)}" for _ in range(7))  # noise made up here
+    texts = ["\n".join([line] * 4), "no " * 40, line.replace("w", "v")]
+    got = repeated_paragraphs(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).toPandas()
+    whole = got[got.end - got.start == len(line)].sort_values("start")
+    assert set(got.doc_id) == {0}  # windows of one run of equal words overlap, so they are one place
+    assert whole.start.tolist() == [i * (len(line) + 1) for i in range(4)] and whole.removed.tolist() == [False, True, True, True]
+
+
 def test_packing_is_a_round_trip(docs, empty, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, ids = Tokenizer.from_file(path), defaultdict(dict)

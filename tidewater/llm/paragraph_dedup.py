@@ -97,11 +97,17 @@ def _band_keys(grams: np.ndarray, spans: np.ndarray) -> np.ndarray:
 
 def _keys(width: int):
     def keys_of(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        text, _, _, *sets = paragraphs(data, starts, width)
-        minima = _band_keys(*sets)
-        new = np.ones(minima.shape, np.bool_)  # overlapping paragraphs often have the same minimum: count it once
-        new[1:] = (minima[1:] != minima[:-1]) | (text[1:] != text[:-1])[:, None]
-        return minima[new], np.searchsorted(np.repeat(text, BANDS)[new.ravel()], np.arange(len(starts)))
+        """Each text's keys once, or twice if paragraphs that do not overlap have them."""
+        text, begin, end, *sets = paragraphs(data, starts, width)
+        text, begin, end = (np.repeat(x, BANDS) for x in (text, begin, end))
+        keys = _band_keys(*sets).ravel()
+        order = np.lexsort((keys, text))
+        keys, text = keys[order], text[order]
+        new = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1]))[:len(keys)])
+        if len(new):
+            apart = np.maximum.reduceat(begin[order], new) >= np.minimum.reduceat(end[order], new)
+            new = np.repeat(new, 1 + apart)
+        return keys[new], np.searchsorted(text[new], np.arange(len(starts)))
 
     return keys_of
 
