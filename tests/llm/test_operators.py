@@ -18,7 +18,7 @@ from tidewater.llm.html_text import extract_text, main_text
 from tidewater.llm.mixing import mix_documents, mix_sources, mixture_targets
 from tidewater.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tidewater.llm.packing import first_fit, pack_documents
-from tidewater.llm.paragraph_dedup import repeated_paragraphs
+from tidewater.llm.paragraph_dedup import _keys, repeated_paragraphs
 from tidewater.llm.quality import score_quality
 from tidewater.llm.suffix_dedup import repeated_spans, without_spans
 from tidewater.llm.url_filter import Rule, judge_urls
@@ -143,6 +143,17 @@ def test_paragraphs_repeated_back_to_back(spark):
     assert whole.start.tolist() == [i * (len(line) + 1) for i in range(4)] and whole.removed.tolist() == [False, True, True, True]
 
 
+def test_paragraphs_at_the_threshold_share_a_key():
+    r, missed = np.random.default_rng(13), 0
+    for _ in range(2000):  # lines of 22 words made up here; 16 of 20 shingles are in both
+        words = [f"w{i}" for i in r.integers(0, 10 ** 6, 22)]
+        pair = [" ".join(words), " ".join(["x", "y", *words[2:]])]
+        data = np.frombuffer("".join(pair).encode(), np.uint8)
+        keys, at = _keys(5)(data, np.array([0, len(pair[0]), len(data)]))
+        missed += not set(keys[:at[1]]) & set(keys[at[1]:])
+    assert missed <= 1
+
+
 def test_packing_is_a_round_trip(docs, empty, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, ids = Tokenizer.from_file(path), defaultdict(dict)

@@ -29,7 +29,7 @@ from tidewater.llm.stored import stored
 WINDOW_WORDS = 30
 APART = 8  # of sentences that start within so many words, one opens a window
 SPACING = 20  # words in a row, one of which opens a window
-BANDS, ROWS = 4, 2  # a pair of similarity 0.8 is missed with probability 0.017, one of 0.9 with 0.001
+BANDS, ROWS = 10, 2  # a pair of similarity 0.8 is missed with probability 0.00004
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 _SALT = np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 _MOST = np.iinfo(np.uint64).max
