@@ -211,6 +211,17 @@ def test_url_verdicts_pass_to_aliases(spark):
     assert got[8][3] == "allow" and got[9][3] == "block"  # an allowed alias goes before a blocked one, a rule before both
 
 
+def test_relative_links_name_aliases(spark):
+    to = lambda target: f'<link rel="canonical" href="{target}">'
+    pages = [(1, "http://b.com/en/1", to("/de/1")), (2, "http://b.com/de", to("de/2?x=http://a.org/")), (3, "http://a.net/en/", to("//b.com/de/3")),
+             (4, "http://b.com/en/x/4", '<meta http-equiv="refresh" content="0; url=../../de/./4">'), (5, "http://b.com", to("de/5#top")),
+             (6, "http://b.com/en/6", to("de/6")), (7, "http://b.com/en/7", to("mailto:x@b.com/de/")), (8, "b.com", to("/de/8")),
+             (9, "http://a.net/9", to("?p=2")), (10, "http://c.net/10", to("http://a.net/9?p=2")), (11, "http://d.net/", to("http://b.com/de/")),
+             (12, "http://d.net/12", to("."))]
+    got = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), [Rule("block", "com", "/de/"), Rule("block", "c.net", "/")])
+    assert {r["page_id"] for r in got.where("verdict = 'block'").collect()} == {1, 2, 3, 4, 5, 9, 10, 11, 12}
+
+
 def test_main_text(spark):
     page = """<html><head><title>t</title></head><body><header>Site</header><div class="menu"><a href=x>Home</a></div>
       <div id="content"><h1>Title &amp; more</h1><p>First <b>para</b>graph with enough text to be an article,

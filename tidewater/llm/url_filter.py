@@ -62,13 +62,33 @@ def _linked_url(html: Column, tag: str, mark: str, value: str) -> Column:
     return F.when(found != "", F.replace(found, F.lit("&amp;"), F.lit("&")))
 
 
+def _resolved(target: Column, base: Column) -> Column:
+    """``target`` as a browser reads it on a page at ``base``; null if it names no other address."""
+    origin = F.regexp_extract(base, r"(?s)\A.*?://[^/?#]*", 0)
+    folder = F.regexp_extract(url_path(base), r"(?s)\A.*/", 0)
+    whole = (F.when(target.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*://"), target)
+             .when(target.rlike(r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:|#)") | (~F.startswith(target, F.lit("//")) & (origin == "")), None)
+             .when(F.startswith(target, F.lit("//")), F.concat(F.lit("any:"), target))
+             .when(F.startswith(target, F.lit("/")), F.concat(origin, target))
+             .when(F.startswith(target, F.lit("?")), F.concat(origin, url_path(base), target))
+             .otherwise(F.concat(origin, F.when(folder == "", "/").otherwise(folder), target)))
+    parts = F.split(url_path(whole), "/")
+    kept = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), lambda done, part: F.when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    ends = F.when(url_path(whole).rlike(r"/\.\.?\z") & (F.size(kept) > 0), "/").otherwise("")
+    return F.when(url_path(whole).rlike(r"/\.\.?(?:/|\z)"), F.concat(
+        F.regexp_extract(whole, r"(?s)\A.*?://[^/?#]*", 0), F.lit("/"), F.array_join(kept, "/"), ends,
+        F.regexp_extract(whole, r"(?s)\A[^?#]*(.*)", 1))).otherwise(whole)
+
+
 def alias_edges(pages: DataFrame) -> DataFrame:
     """Edges ``a, b`` between addresses of the same page, from ``pages(url, html)``."""
     url = _address(F.col("url"))
-    others = F.array(F.regexp_extract(url, r"(?s)\A[^?]*", 0),
-                     _address(_linked_url(F.col("html"), "link", r"rel\s*=\s*[\"']?canonical\b", r"href\s*=\s*[\"']?")),
-                     _address(_linked_url(F.col("html"), "meta", r"http-equiv\s*=\s*[\"']?refresh\b", r"url\s*=\s*[\"']?")))
-    return pages.select(url.alias("a"), F.explode(others).alias("b")).where("a <> b")
+    targets = F.array(F.regexp_extract("url", r"(?s)\A[^?]*", 0),
+                      _linked_url(F.col("html"), "link", r"rel\s*=\s*[\"']?canonical\b", r"href\s*=\s*[\"']?"),
+                      _linked_url(F.col("html"), "meta", r"http-equiv\s*=\s*[\"']?refresh\b", r"url\s*=\s*[\"']?"))
+    linked = pages.select("url", F.explode(targets).alias("target")).where("target is not null")
+    return linked.select(url.alias("a"), _address(_resolved(F.col("target"), F.col("url"))).alias("b")).where("a <> b")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
