@@ -199,7 +199,7 @@ def test_quality_separates_held_out_texts(spark, empty):
 
 def test_url_verdicts_pass_to_aliases(spark):
     rules = [Rule("allow", "org", "/"), Rule("block", "b.org", "/x"), Rule("block", "com", "/de/")]
-    pages = [(1, "http://A.net/p?q=1#f", ""), (2, "http://b.com/de/1", '<LINK href="http://a.net/p" rel="canonical">'),
+    pages = [(1, "http://A.net/p?q=1#f", ""), (2, "http://b.com/de/1", '<LINK href="http://a.net/p?q=1" rel="canonical">'),
              (3, "http://c.net/", '<meta http-equiv="refresh" content="0; url=http://b.com/de/1">'),
              (4, "https://w.B.org/xy", None), (5, "https://b.org/y", None), (6, None, None), (7, "nothing", ""),
              (8, "http://d.net/", '<link rel=canonical href="http://b.com/de/9">'), (9, "http://b.com/de/9", ""),
@@ -222,6 +222,12 @@ def test_relative_links_name_aliases(spark):
     assert {r["page_id"] for r in got.where("verdict = 'block'").collect()} == {1, 2, 3, 4, 5, 9, 10, 11, 12}
 
 
+def test_pages_of_one_script_are_no_aliases(spark):
+    pages = [(i, f"http://a.net/index.php?id={i}", '<link rel="canonical" href="http://b.com/de/1">' if i == 1 else "") for i in range(1, 5)]
+    got = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), [Rule("block", "com", "/de/")])
+    assert {r["page_id"]: r["verdict"] for r in got.collect()} == {1: "block", 2: "allow", 3: "allow", 4: "allow"}
+
+
 def test_main_text(spark):
     page = """<html><head><title>t</title></head><body><header>Site</header><div class="menu"><a href=x>Home</a></div>
       <div id="content"><h1>Title &amp; more</h1><p>First <b>para</b>graph with enough text to be an article,

@@ -1,9 +1,9 @@
 """Allow and block pages by URL rules, and by what their aliases are.
 
 A page that no rule covers takes the decision of the pages it is equivalent to:
-redirects (``<meta http-equiv="refresh">``), canonical links and the page's own URL
-without its query are edges, and connected components over them are sets of
-aliases. In such a set an explicit allow goes before any block.
+redirects (``<meta http-equiv="refresh">``) and canonical links are edges, and
+connected components over them are sets of aliases. In such a set an explicit allow
+goes before any block.
 
 All work is done by built-in SQL functions.
 """
@@ -83,12 +83,10 @@ def _resolved(target: Column, base: Column) -> Column:
 
 def alias_edges(pages: DataFrame) -> DataFrame:
     """Edges ``a, b`` between addresses of the same page, from ``pages(url, html)``."""
-    url = _address(F.col("url"))
-    targets = F.array(F.regexp_extract("url", r"(?s)\A[^?]*", 0),
-                      _linked_url(F.col("html"), "link", r"rel\s*=\s*[\"']?canonical\b", r"href\s*=\s*[\"']?"),
+    targets = F.array(_linked_url(F.col("html"), "link", r"rel\s*=\s*[\"']?canonical\b", r"href\s*=\s*[\"']?"),
                       _linked_url(F.col("html"), "meta", r"http-equiv\s*=\s*[\"']?refresh\b", r"url\s*=\s*[\"']?"))
     linked = pages.select("url", F.explode(targets).alias("target")).where("target is not null")
-    return linked.select(url.alias("a"), _address(_resolved(F.col("target"), F.col("url"))).alias("b")).where("a <> b")
+    return linked.select(_address(F.col("url")).alias("a"), _address(_resolved(F.col("target"), F.col("url"))).alias("b")).where("a <> b")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
