@@ -241,6 +241,18 @@ def test_main_text(spark):
     assert {r["page_id"]: r["text"] for r in extract_text(rows).collect()} == {1: want, 2: "", 3: ""}
 
 
+def test_main_text_within_wrappers():
+    text = "<h1>Title</h1>" + "<p>A paragraph of the article, made up for this test.</p>" * 3
+    reply = '<div class="comments"><article>' + "<p>A reader's reply, longer than all of the article.</p>" * 9 + "</article></div>"
+    want = main_text(f"<body><div>{text}</div></body>")
+    assert want.count("made up") == 3
+    for inner in (f"<div>{text}</div>", f"<article>{text}</article>"):
+        for outer in ('<form id="aspnetForm">{}<label>Search</label><button>Go</button></form>', '<div class="content with-sidebar">{}</div>',
+                      '<div class="no-comments">{}</div>', '<div class="page sidebar-left">{}</div>'):
+            assert main_text(f"<body>{outer.format(inner)}<footer>(c)</footer></body>") == want
+    assert main_text(f"<body><div>{text}</div>{reply}</body>") == want
+
+
 def test_nearest_neighbours(spark):
     r = np.random.default_rng(1)
     data = r.standard_normal((3000, 8)) * r.uniform(0.5, 2, (3000, 1))

@@ -4,7 +4,8 @@ Markup is stripped and every block element becomes a line. Text lengths, without
 link text, are summed over sliding windows of lines: the sum surges where the
 article begins and dives to nothing where it ends, and the text between is kept.
 Elements that are never part of an article (menus, forms, adverts, comments) are
-left out first; where a page marks its article, only lines within it count.
+left out first, unless they wrap the page's text; where a page marks its article,
+only lines within it count.
 """
 
 from __future__ import annotations
@@ -42,57 +43,101 @@ NOISE_NAME = re.compile(
     r"|social|toolbar|pagination|pager|copyright|disclaimer|skip[_-]link|form)(?:$|[\s_-])", re.I)
 
 
-def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in NOISE or (tag == "header" and not in_article):
-        return True
-    if tag in ("html", "body") or tag in ARTICLE or not attributes:
-        return False
-    return bool(NOISE_ROLE.search(attributes)) or any(
-        NOISE_NAME.search("".join(names)) for names in NAMED.findall(attributes))
-
-
-class _Lines:
-    """Lines of a page in order: text, length outside links, and whether an article element holds it."""
-
-    def __init__(self):
-        self.done: list[tuple[str, int, bool]] = []
-        self.pieces: list[str] = []
-        self.linked = 0
+#: Class names that say how a page is laid out, such as ``with-sidebar`` or ``no-comments``.
+LAYOUT_NAME = re.compile(r"(?:^|(?<=\s))(?:no|with|without|has|have|hide|show)[_-]\S*", re.I)
+#: Parts of names whose element never wraps the article, however long it is.
+NEVER_WRAPS = re.compile(r"comment|disqus|repl(?:y|ies)|respond|cookie|consent|gdpr|popup|modal|footer|related|recommended", re.I)
 
-    def add(self, text: str, in_link: bool) -> None:
-        self.pieces.append(text)
-        self.linked += len(text.strip()) if in_link else 0
 
-    def end(self, in_article: bool) -> None:
-        text = " ".join("".join(self.pieces).split())
-        if text:
-            self.done.append((text, max(0, len(text) - self.linked), in_article))
-        self.pieces, self.linked = [], 0
+def _noise(tag: str, attributes: str, in_article: bool, in_form: bool) -> int:
+    """0 for a part of the article, 1 for noise unless it wraps the page's text, 2 for noise in any case."""
+    if tag in ("form", "fieldset"):
+        return 1
+    if tag in NOISE or (tag == "header" and not in_article) or (tag in ("label", "legend") and in_form):
+        return 2
+    if tag in ("html", "body") or tag in ARTICLE or not attributes:
+        return 0
+    if role := NOISE_ROLE.search(attributes):
+        return 1 if role[0].lower().endswith("form") else 2
+    names = [LAYOUT_NAME.sub("", "".join(names)) for names in NAMED.findall(attributes)]
+    noisy = [n for n in names if NOISE_NAME.search(n)]
+    return 0 if not noisy else 2 if any(NEVER_WRAPS.search(n) for n in noisy) else 1
 
-    def gap(self) -> None:
-        self.done += [("", 0, False)] * WINDOW
 
+class _Page:
+    """Elements of a page, each with its parent's number, and its text in order."""
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """Strip the markup of ``html``; see :class:`_Lines`."""
-    lines, open_tags, at = _Lines(), [], 0  # open tags as (name, noise, article)
+    def __init__(self):
+        self.tags, self.parents, self.noise = [""], [0], [0]
+        self.events: list[tuple[int, str | None, bool, bool]] = []  # element, text (None ends a line, "" an element), in a link, in an article
+
+    def open(self, tag: str, parent: int, noise: int) -> int:
+        self.tags.append(tag)
+        self.parents.append(parent)
+        self.noise.append(noise)
+        return len(self.tags) - 1
+
+    def left_out(self) -> list[bool]:
+        """Whether each element is noise or within noise."""
+        size = [0] * len(self.tags)  # of text outside links
+        for element, text, in_link, _ in self.events:
+            size[element] += len(text.strip()) if text and not in_link else 0
+        articles = [int(t in ARTICLE) for t in self.tags]
+        for i in range(len(size) - 1, 0, -1):
+            size[self.parents[i]] += size[i]
+            articles[self.parents[i]] += articles[i]
+        out = [False]
+        for i in range(1, len(size)):
+            wraps = self.noise[i] == 1 and (
+                2 * size[i] > size[0] or (articles[i] == articles[0] > 0 and size[i] >= SURGE_SHARE * size[0]))
+            out.append(out[self.parents[i]] or (self.noise[i] > 0 and not wraps))
+        return out
+
+    def lines(self) -> list[tuple[str, int, bool, int]]:
+        """Text, length outside links, whether an article element holds it, and the element; empty lines where noise was."""
+        out, done, pieces, linked = self.left_out(), [], [], 0
+        for element, text, in_link, in_article in self.events:
+            if text is None:
+                line = " ".join("".join(pieces).split())
+                if line:
+                    done.append((line, max(0, len(line) - linked), in_article, element))
+                pieces, linked = [], 0
+            elif not text:
+                if out[element] and not out[self.parents[element]] and not in_article:
+                    done += [("", 0, False, self.parents[element])] * WINDOW
+            elif not out[element]:
+                pieces.append(text)
+                linked += len(text.strip()) if in_link else 0
+        return done
+
+    def within(self, outer: int) -> list[bool]:
+        """Whether each element is ``outer`` or in it."""
+        inside = [outer == 0]
+        for i in range(1, len(self.tags)):
+            inside.append(i == outer or inside[self.parents[i]])
+        return inside
+
+
+def read_page(html: str) -> _Page:
+    """Strip the markup of ``html``."""
+    page, open_tags, at = _Page(), [], 0  # open tags as (name, element, in an article, in a form)
     for found in MARKUP.finditer(html):
-        _, noise, article = open_tags[-1] if open_tags else ("", False, False)
-        if not noise and found.start() > at:
-            lines.add(unescape(html[at:found.start()]), any(t[0] == "a" for t in open_tags[-4:]))
+        _, element, article, form = open_tags[-1] if open_tags else ("", 0, False, False)
+        if found.start() > at:
+            page.events.append((element, unescape(html[at:found.start()]), any(t[0] == "a" for t in open_tags[-4:]), article))
         at = found.end()
         tag = (found[3] or found[6] or "").lower()
         if not tag:
             continue
         if tag not in INLINE:
-            lines.end(article)
+            page.events.append((element, None, False, article))
         elif tag == "br":
-            lines.add(" ", False)
+            page.events.append((element, " ", False, article))
         if found[2] or found[5]:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if depth is not None:
-                if open_tags[depth][1] and not (depth and open_tags[depth - 1][1]) and not article:
-                    lines.gap()
+                if page.noise[open_tags[depth][1]]:
+                    page.events.append((open_tags[depth][1], "", False, article))
                 del open_tags[depth:]
         elif tag not in VOID:
             attributes = found[4] or found[7] or ""
@@ -100,31 +145,37 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
                 depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] not in INLINE), None)
                 if depth is not None and open_tags[depth][0] == "p":
                     del open_tags[depth:]
-                    _, noise, article = open_tags[-1] if open_tags else ("", False, False)
+                    _, element, article, form = open_tags[-1] if open_tags else ("", 0, False, False)
             if not attributes.rstrip().endswith("/") or tag not in INLINE:
-                open_tags.append((tag, noise or _is_noise(tag, attributes, article), article or tag in ARTICLE))
-    if not (open_tags and open_tags[-1][1]):
-        lines.add(unescape(html[at:]), False)
-    lines.end(bool(open_tags) and open_tags[-1][2])
-    return lines.done
-
-
-def main_text(html: str | None) -> str:
-    """The article of a page: its blocks in order, joined by two line ends; empty if there is none."""
-    lines = page_lines(html or "")
-    marked = any(article for _, _, article in lines)
-    lengths = [max(length, 1) * article if marked else length for _, length, article in lines]
-    sums = [sum(lengths[max(0, i - WINDOW + 1):i + 1]) for i in range(len(lines))]
-    least, kept, start = SURGE_SHARE * max(sums, default=0), [], 0
-    while start < len(lines):
+                element = page.open(tag, element, _noise(tag, attributes, article, form))
+                open_tags.append((tag, element, article or tag in ARTICLE, form or tag == "form"))
+    _, element, article, _ = open_tags[-1] if open_tags else ("", 0, False, False)
+    page.events += [(element, unescape(html[at:]), False, article)] * (at < len(html)) + [(element, None, False, article)]
+    return page
+
+
+def _stretches(lengths: list[int]) -> list[tuple[int, int, int]]:
+    """Stretches of text between a surge and a dive: largest sum, first line, and the line after the last."""
+    sums = [sum(lengths[max(0, i - WINDOW + 1):i + 1]) for i in range(len(lengths))]
+    found, start = [], 0
+    while start < len(lengths):
         if not lengths[start]:
             start += 1
             continue
-        dive = next((i for i in range(start, len(lines)) if not sums[i]), len(lines))
-        if max(sums[start:dive]) >= least:
-            kept += [text for text, _, article in lines[start:dive] if text and (article or not marked)]
+        dive = next((i for i in range(start, len(lengths)) if not sums[i]), len(lengths))
+        found.append((max(sums[start:dive]), start, dive))
         start = dive
-    return "\n\n".join(kept)
+    return found
+
+
+def main_text(html: str | None) -> str:
+    """The article of a page: its blocks in order, joined by two line ends; empty if there is none."""
+    lines = read_page(html or "").lines()
+    marked = any(article for _, _, article, _ in lines)
+    found = _stretches([max(length, 1) * article if marked else length for _, length, article, _ in lines])
+    least = SURGE_SHARE * max((most for most, _, _ in found), default=0)
+    return "\n\n".join(text for most, start, dive in found if most >= least
+                       for text, _, article, _ in lines[start:dive] if text and (article or not marked))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
