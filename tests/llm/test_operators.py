@@ -253,6 +253,14 @@ def test_main_text_within_wrappers():
     assert main_text(f"<body><div>{text}</div>{reply}</body>") == want
 
 
+def test_main_text_around_noise():
+    long, ad = "<p>" + "Words of a long paragraph. " * 22 + "</p>", '<div class="ad">Buy</div>'  # made up for this test
+    body = f'<h1>Title</h1><div class="share">Share</div>{long * 3}{ad}<p>{"The end. " * 22}</p>'
+    for page in (f"<body>{body}</body>", f'<body><div id="text">{body}</div><div class="menu">Menu</div><p>Imprint</p></body>'):
+        got = main_text(page).split("\n\n")
+        assert len(got) == 5 and got[0] == "Title" and got[-1].startswith("The end.")
+
+
 def test_nearest_neighbours(spark):
     r = np.random.default_rng(1)
     data = r.standard_normal((3000, 8)) * r.uniform(0.5, 2, (3000, 1))

@@ -33,6 +33,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NOISE = frozenset("nav footer aside form menu dialog button fieldset head figcaption".split())
 ARTICLE = frozenset(["article", "main"])
+CONTAINERS = frozenset(["body", "div", "td", "center"])  # may hold a whole article
 NOISE_ROLE = re.compile(r"""\brole\s*=\s*["']?(?:navigation|banner|contentinfo|complementary|search|dialog|alert|form|menu)""", re.I)
 NAMED = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Parts of class names and ids that mark something other than the article.
@@ -168,14 +169,40 @@ def _stretches(lengths: list[int]) -> list[tuple[int, int, int]]:
     return found
 
 
+def _container(page: _Page, lines: list[tuple[str, int, bool, int]]) -> int:
+    """The innermost block of several lines that holds most of the longest stretch of text."""
+    _, start, dive = max(_stretches([length for _, length, _, _ in lines]), key=lambda s: s[0], default=(0, 0, 0))
+    held, count = [0] * len(page.tags), [0] * len(page.tags)
+    for i, (text, length, _, element) in enumerate(lines):
+        held[element] += length if start <= i < dive else 0
+        count[element] += bool(text)
+    for i in range(len(held) - 1, 0, -1):
+        held[page.parents[i]] += held[i]
+        count[page.parents[i]] += count[i]
+    return max((i for i, tag in enumerate(page.tags) if tag in CONTAINERS and count[i] > 1 and 2 * held[i] > held[0]), default=0)
+
+
 def main_text(html: str | None) -> str:
-    """The article of a page: its blocks in order, joined by two line ends; empty if there is none."""
-    lines = read_page(html or "").lines()
+    """The article of a page: its blocks in order, joined by two line ends; empty if there is none.
+
+    Where no element marks the article, all blocks of the one that holds most of it are
+    kept, from the first text to the last, whatever noise was between them.
+    """
+    page = read_page(html or "")
+    lines = page.lines()
     marked = any(article for _, _, article, _ in lines)
+    whole = range(0)
+    if not marked:
+        outer = _container(page, lines)
+        inside = page.within(outer)
+        lines = [line for line in lines if line[0] or not inside[line[3]]]
+        if page.tags[outer] in CONTAINERS - {"body"}:
+            texts = [i for i, (_, length, _, element) in enumerate(lines) if length and inside[element]]
+            whole = range(texts[0], texts[-1] + 1) if texts else whole
     found = _stretches([max(length, 1) * article if marked else length for _, length, article, _ in lines])
     least = SURGE_SHARE * max((most for most, _, _ in found), default=0)
-    return "\n\n".join(text for most, start, dive in found if most >= least
-                       for text, _, article, _ in lines[start:dive] if text and (article or not marked))
+    kept = {i for most, start, dive in found if most >= least for i in range(start, dive)}.union(whole)
+    return "\n\n".join(lines[i][0] for i in sorted(kept) if lines[i][0] and (lines[i][2] or not marked))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
