@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.ann import nearest_neighbours
 from tidewater.llm.exact_dedup import label_exact_copies
+from tidewater.llm.fill_in_middle import fill_in_middle, restored_text
 from tidewater.llm.html_text import extract_text
+from tidewater.llm.language import learn_languages, predict_languages
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.near_dedup import near_duplicates
 from tidewater.llm.packing import pack_documents
@@ -105,3 +107,21 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix with source weights 1, 2, 3 in turn takes."""
     mixed = mix_sources(read_table(spark, folder, "documents"), weights=(1, 2, 3))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the known ones.
+
+    The rows whose ``doc_id`` has remainder 2 (CRC-32 modulo 4) are held out for tests.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = predict_languages(docs, learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "reliable")
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document was rearranged to train on missing middles, and digests that show it can be undone."""
+    moved = fill_in_middle(read_table(spark, folder, "documents"), seed=42)
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                        F.sha2(restored_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
