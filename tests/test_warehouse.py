@@ -1,5 +1,6 @@
 """The two-batch load scenario, replays, resumes, catch-up and full reload."""
 
+import os
 import uuid
 
 import pytest
@@ -139,6 +140,84 @@ def test_resume_after_stop(spark, stop_after):
     assert wh.read_state().first()[0] == clean.read_state().first()[0]
 
 
+def fact_over_an_earlier_one(spark):
+    """A warehouse whose two batches share a date block with the fact that an earlier one left."""
+    root = scratch(spark)
+    first = Warehouse(spark, f"{root}/first")
+    source = append_file(spark, f"{root}/source", "one.csv", BATCH_1)
+    first.incremental_load(source, hi="DT00001")
+    earlier = first.read_fact()
+    second = Warehouse(spark, f"{root}/second")
+    for dim in sales.DIMENSIONS:
+        second.write_dimension(dim, first.read_dimension(dim))
+    parquet_sink(first.read_state(), second.state_path)
+    return second, earlier, f"{root}/source"
+
+
+def test_batches_in_one_block_over_an_earlier_fact(spark):
+    second, earlier, source_path = fact_over_an_earlier_one(spark)
+    second.incremental_load(spark.read.schema(sales.SOURCE_SCHEMA).parquet(source_path), earlier=earlier)
+    source = append_file(spark, source_path, "two.csv", BATCH_2)
+    second.incremental_load(source, earlier=earlier)
+    root = scratch(spark)
+    whole = Warehouse(spark, f"{root}/whole")
+    for hi in ("DT00001", "DT00002", None):
+        whole.incremental_load(source.where("not (Date_ID = 'DT00002' and Revenue = 100)"), hi=hi)
+    got = bag(second.fact_over(earlier).collect())
+    assert sum(got.values()) == 6 and got == bag(whole.read_fact().collect())
+
+
+def test_late_days_are_reloaded(spark):
+    wh, earlier, source_path = fact_over_an_earlier_one(spark)
+    wh.incremental_load(spark.read.schema(sales.SOURCE_SCHEMA).parquet(source_path), earlier=earlier)
+    source = append_file(spark, source_path, "two.csv", BATCH_2)
+    wh.incremental_load(source, earlier=earlier)
+    # Made up for the test: a late sale under an old name, of a dealer not seen before.
+    source = append_file(spark, source_path, "late.csv", ["B20,D9,Alp-M1,50,1,DT00001,1,1,2021,Old North,New Cars,Alpha"])
+    days = spark.createDataFrame([("DT00001",), ("DT00002",)], "Date_ID string")
+    for _ in range(2):
+        wh.reload_days(source, days, earlier)
+        assert bag(wh.fact_business_view(earlier).select("Revenue", "Date_ID", "Branch_ID", "Dealer_ID").collect()) == bag(
+            source.select("Revenue", "Date_ID", "Branch_ID", "Dealer_ID").collect())
+        assert (1, "B20", "North Star") in dim_rows(wh, sales.DIM_BRANCH)
+        assert dim_rows(wh, sales.DIM_DEALER)[-1] == (3, "D9", "New Cars")
+        assert wh.read_state().first()["last_load"] == "DT00004"
+
+
+def test_a_day_under_two_keys_leaves_its_other_block_empty(spark):
+    wh, earlier, source_path = fact_over_an_earlier_one(spark)
+    parquet_sink(spark.createDataFrame([(1, "DT00001", 0), (999, "DT00001", 1)], wh.stored_dimension_schema(sales.DIM_DATE)),
+                 wh.dimension_path(sales.DIM_DATE), partition_by=["bucket"])
+    twice = earlier.unionByName(earlier.withColumn("dim_date_id", F.lit(999).cast("long")))
+    source = spark.read.schema(sales.SOURCE_SCHEMA).parquet(source_path)
+    wh.reload_days(source, spark.createDataFrame([("DT00001",)], "Date_ID string"), twice)
+    assert bag(wh.fact_over(twice).collect()) == bag(earlier.collect())
+
+
+def files_of(spark, path):
+    return set(spark.read.parquet(path).inputFiles())
+
+
+def test_untouched_buckets_keep_their_files(spark):
+    root = scratch(spark)
+    wh = Warehouse(spark, f"{root}/warehouse", dimension_buckets=16)
+    rows = [f"B{i},D1,Alp-M1,100,1,DT00001,1,1,2021,Branch {i},Dealer,Alpha" for i in range(60)]
+    wh.incremental_load(append_file(spark, f"{root}/source", "one.csv", rows))
+    path, dealers = wh.dimension_path(sales.DIM_BRANCH), wh.dimension_path(sales.DIM_DEALER)
+    before, dealers_before = files_of(spark, path), files_of(spark, dealers)
+    assert len(before) >= 12
+    # All branches sell again; one has a new name and one is new.
+    rows = [r.replace("DT00001", "DT00002") for r in rows[1:]] + [
+        "B0,D1,Alp-M1,100,1,DT00002,1,1,2021,Renamed,Dealer,Alpha", "B99,D1,Alp-M1,100,1,DT00002,1,1,2021,New,Dealer,Alpha"]
+    reopened = Warehouse(spark, f"{root}/warehouse", date_block=5)
+    assert reopened.layout == (32, 16)
+    reopened.incremental_load(append_file(spark, f"{root}/source", "two.csv", rows))
+    after = files_of(spark, path)
+    assert 1 <= len({os.path.dirname(f) for f in before - after}) <= 2 and files_of(spark, dealers) == dealers_before
+    got = {r[1]: (r[0], r[2]) for r in dim_rows(reopened, sales.DIM_BRANCH)}
+    assert len(got) == 61 and got["B0"] == (1, "Renamed") and got["B99"] == (61, "New")
+
+
 def test_catch_up_equals_single_load(spark):
     stepwise, source_path = _fresh_copy(spark, "sf0.001")
     source = spark.read.schema(sales.SOURCE_SCHEMA).parquet(source_path)

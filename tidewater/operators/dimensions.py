@@ -74,13 +74,15 @@ def union_members(known: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def upsert_dimension(prior: DataFrame, members: DataFrame, key: str,
-                     attributes: list[str] | tuple[str, ...], surrogate_key: str) -> DataFrame:
+                     attributes: list[str] | tuple[str, ...], surrogate_key: str,
+                     start: int | None = None) -> DataFrame:
     """The dimension after a type-1 load of ``members`` into ``prior``.
 
     Prior rows whose business key is a member take the member's attributes
     (even NULL ones; every such row when a key is listed twice); other prior
     rows are unchanged; members without a prior row are appended with fresh
-    keys. Columns: surrogate key, business key, attributes.
+    keys. If ``prior`` is only a part of the dimension, ``start`` is the whole's
+    first free key. Columns: surrogate key, business key, attributes.
     """
     attributes = list(attributes)
     columns = [surrogate_key, key, *attributes]
@@ -93,6 +95,7 @@ def upsert_dimension(prior: DataFrame, members: DataFrame, key: str,
               for a in attributes])
     else:
         updated = prior.select(*columns)
-    start = next_key(prior, surrogate_key).first()["next_key"]
+    if start is None:
+        start = next_key(prior, surrogate_key).first()["next_key"]
     fresh = assign_surrogate_keys(new_members(members, prior, key), key, surrogate_key, start)
     return union_members(updated.select(*columns), fresh.select(*columns))

@@ -380,9 +380,10 @@ def full_reload_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def catch_up_in_batches(spark: SparkSession, folder: str, dates_per_batch: int = 30) -> DataFrame:
     """Bounded incremental loads until the mark reaches the source maximum."""
-    wh = adopted_warehouse(spark, folder, "catch_up")
-    wh.catch_up(_source(spark, folder), dates_per_batch=dates_per_batch)
-    return wh.fact_business_view()
+    wh = adopted_warehouse(spark, folder, "catch_up", parts=ALL_BUT_FACT)
+    earlier = earlier_fact(spark, folder)
+    wh.catch_up(_source(spark, folder), dates_per_batch=dates_per_batch, earlier=earlier)
+    return wh.fact_business_view(earlier)
 
 
 # -------------------------------------------------------------------- ingest
@@ -522,7 +523,8 @@ def replay_file_history(spark: SparkSession, folder: str) -> DataFrame:
     and stored by file, so each step reads its own file's rows. Returns the fact
     in business-key view after the last load.
     """
-    wh = adopted_warehouse(spark, folder, "replay_file_history")
+    wh = adopted_warehouse(spark, folder, "replay_file_history", parts=ALL_BUT_FACT)
+    earlier = earlier_fact(spark, folder)
     source_path, quarantine_path, landed_path = (f"{wh.root}/{x}" for x in ("source", "quarantine", "landed"))
     parquet_sink(_source(spark, folder), source_path)
     classified = classify_lines(_lines(spark, folder))
@@ -532,8 +534,8 @@ def replay_file_history(spark: SparkSession, folder: str) -> DataFrame:
     files = sorted(r[0] for r in landed.select("file_name").distinct().collect())
     for name in files:
         _append_classified(landed.where(F.col("file_name") == name), source_path, quarantine_path)
-        wh.incremental_load(spark.read.schema(sales.SOURCE_SCHEMA).parquet(source_path))
-    return wh.fact_business_view()
+        wh.incremental_load(spark.read.schema(sales.SOURCE_SCHEMA).parquet(source_path), earlier=earlier)
+    return wh.fact_business_view(earlier)
 
 
 # ---------------------------------------------------------------------- JDBC

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tidewater import sales
 from tidewater.operators.incremental import stored_mark
-from tidewater.plans.loads import earlier_fact, fresh_warehouse
+from tidewater.plans import loads
+from tidewater.plans.loads import ALL_BUT_FACT, adopted_warehouse, earlier_fact, fresh_warehouse, ingest_csv_lines
 from tidewater.plans.warehouse import BLOCK_COLUMN
 from tidewater.sources.files import parquet_sink, read_table
 
@@ -78,7 +79,7 @@ def merge_duplicate_members(spark: SparkSession, folder: str) -> DataFrame:
         members = surviving_keys(read_table(spark, folder, f"gold_{dim.table}").select(*dim.columns),
                                  dim.business_key, dim.surrogate_key)
         is_kept = F.col("stays") == F.col(dim.surrogate_key)
-        parquet_sink(members.where(is_kept).select(*dim.columns), wh.dimension_path(dim))
+        wh.write_dimension(dim, members.where(is_kept))
         fact = fact.join(members.where(~is_kept).select(dim.surrogate_key, "stays"), dim.surrogate_key, "left")
         fact = fact.withColumn(dim.surrogate_key, F.coalesce("stays", dim.surrogate_key)).drop("stays")
     fact = fact.select(*sales.FACT_COLUMNS, wh.block_of(F.col("dim_date_id")).alias(BLOCK_COLUMN))
@@ -92,3 +93,43 @@ MERGE_DUPLICATE_MEMBERS_SQL = "SELECT Revenue, RevenuePerUnit, Units_sold, " + "
 LEFT JOIN (SELECT {d.surrogate_key} AS k, MIN({d.surrogate_key}) OVER (PARTITION BY {d.business_key}) AS stays
            FROM gold_{d.table} WHERE {d.business_key} IS NOT NULL) {d.name}_keys ON f.{d.surrogate_key} = {d.name}_keys.k"""
                                             for d in sales.DIMENSIONS)
+
+
+def backfill_late_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the landed CSV lines and reload the loaded days that they add late sales to.
+
+    Increments never go back below the stored mark, so sales that arrive late are in the
+    source but not in the fact. Every day at or below the mark that the new lines add to is
+    taken from the source again, as a whole. Later days are left to the next increment.
+    Returns the fact in business-key view.
+    """
+    wh = adopted_warehouse(spark, folder, "backfill_late_days", parts=ALL_BUT_FACT)
+    earlier, added_path = earlier_fact(spark, folder), f"{wh.root}/source_added"
+    ingest_csv_lines(read_table(spark, folder, "raw_sales_lines"), added_path, f"{wh.root}/quarantine")
+    added = spark.read.schema(sales.SOURCE_SCHEMA).parquet(added_path)
+    lo = stored_mark(wh.read_state()).first()["lo"]
+    days = added.where(F.col(sales.WATERMARK_COLUMN) <= F.lit(lo).cast("string")).select(sales.WATERMARK_COLUMN).distinct()
+    days_path = f"{wh.root}/late_days"
+    parquet_sink(days, days_path)
+    source = read_table(spark, folder, "car_sales_source").select(*sales.SOURCE_COLUMNS).unionByName(added)
+    wh.reload_days(source, spark.read.schema(days.schema).parquet(days_path), earlier)
+    return wh.fact_business_view(earlier)
+
+
+BACKFILL_LATE_DAYS_SQL = f"""
+WITH added AS ({loads.INGEST_SALES_CSV_SQL}),
+days AS (SELECT DISTINCT Date_ID FROM added WHERE Date_ID <= (SELECT MAX(last_load) FROM load_watermark)),
+prior AS (
+  SELECT f.Revenue, f.RevenuePerUnit, f.Units_sold, d.Date_ID, m.Model_ID, b.Branch_ID, r.Dealer_ID
+  FROM gold_fact_sales f
+  LEFT JOIN gold_dim_date d ON f.dim_date_id = d.dim_date_id
+  LEFT JOIN gold_dim_model m ON f.dim_model_id = m.dim_model_id
+  LEFT JOIN gold_dim_branch b ON f.dim_branch_id = b.dim_branch_id
+  LEFT JOIN gold_dim_dealer r ON f.dim_dealer_id = r.dim_dealer_id)
+SELECT * FROM prior WHERE Date_ID IS NULL OR Date_ID NOT IN (SELECT Date_ID FROM days)
+UNION ALL
+SELECT Revenue, CAST(Revenue AS DOUBLE) / NULLIF(Units_sold, 0), Units_sold, Date_ID, Model_ID, Branch_ID, Dealer_ID
+FROM (SELECT {", ".join(sales.SOURCE_COLUMNS)} FROM car_sales_source
+      UNION ALL SELECT {", ".join(sales.SOURCE_COLUMNS)} FROM added) s
+WHERE Date_ID IN (SELECT Date_ID FROM days)
+"""

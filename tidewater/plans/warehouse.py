@@ -6,11 +6,14 @@ Layout under one root folder (shared storage):
   batch's lower bound. The lower bound stays fixed until the mark moves, so a
   retried batch overwrites its own partition (dynamic partition overwrite)
   even when its upper bound grew meanwhile: no loss, no duplicates.
-* ``gold/dim_*`` — one Parquet folder per type-1 dimension.
+* ``gold/dim_*`` — one Parquet folder per type-1 dimension, partitioned by
+  ``bucket`` (a hash of the business key). A load rewrites only the buckets
+  in which a member is new or changed.
 * ``gold/fact_sales`` — partitioned by ``date_block`` (a range of date
   surrogate keys). The fact merge key includes the date key, so an upsert
   rewrites only the blocks its batch touches.
-* ``state/watermark`` — the one-row stored mark.
+* ``state/watermark`` — the one-row stored mark; ``state/layout`` — the widths of
+  date blocks and the number of buckets that the stored tables were written with.
 * ``staging/`` — merged results are written here first and then published,
   because overwriting a table that is being read would destroy it.
 
@@ -23,6 +26,8 @@ from __future__ import annotations
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +36,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, LongType, StringType, Str
 
 from tidewater import sales
 from tidewater.functions.sales import category_before_hyphen, ratio_or_null
-from tidewater.operators.dimensions import latest_members, upsert_dimension
+from tidewater.operators.dimensions import latest_members, next_key, upsert_dimension
 from tidewater.operators.facts import business_key_view, star_join
 from tidewater.operators.incremental import Bounds, high_water_mark, read_bounds, stored_mark, watermark_filter
 from tidewater.operators.upsert import prior_rows_kept
@@ -52,6 +57,8 @@ PUBLISH_LOG_SCHEMA = StructType([
     StructField("state", StringType()),
 ])
 BLOCK_COLUMN = "date_block"
+BUCKET_COLUMN = "bucket"
+LAYOUT_SCHEMA = StructType([StructField("date_block", LongType()), StructField("dimension_buckets", LongType())])
 NO_LOWER_BOUND = "_start"
 FULL_RELOAD = "_full"
 FACT_KEYS = [d.surrogate_key for d in sales.DIMENSIONS]
@@ -86,15 +93,25 @@ class Warehouse:
     ``catalog`` (optional) is a prefix for the catalog namespaces
     ``<catalog>_silver`` and ``<catalog>_gold`` in which the layers are
     registered for SQL users; storage paths stay the source of truth.
-    ``date_block`` is how many consecutive date keys share a fact partition.
+    ``date_block`` is how many consecutive date keys share a fact partition, and
+    ``dimension_buckets`` into how many partitions each dimension is split. Both
+    are stored with a new warehouse; one that exists keeps its own.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog: str | None = None,
-                 date_block: int = 32):
+                 date_block: int = 32, dimension_buckets: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog = catalog
-        self.date_block = date_block
+        self.wanted_layout = (date_block, dimension_buckets)
+
+    @cached_property
+    def layout(self) -> tuple[int, int]:
+        """Date block width and number of dimension buckets, stored at first use."""
+        path = f"{self.root}/state/layout"
+        if not table_written(self.spark, path):
+            parquet_sink(one_row(self.spark, self.wanted_layout, LAYOUT_SCHEMA), path)
+        return tuple(self.spark.read.schema(LAYOUT_SCHEMA).parquet(path).first())
 
     # ----------------------------------------------------------------- paths
     @property
@@ -141,14 +158,33 @@ class Warehouse:
         return StructType(sales.FACT_SCHEMA.fields + [StructField(BLOCK_COLUMN, LongType())])
 
     def block_of(self, date_key) -> F.Column:
-        return F.floor(date_key / F.lit(self.date_block)).cast("bigint")
+        return F.floor(date_key / F.lit(self.layout[0])).cast("bigint")
+
+    def bucket_of(self, business_key: str) -> F.Column:
+        return F.pmod(F.xxhash64(business_key), F.lit(self.layout[1])).cast("bigint")
 
     # ----------------------------------------------------------------- reads
     def read_state(self) -> DataFrame:
         return self.spark.read.schema(sales.WATERMARK_SCHEMA).parquet(self.state_path)
 
-    def read_dimension(self, dim: sales.Dimension) -> DataFrame:
-        return self.spark.read.schema(dim.schema).parquet(self.dimension_path(dim))
+    def stored_dimension_schema(self, dim: sales.Dimension) -> StructType:
+        return StructType(dim.schema.fields + [StructField(BUCKET_COLUMN, LongType())])
+
+    def read_dimension(self, dim: sales.Dimension, buckets: list[int] | None = None) -> DataFrame:
+        """A dimension, or those of its rows that lie in ``buckets``."""
+        rows = self.spark.read.schema(self.stored_dimension_schema(dim)).parquet(self.dimension_path(dim))
+        if buckets is not None:
+            rows = rows.where(F.col(BUCKET_COLUMN).isin(buckets))
+        return rows.select(*dim.columns)
+
+    def in_buckets(self, dim: sales.Dimension, rows: DataFrame) -> DataFrame:
+        """Rows of ``dim`` with the bucket that each is stored in."""
+        return rows.select(*dim.columns, self.bucket_of(dim.business_key).alias(BUCKET_COLUMN))
+
+    def write_dimension(self, dim: sales.Dimension, rows: DataFrame) -> None:
+        """Write a whole dimension, which ``rows`` must not read."""
+        parquet_sink(self.in_buckets(dim, rows).hint("rebalance", BUCKET_COLUMN), self.dimension_path(dim),
+                     partition_by=[BUCKET_COLUMN])
 
     def read_fact(self) -> DataFrame:
         """The fact table with its seven columns."""
@@ -165,10 +201,11 @@ class Warehouse:
         return (self.spark.read.schema(self.silver_schema).parquet(self.silver_path)
                 .where(F.col(BATCH_COLUMN) == token).select(*sales.SILVER_COLUMNS))
 
-    def fact_business_view(self) -> DataFrame:
-        """The fact with business keys in place of surrogate keys."""
+    def fact_business_view(self, earlier: DataFrame | None = None) -> DataFrame:
+        """The fact (over the fact ``earlier``, if given) with business keys in place of surrogate keys."""
         dims = [(self.read_dimension(d), d.business_key, d.surrogate_key) for d in sales.DIMENSIONS]
-        return business_key_view(self.read_fact(), dims, sales.FACT_MEASURES)
+        fact = self.read_fact() if earlier is None else self.fact_over(earlier)
+        return business_key_view(fact, dims, sales.FACT_MEASURES)
 
     # ------------------------------------------------------------- lifecycle
     def exists(self) -> bool:
@@ -182,7 +219,7 @@ class Warehouse:
         self.recover()
         for dim in sales.DIMENSIONS:
             if not table_written(self.spark, self.dimension_path(dim)):
-                parquet_sink(empty_frame(self.spark, dim.schema), self.dimension_path(dim))
+                self.write_dimension(dim, empty_frame(self.spark, dim.schema))
         if not table_written(self.spark, self.fact_path):
             parquet_sink(empty_frame(self.spark, self.fact_schema), self.fact_path,
                          partition_by=[BLOCK_COLUMN])
@@ -205,7 +242,7 @@ class Warehouse:
         tables = [("silver", "bronze", self.bronze_path, self.bronze_schema, False),
                   ("silver", "sales", self.silver_path, self.silver_schema, False),
                   ("gold", "fact_sales", self.fact_path, self.fact_schema, True)]
-        tables += [("gold", d.table, self.dimension_path(d), d.schema, True) for d in sales.DIMENSIONS]
+        tables += [("gold", d.table, self.dimension_path(d), self.stored_dimension_schema(d), True) for d in sales.DIMENSIONS]
         for layer, name, path, schema, whole in tables:
             present = table_written(self.spark, path) if whole else parquet_exists(self.spark, path)
             if present:
@@ -228,7 +265,7 @@ class Warehouse:
             if parquet_exists(spark, path):
                 df = spark.read.parquet(path).select(
                     *[F.col(f.name).cast(f.dataType) for f in dim.schema.fields])
-                parquet_sink(df, self.dimension_path(dim))
+                self.write_dimension(dim, df)
         path = table_path(folder, tables["fact"])
         if "fact" in parts and parquet_exists(spark, path):
             fact = spark.read.parquet(path).select(
@@ -337,14 +374,31 @@ class Warehouse:
             replayed += 1
         return replayed
 
-    def load_dimension(self, dim: sales.Dimension, silver: DataFrame) -> None:
-        """Type-1 upsert of ``dim`` from a silver batch."""
-        members = latest_members(silver, dim.business_key, dim.attributes, sales.WATERMARK_COLUMN)
-        updated = upsert_dimension(self.read_dimension(dim), members, dim.business_key,
-                                   dim.attributes, dim.surrogate_key)
-        self._publish(updated.select(*dim.columns), dim.table, self.dimension_path(dim))
+    def load_dimension(self, dim: sales.Dimension, silver: DataFrame, rename: bool = True) -> None:
+        """Type-1 upsert of ``dim`` from a silver batch.
 
-    def load_dimensions(self, silver: DataFrame, parallel: bool = True) -> None:
+        Only buckets that hold a new or changed member are read again and replaced; a
+        batch that changes no member writes nothing. Without ``rename`` members that
+        exist keep their attributes, as they must when the batch is older than they are.
+        """
+        members = latest_members(silver, dim.business_key, dim.attributes, sales.WATERMARK_COLUMN)
+        prior = self.read_dimension(dim)
+        renamed = [~F.col(f"_was_{a}").eqNullSafe(F.col(a)) for a in dim.attributes if rename]
+        held = prior.select(dim.business_key, F.lit(True).alias("_held"), *[F.col(a).alias(f"_was_{a}") for a in dim.attributes])
+        changed = members.join(held, dim.business_key, "left").where(reduce(or_, renamed, F.col("_held").isNull()))
+        changed = changed.select(dim.business_key, *dim.attributes).distinct()
+        staged = self._staging(f"{dim.table}_members")
+        parquet_sink(changed.withColumn(BUCKET_COLUMN, self.bucket_of(dim.business_key)), staged)
+        changed = self.spark.read.parquet(staged)
+        # One value per bucket.
+        buckets = sorted(r[0] for r in changed.select(BUCKET_COLUMN).distinct().collect())
+        if buckets:
+            start = next_key(prior, dim.surrogate_key).first()["next_key"]
+            updated = upsert_dimension(self.read_dimension(dim, buckets), changed, dim.business_key,
+                                       dim.attributes, dim.surrogate_key, start)
+            self._publish(self.in_buckets(dim, updated), dim.table, self.dimension_path(dim), [BUCKET_COLUMN], dynamic=True)
+
+    def load_dimensions(self, silver: DataFrame, parallel: bool = True, rename: bool = True) -> None:
         """Load all four dimensions from a silver batch.
 
         They share only their input, so with ``parallel`` their jobs are
@@ -352,10 +406,10 @@ class Warehouse:
         """
         if not parallel:
             for dim in sales.DIMENSIONS:
-                self.load_dimension(dim, silver)
+                self.load_dimension(dim, silver, rename)
             return
         with ThreadPoolExecutor(max_workers=len(sales.DIMENSIONS)) as pool:
-            for done in [pool.submit(self.load_dimension, dim, silver) for dim in sales.DIMENSIONS]:
+            for done in [pool.submit(self.load_dimension, dim, silver, rename) for dim in sales.DIMENSIONS]:
                 done.result()
 
     def new_fact_rows(self, silver: DataFrame) -> DataFrame:
@@ -366,38 +420,50 @@ class Warehouse:
         return F.when(block.isNull(), F.lit(None in blocks)).otherwise(
             block.isin([b for b in blocks if b is not None]))
 
+    def _held_blocks(self) -> list[int | None]:
+        """The date blocks that this warehouse has written, even if no row is left in them.
+
+        One folder name each: bounded by the number of blocks.
+        """
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.fact_path)
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [entry.getPath().getName() for entry in files.listStatus(path)]
+        values = [name.split("=", 1)[1] for name in names if name.startswith(f"{BLOCK_COLUMN}=")]
+        return [int(v) if v.lstrip("-").isdigit() else None for v in values]
+
+    def _fact_blocks(self, earlier: DataFrame | None = None) -> DataFrame:
+        """The fact with its date blocks; blocks not written here come from the fact ``earlier``, if given."""
+        own = self.spark.read.schema(self.fact_schema).parquet(self.fact_path)
+        if earlier is None:
+            return own
+        rest = earlier.select(*sales.FACT_COLUMNS, self.block_of(F.col("dim_date_id")).alias(BLOCK_COLUMN))
+        return rest.where(~self._in_blocks(F.col(BLOCK_COLUMN), self._held_blocks())).unionByName(own)
+
     def fact_over(self, earlier: DataFrame) -> DataFrame:
         """The fact ``earlier`` with the date blocks this warehouse holds in place of its own."""
-        own = self.spark.read.schema(self.fact_schema).parquet(self.fact_path)
-        # One value per block held: bounded by the number of blocks.
-        blocks = [r[0] for r in own.select(BLOCK_COLUMN).distinct().collect()]
-        untouched = earlier.where(~self._in_blocks(self.block_of(F.col("dim_date_id")), blocks))
-        return untouched.select(*sales.FACT_COLUMNS).unionByName(self.read_fact())
+        return self._fact_blocks(earlier).select(*sales.FACT_COLUMNS)
 
     def load_fact(self, silver: DataFrame, replace: bool = False, earlier: DataFrame | None = None) -> None:
         """Upsert (or with ``replace``, overwrite) the fact from a silver batch.
 
         An upsert reads only the date blocks that the batch touches, merges them
         (prior rows with a matching four-key grain, NULL equal to NULL, are
-        replaced) and writes them back. Prior rows come from this warehouse, or
-        from the fact ``earlier``, whose other blocks are neither read nor copied.
+        replaced) and writes them back. Prior rows come from this warehouse, and for
+        blocks that it has not written yet from the fact ``earlier``, whose other
+        blocks are neither read nor copied.
         """
         new = self.new_fact_rows(silver).withColumn(BLOCK_COLUMN, self.block_of(F.col("dim_date_id")))
         # Rebalance (adaptive execution) before the partitioned write: file
         # sizes follow the data and a hot date block is split across tasks.
         spread = new.hint("rebalance", BLOCK_COLUMN)
         if replace:
-            self._publish(spread, "fact_new", self.fact_path, [BLOCK_COLUMN])
+            parquet_sink(spread, self.fact_path, partition_by=[BLOCK_COLUMN])
             return
         # One value per touched block: bounded by the number of blocks.
         blocks = [r[0] for r in new.select(BLOCK_COLUMN).distinct().collect()]
         if not blocks:
             return
-        if earlier is None:
-            prior = self.spark.read.schema(self.fact_schema).parquet(self.fact_path)
-        else:
-            prior = earlier.withColumn(BLOCK_COLUMN, self.block_of(F.col("dim_date_id")))
-        prior = prior.where(self._in_blocks(F.col(BLOCK_COLUMN), blocks))
+        prior = self._fact_blocks(earlier).where(self._in_blocks(F.col(BLOCK_COLUMN), blocks))
         if prior.isEmpty():
             # New date keys land in new blocks. Nothing is replaced, so the rows are
             # written once; if this stops halfway, the next run merges with what is there.
@@ -447,6 +513,38 @@ class Warehouse:
         self.write_mark(bounds.advanced)
         self.register_catalog()
 
+    def reload_days(self, source: DataFrame, days: DataFrame, earlier: DataFrame | None = None) -> None:
+        """Replace the fact rows of whole days, at or below the mark, by those of the source.
+
+        ``days`` has one column, the watermark's. Members that the days add are inserted; those
+        that exist keep their names, which may come from later sales. Only date blocks that hold
+        one of the days are rewritten, the mark stays, and a second run changes nothing. Bronze
+        and silver keep the batches as they were extracted. For ``earlier`` see :meth:`load_fact`.
+        """
+        self.ensure()
+        batch = source.select(*sales.SOURCE_COLUMNS).join(days, sales.WATERMARK_COLUMN, "left_semi")
+        staged = self._staging("days")
+        parquet_sink(add_silver_columns(batch), staged)
+        silver = self.spark.read.schema(sales.SILVER_SCHEMA).parquet(staged)
+        self.load_dimensions(silver, rename=False)
+        date = sales.DIM_DATE
+        keys = self.read_dimension(date).join(days, date.business_key, "left_semi").select(date.surrogate_key)
+        # One value per touched block: bounded by the number of blocks.
+        blocks = [r[0] for r in keys.select(self.block_of(F.col(date.surrogate_key))).distinct().collect()]
+        if not blocks:
+            return
+        prior = self._fact_blocks(earlier).where(self._in_blocks(F.col(BLOCK_COLUMN), blocks))
+        new = self.new_fact_rows(silver).withColumn(BLOCK_COLUMN, self.block_of(F.col(date.surrogate_key)))
+        merged = self._staging("fact_days")
+        parquet_sink(prior.join(keys, date.surrogate_key, "left_anti").unionByName(new).hint("rebalance", BLOCK_COLUMN),
+                     merged, partition_by=[BLOCK_COLUMN])
+        self._replace_from([merged], self.fact_schema, self.fact_path, [BLOCK_COLUMN], dynamic=True)
+        # A day may have two keys, of which new rows take one; the other's block may be left with no rows.
+        left = {r[0] for r in self.spark.read.schema(self.fact_schema).parquet(merged).select(BLOCK_COLUMN).distinct().collect()}
+        for block in set(blocks) - left:
+            parquet_sink(empty_frame(self.spark, sales.FACT_SCHEMA), f"{self.fact_path}/{BLOCK_COLUMN}={block}")
+        self.register_catalog()
+
     def full_reload(self, source: DataFrame) -> Bounds:
         """Rebuild silver and the fact from the whole source, keeping dimension keys.
 
@@ -465,18 +563,19 @@ class Warehouse:
                      partition_by=[BATCH_COLUMN])
         silver = self.read_silver(token=FULL_RELOAD)
         self.load_dimensions(silver)
+        self.write_mark(None)  # a run that stops while the fact is overwritten leaves all days due again
         self.load_fact(silver, replace=True)
         self.write_mark(hi)
         self.register_catalog()
         return bounds
 
-    def catch_up(self, source: DataFrame, dates_per_batch: int = 30,
-                 max_batches: int | None = None) -> list[Bounds]:
+    def catch_up(self, source: DataFrame, dates_per_batch: int = 30, max_batches: int | None = None,
+                 earlier: DataFrame | None = None) -> list[Bounds]:
         """Run bounded incremental loads until the mark reaches the source maximum.
 
         Each batch ends at the ``dates_per_batch``-th distinct watermark value
         above the current mark. The mark is stored after every batch, so a
-        stop between batches resumes where it left off.
+        stop between batches resumes where it left off. For ``earlier`` see :meth:`load_fact`.
         """
         self.ensure()
         column, lo = sales.WATERMARK_COLUMN, stored_mark(self.read_state()).first()["lo"]
@@ -486,6 +585,6 @@ class Warehouse:
         done = []
         for hi in ends[:max_batches]:
             done.append(Bounds(lo, hi))
-            self.load_batch(watermark_filter(source, column, lo, hi), done[-1])
+            self.load_batch(watermark_filter(source, column, lo, hi), done[-1], earlier)
             lo = hi
         return done

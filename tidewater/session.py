@@ -62,7 +62,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = (fallback or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
                 + "/_checkpoints")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
