@@ -1,35 +1,28 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Every document's set of word shingles is reduced to minima of random hash
-functions. Bands of minima bring likely duplicates together; the two low bits of
-every minimum, packed into four longs, estimate a pair's similarity by counting
-equal bits, corrected for bits that agree by chance. Pairs that may reach the
-threshold are confirmed on the full shingle sets, and links are closed to groups.
-
-A band may hold any number of documents, so its pairs are never all formed. In
-each round some members of a band are compared with all others; members that are
-in one group by then need no further comparison, and the compared ones leave the
-band. Rounds go on until no band holds members of different groups.
+functions. Bands of minima bring likely duplicates together; two low bits of a hash of
+every minimum, packed into four longs, estimate a pair's similarity by counting equal
+bits, corrected for bits that agree by chance. Pairs that may reach the threshold are
+confirmed on the full shingle sets, and links are closed to groups
+(:mod:`tidewater.llm.similar_sets`).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.components import connected_components
 from tidewater.llm.shingles import MinHash, mix, shingle_sets
+from tidewater.llm.similar_sets import link_groups
 from tidewater.llm.stored import stored
 
 BANDS, ROWS = 24, 5  # finds a pair of similarity 0.8 with probability 0.9999
-LEADERS = 4  # of a band in the first round; eight times as many in each further round
-SLACK = 0.17  # four standard deviations of the estimate at similarity 0.8
-EVEN_BITS = 0x5555555555555555
 
 
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
@@ -71,57 +64,6 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
         sets_of, f"id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>")
 
 
-def estimated_similarity(a: Column, b: Column, longs: int) -> Column:
-    """Similarity of two packed signatures, corrected for lanes that agree by chance (one in four)."""
-    differ = sum(F.bit_count((x := F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i))))
-                             .bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(EVEN_BITS))) for i in range(longs))
-    return (1 - differ / (longs * MinHash.LANES) - 0.25) / 0.75
-
-
-def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose shingle sets reach the threshold."""
-    longs = -(-BANDS * ROWS // MinHash.LANES)
-    for side in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("signature").alias(f"sign_{side}")), side)
-    likely = pairs.where(estimated_similarity(F.col("sign_a"), F.col("sign_b"), longs) >= percent / 100 - SLACK)
-    likely = stored(likely.select("a", "b"), "near_dedup")
-    for side in ("a", "b"):
-        likely = likely.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return likely.where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
-
-
-def link_groups(items: DataFrame, links_of: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-    """Groups of ``items(id, bands)`` that share a band and are linked.
-
-    ``links_of`` gets candidate pairs ``(a, b)`` of ids and returns the linked ones.
-    Returns ``(node, component)`` of the linked items, or None if there are none. Every
-    pair in a band is compared unless both are in one group by then.
-    """
-    spots = items.select("id", F.explode("bands").alias("band"), F.col("id").alias("group"))
-    groups, leaders_wanted, members = None, LEADERS, spots
-    while True:
-        mixed = members.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most"))
-        mixed = stored(mixed.where("least < most").select("band"), "link_groups")
-        members = stored(members.join(mixed, "band"), "link_groups")
-        if members.isEmpty():
-            return groups
-        slot = F.pmod(F.xxhash64("id"), F.lit(leaders_wanted))
-        first = F.min(F.struct(F.xxhash64(F.lit(1), "id").alias("order"), "id", "group")).alias("first")
-        leaders = stored(members.groupBy("band", slot.alias("slot")).agg(first)
-                         .select("band", F.col("first.id").alias("leader"), F.col("first.group").alias("led")), "link_groups")
-        pairs = members.join(leaders, "band").where("group <> led").select(
-            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-        found = stored(links_of(pairs), "link_groups")
-        members = members.join(leaders.select("band", F.col("leader").alias("id")), ["band", "id"], "left_anti")
-        if not found.isEmpty():
-            known = found if groups is None else found.unionByName(groups.toDF("a", "b"))
-            groups = stored(connected_components(known), "link_groups")
-            members = (members.drop("group").join(groups.withColumnRenamed("node", "id"), "id", "left")
-                       .select("id", "band", F.coalesce("component", "id").alias("group")))
-        leaders_wanted *= 8
-
-
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` / 100 of their word shingles.
 
@@ -144,8 +86,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared = spots.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     bands = stored(spots.join(stored(shared, "near_dedup"), "band").groupBy("id")
                    .agg(F.flatten(F.collect_set(sized)).alias("bands")), "near_dedup")
-    sets = stored(_full_sets(docs.join(bands.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), width), "near_dedup")
-    groups = link_groups(bands, lambda pairs: _links(pairs, classes, sets, percent))
+    sets = _full_sets(docs.join(bands.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), width)
+    groups = link_groups(bands, stored(sets.join(classes.select("id", "signature"), "id"), "near_dedup"), percent)
     if groups is not None:
         classes = classes.join(groups.withColumnRenamed("node", "id"), "id", "left")
         classes = classes.withColumn("id", F.coalesce("component", "id"))

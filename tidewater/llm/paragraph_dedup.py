@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.near_dedup import link_groups
 from tidewater.llm.shared_keys import texts_with_shared_keys
 from tidewater.llm.shingles import BASE, mix, shingle_hashes, sliding_minimum, text_blocks, word_hashes, word_spans
+from tidewater.llm.similar_sets import link_groups
 from tidewater.llm.stored import stored
 
 WINDOW_WORDS = 30
@@ -152,13 +152,7 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80) -> D
                                               F.first("bands").alias("bands"), F.first("shingles").alias("shingles")),
                      "paragraph_dedup")
 
-    def links_of(pairs: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-        both = F.size(F.array_intersect("set_a", "set_b"))
-        return pairs.where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
-
-    groups = link_groups(classes.select("id", "bands"), links_of)
+    groups = link_groups(classes.select("id", "bands"), classes.select("id", "shingles"), percent)
     members = classes.select(*same, "last", F.col("id").alias("first"))
     if groups is not None:
         members = members.join(groups.withColumnRenamed("node", "first"), "first", "left") \

@@ -141,6 +141,11 @@ class MinHash:
         return h.view(np.int64)
 
     def packed(self, minima: np.ndarray) -> np.ndarray:
-        """The two low bits of every minimum, 32 in each long."""
-        low = (minima & np.uint32(3)).astype(np.uint64).reshape(len(minima), -1, self.LANES)
+        """Two bits of every minimum, 32 in each long.
+
+        They come from a hash of the minimum and its function, so that one shingle which is
+        the minimum of several functions does not give them all the same bits.
+        """
+        function = np.arange(self.hashes, dtype=np.uint64) << np.uint64(32)
+        low = (mix(minima.astype(np.uint64) | function) & np.uint64(3)).reshape(len(minima), -1, self.LANES)
         return np.bitwise_or.reduce(low << np.arange(0, 64, 2, dtype=np.uint64), axis=2).view(np.int64)
