@@ -22,6 +22,7 @@ from tidewater.operators.facts import row_counts
 from tidewater.plans.warehouse import SEED_TABLES, Warehouse
 from tidewater.session import local_path, new_work_dir
 from tidewater.sources.csv_lines import ingest_lines, parsed_fields, read_file_lines, rejected_lines
+from tidewater.sources.csv_records import join_quoted_lines
 from tidewater.sources.files import parquet_exists, parquet_sink, read_table, table_path
 from tidewater.sources.jdbc import DERBY_STRING, jdbc_append, jdbc_max, jdbc_scan
 from tidewater.sources.jdbc import jdbc_extract_range as jdbc_range
@@ -413,9 +414,17 @@ def _append_classified(classified: DataFrame, source_path: str, quarantine_path:
     parquet_sink(rejected_lines(classified), quarantine_path, mode="append")
 
 
-def ingest_csv_files(spark: SparkSession, path: str, source_path: str, quarantine_path: str) -> None:
-    """Ingest sales CSV files under ``path``: each file's own header maps its columns."""
-    ingest_csv_lines(read_file_lines(spark, path), source_path, quarantine_path)
+def ingest_csv_files(spark: SparkSession, path: str, source_path: str, quarantine_path: str,
+                     multiline: bool = False) -> None:
+    """Ingest sales CSV files under ``path``: each file's own header maps its columns.
+
+    With ``multiline``, quoted fields may contain line breaks; a rejected record is then
+    quarantined whole. Without it every line is a record, so a stray quote spoils one line only.
+    """
+    lines = read_file_lines(spark, path)
+    if multiline:
+        lines = join_quoted_lines(lines.checkpoint())
+    ingest_csv_lines(lines, source_path, quarantine_path)
 
 
 # The CSV dialect in SQL: the same field pattern, quote removal and strict
