@@ -17,9 +17,9 @@ from tidewater.llm.exact_dedup import drop_exact_copies, label_exact_copies
 from tidewater.llm.html_text import extract_text, main_text
 from tidewater.llm.mixing import mix_documents, mix_sources, mixture_targets
 from tidewater.llm.near_dedup import drop_near_duplicates, near_duplicates
-from tidewater.llm.packing import first_fit, pack_documents
+from tidewater.llm.packing import first_fit, pack_documents, word_encoder
 from tidewater.llm.paragraph_dedup import _keys, repeated_paragraphs
-from tidewater.llm.quality import score_quality
+from tidewater.llm.quality import drop_low_quality, score_quality
 from tidewater.llm.suffix_dedup import repeated_spans, without_spans
 from tidewater.llm.url_filter import Rule, judge_urls
 
@@ -168,6 +168,9 @@ def test_packing_is_a_round_trip(docs, empty, texts):
         ends = [a + n for a, n in sorted(pieces)]
         assert [a for a, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 512
     assert pack_documents(empty, path).count() == 0
+    words = ["Aİ.", "İ!", "é,", "ǅ?", "x̂.", "ŉ:"]
+    assert [np.frombuffer(x, "<u4").tolist() for x in word_encoder(path).encode(words)] == [
+        tokenizer.encode(w, add_special_tokens=False).ids for w in words]
     assert first_fit([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
 
 
@@ -195,6 +198,8 @@ def test_quality_separates_held_out_texts(spark, empty):
     assert 0 <= got[250] == got[251] <= 1
     assert set(score_quality(rows.drop("score"), labels.limit(0)).toPandas()["score"]) == {0.5}
     assert score_quality(empty.drop("score"), labels).count() == 0
+    kept = drop_low_quality(rows, labels)  # the column that is called score stays
+    assert kept.columns == rows.columns and {x["score"] for x in kept.collect()} == {"x"} and 140 < kept.count() < 160
 
 
 def test_url_verdicts_pass_to_aliases(spark):
@@ -241,6 +246,15 @@ def test_main_text(spark):
     assert {r["page_id"]: r["text"] for r in extract_text(rows).collect()} == {1: want, 2: "", 3: ""}
 
 
+def test_main_text_loses_nothing_of_the_article(spark):
+    # Made up for the test: a closed picture, a caption, a formula, and names that usually mean noise.
+    parts = ['<h1 class="page-header">On waves</h1>', '<p>Seen <svg width="3"/>from afar.</p>', "<figure><img><figcaption>A wave.</figcaption></figure>",
+             "<p>Thus <math><mi>v</mi><mo>=</mo><mfrac><mi>s</mi><mi>t</mi></mfrac></math> holds.</p>", '<p id="related-work">Others saw it too.</p>',
+             "<p><svg><text>Axis</text></svg>The end.</p>"]
+    want = "On waves\n\nSeen from afar.\n\nA wave.\n\nThus v=st holds.\n\nOthers saw it too.\n\nThe end."
+    assert main_text(f"<body><nav>Menu</nav><article>{''.join(parts)}</article><footer>(c)</footer></body>") == want
+
+
 def test_main_text_within_wrappers():
     text = "<h1>Title</h1>" + "<p>A paragraph of the article, made up for this test.</p>" * 3
     reply = '<div class="comments"><article>' + "<p>A reader's reply, longer than all of the article.</p>" * 9 + "</article></div>"

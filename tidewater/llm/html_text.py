@@ -23,15 +23,17 @@ SURGE_SHARE = 0.2  # of the page's largest sum, which a stretch of text must rea
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg|math|iframe|object|select|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(?!svg\b[^>]*/>)(script|style|noscript|template|textarea|svg|iframe|object|select|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*+(?:>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<(/?)([a-z][^\s/>]*+)([^>]*+)(?:>|\Z)", re.I | re.S)
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-                   "strike strong sub sup time tt u var wbr img br ruby rb rt rp".split())
+                   "strike strong sub sup time tt u var wbr img br ruby rb rt rp "
+                   "svg math semantics mrow mi mo mn ms mtext mspace msup msub msubsup mfrac msqrt mroot munder mover".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NOISE = frozenset("nav footer aside form menu dialog button fieldset head figcaption".split())
+NOISE = frozenset("nav footer aside form menu dialog button fieldset head".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset(["article", "main"])
 CONTAINERS = frozenset(["body", "div", "td", "center"])  # may hold a whole article
 NOISE_ROLE = re.compile(r"""\brole\s*=\s*["']?(?:navigation|banner|contentinfo|complementary|search|dialog|alert|form|menu)""", re.I)
@@ -60,6 +62,8 @@ def _noise(tag: str, attributes: str, in_article: bool, in_form: bool) -> int:
         return 0
     if role := NOISE_ROLE.search(attributes):
         return 1 if role[0].lower().endswith("form") else 2
+    if tag in HEADINGS or (tag == "p" and in_article):
+        return 0  # a name such as "page-header" or "related-work" says nothing about these
     names = [LAYOUT_NAME.sub("", "".join(names)) for names in NAMED.findall(attributes)]
     noisy = [n for n in names if NOISE_NAME.search(n)]
     return 0 if not noisy else 2 if any(NEVER_WRAPS.search(n) for n in noisy) else 1

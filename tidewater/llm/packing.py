@@ -53,7 +53,8 @@ class WordEncoder:
     def _parts(self, word: bytes) -> tuple[bytes, bytes]:
         """``word`` as letters and the punctuation that ends it, if it can be cut there."""
         head = word.rstrip(CLOSING)
-        return (head, word[len(head):]) if head and head.decode()[-1].isalpha() else (word, b"")
+        letter = head.decode().lower()[-1:]  # as the tokenizer sees it: the lower case of some letters ends in a mark
+        return (head, word[len(head):]) if letter.isalpha() else (word, b"")
 
     def _encode_new(self, words: set[bytes]) -> dict[bytes, bytes]:
         parts = {w: self._parts(w) for w in words}

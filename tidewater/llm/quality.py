@@ -104,8 +104,15 @@ def fit_neighbours(labelled: DataFrame) -> tuple[SemanticSpace | None, np.ndarra
     return space, space.place(features), rows["label"].to_numpy()
 
 
+def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Rows of ``docs`` that :func:`score_quality` gives at least ``least``, all columns as they were."""
+    numbered = [f"c{i}" for i in range(len(docs.columns))]
+    scored = score_quality(docs, labels, sample_rows).toDF(*numbered, "score")
+    return scored.where(F.col("score") >= least).drop("score").toDF(*docs.columns)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``docs`` with a column ``score`` from 0 to 1: the weighted vote for label 1.
+    """``docs`` with a column ``score`` from 0 to 1, put last: the weighted vote for label 1.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1; others are left out); the rows to learn
     from are at most ``sample_rows``, chosen by a hash of the id. A text without words
