@@ -3,14 +3,14 @@
 import pytest
 
 from tests.conftest import bag, duck, folder
-from tidewater.plans import loads, repairs, reports
+from tidewater.plans import dimension_detail, loads, repairs, reports
 
 ALIASES = {"high_water_mark": "source_high_water_mark"}
 
 
 def _cases():
     out = []
-    for module in (reports, loads, repairs):
+    for module in (reports, loads, repairs, dimension_detail):
         for attr in sorted(dir(module)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[:-4].lower()

@@ -359,12 +359,16 @@ HAVING COUNT(DISTINCT DealerName) > 1
 """
 
 
+def normal_form(column: str) -> F.Column:
+    """Text without white space at its edges and with a-z in upper case."""
+    return F.translate(F.regexp_replace(column, _EDGE_SPACE, ""), _LOWER_ASCII, _UPPER_ASCII)
+
+
 def branch_id_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Branch ids that differ only in ASCII case or edge white space."""
     src = _source(spark, folder).where(F.col("Branch_ID").isNotNull())
     per_id = src.groupBy("Branch_ID").agg(F.count(F.lit(1)).alias("sales"))
-    normal = F.translate(F.regexp_replace("Branch_ID", _EDGE_SPACE, ""), _LOWER_ASCII, _UPPER_ASCII)
-    per_id = per_id.withColumn("normal_id", normal)
+    per_id = per_id.withColumn("normal_id", normal_form("Branch_ID"))
     shared = (per_id.groupBy("normal_id").agg(F.count(F.lit(1)).alias("_ids"))
               .where(F.col("_ids") > 1).select("normal_id"))
     return per_id.join(shared, "normal_id").select("Branch_ID", "normal_id",

@@ -76,6 +76,55 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
         spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
+def _location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
+def _full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as catalog entries state it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def store_statistics(spark: SparkSession, name: str) -> None:
+    """Store row count and column statistics of a table in the catalog.
+
+    The planner sizes joins by them if ``spark.sql.cbo.enabled`` is on.
+    """
+    spark.sql(f"ANALYZE TABLE {_quote(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
+
+
+def restore_tables(spark: SparkSession, schema: str, paths: dict[str, str]) -> None:
+    """Make stored Parquet tables readable as ``<schema>.<name>``, with statistics.
+
+    ``paths`` maps names to where the files lie; they are neither changed nor copied. An entry that
+    points elsewhere is replaced. One that owns its files is refused, since dropping it would delete them.
+    """
+    create_schema(spark, schema)
+    for table, path in paths.items():
+        name = f"{schema}.{table}"
+        if spark.catalog.tableExists(name) and _location(spark, name) != _full_path(spark, path):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} owns files at another place; drop it by hand if they may go")
+            drop_table(spark, name)
+        register_table(spark, name, path, spark.read.parquet(path).schema)
+        store_statistics(spark, name)
+
+
+def null_counts(spark: SparkSession, schema: str, tables: list[str]) -> DataFrame:
+    """Rows and NULLs of every column of catalog tables: ``table_name, column_name, rows, null_rows``."""
+    out = None
+    for table in tables:
+        rows = table_scan(spark, f"{schema}.{table}")
+        counted = rows.agg(F.count("*").alias("rows"), F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(f"`{c}`").isNull()).alias("null_rows")) for c in rows.columns]).alias("columns"))
+        counted = counted.select(F.lit(table).alias("table_name"), "rows", F.inline("columns")) \
+            .select("table_name", "column_name", "rows", "null_rows")
+        out = counted if out is None else out.unionByName(counted)
+    return out
+
+
 def table_initial_load(df: DataFrame, name: str, path: str) -> None:
     """Create a table at an explicit path from its first rows."""
     df.write.mode("errorifexists").option("path", path).format("parquet").saveAsTable(name)
