@@ -1,4 +1,4 @@
-"""Dated branch names, calendar days, the stored units report and restored catalog entries."""
+"""Jobs that repair and enrich a warehouse between its loads."""
 
 import os
 import uuid
@@ -8,7 +8,9 @@ import pytest
 from tests.conftest import bag
 from tidewater import sales
 from tidewater.plans.dimension_detail import branch_versions, with_calendar
+from tidewater.plans.loads import ingest_csv_lines, open_quarantine, reload_repaired_lines
 from tidewater.plans.units_report import read_report, store_share
+from tidewater.plans.warehouse import Warehouse
 from tidewater.sources.catalog import create_table, null_counts, restore_tables
 
 SALE = "Branch_ID string, Date_ID string, BranchName string, Units_sold long, YEAR int, Month int, Day int"
@@ -70,3 +72,32 @@ def test_restored_tables_have_statistics(spark, tmp_path):
     create_table(spark, f"{schema}.owned", sales.DIM_DATE.schema)
     with pytest.raises(ValueError):
         restore_tables(spark, schema, {"owned": path})
+
+
+def test_repaired_lines_are_loaded_once(spark, tmp_path):
+    source, quarantine = f"{tmp_path}/source", f"{tmp_path}/quarantine"
+    schema, header = "file_name string, line_no long, line string", "Branch_ID,Revenue,Date_ID"
+    lines = spark.createDataFrame([("f", 1, header), ("f", 2, "B1,5,D1"), ("f", 3, "B2,x,D1"), ("f", 4, "B3"), ("f", 5, "B4,y,D2"),
+                                   ("g", 1, "Date_ID,Branch_ID,Revenue"), ("g", 2, "D3,B5,1.5")], schema)
+    ingest_csv_lines(lines, source, quarantine)
+    repaired = spark.createDataFrame([("f", 2, "B1,5,D1"), ("f", 3, "B2,7,D1"), ("f", 3, "B2,7,D1"), ("f", 4, "B3,z,D1"), ("g", 2, "D3,B5,2")], schema)
+    for _ in range(2):  # a line never in the quarantine is not loaded, nor is one already repaired
+        reload_repaired_lines(repaired, lines, source, quarantine)
+        rows = spark.read.schema(sales.SOURCE_SCHEMA).parquet(source).select("Branch_ID", "Revenue", "Date_ID")
+        assert bag(rows.collect()) == bag([("B1", 5, "D1"), ("B2", 7, "D1"), ("B5", 2, "D3")])
+        left = open_quarantine(spark, source, quarantine)
+        assert bag(left.select("file_name", "line_no", "reason").collect()) == bag([("f", 4, "field_count"), ("f", 5, "bad_number")])
+
+
+def test_withdrawn_rows_leave_source_and_fact(spark, tmp_path):
+    wh, path = Warehouse(spark, f"{tmp_path}/wh"), f"{tmp_path}/source"
+    def rows(*cells):
+        return spark.createDataFrame([(b, "DLR1", "Kia-M1", r, 2, d, 1, 1, 2024, None, "Kia", "x") for b, r, d in cells], sales.SOURCE_SCHEMA)
+    rows(("B1", 8, "D1"), ("B1", 8, "D1"), ("B2", 4, "D1"), ("B3", 6, "D2"), ("B3", 6, None), ("B4", 9, "D3")).write.parquet(path)
+    wh.full_reload(spark.read.schema(sales.SOURCE_SCHEMA).parquet(path))
+    keys = bag(wh.read_dimension(sales.DIM_BRANCH).collect())
+    wh.withdraw_rows(path, rows(("B1", 8, "D1"), ("B3", 6, "D2"), ("B3", 6, None)))
+    assert bag(wh.read_dimension(sales.DIM_BRANCH).collect()) == keys
+    left = spark.read.schema(sales.SOURCE_SCHEMA).parquet(path).select("Branch_ID", "Revenue", "Date_ID")
+    assert bag(left.collect()) == bag([("B1", 8, "D1"), ("B2", 4, "D1"), ("B4", 9, "D3")])
+    assert bag(wh.fact_business_view().select("Branch_ID", "Revenue", "Date_ID").collect()) == bag(left.collect())

@@ -414,6 +414,40 @@ def _append_classified(classified: DataFrame, source_path: str, quarantine_path:
     parquet_sink(rejected_lines(classified), quarantine_path, mode="append")
 
 
+def read_repaired(spark: SparkSession, source_path: str) -> DataFrame:
+    """File and line number of the repaired lines that the source table holds."""
+    lines = spark.read.schema(sales.REPAIRED_LINE_SCHEMA).parquet(source_path)
+    return lines.where(F.col("repaired_file").isNotNull()).select(F.col("repaired_file").alias("file_name"),
+                                                                  F.col("repaired_line").alias("line_no"))
+
+
+def open_quarantine(spark: SparkSession, source_path: str, quarantine_path: str) -> DataFrame:
+    """Rejected lines that have not been loaded since."""
+    rejected = spark.read.schema(sales.QUARANTINE_SCHEMA).parquet(quarantine_path)
+    return rejected.join(read_repaired(spark, source_path), ["file_name", "line_no"], "left_anti")
+
+
+def reload_repaired_lines(repaired: DataFrame, headers: DataFrame, source_path: str, quarantine_path: str) -> None:
+    """Load lines of the quarantine that were repaired, each exactly once.
+
+    ``repaired`` and ``headers`` (the first line of each file) have ``file_name, line_no, line``. Lines that
+    pass the rules of the ingest now are appended to the source table, and with them, in two columns that readers
+    of the source don't ask for, where they came from. That one commit also takes them out of
+    :func:`open_quarantine`, so a reload that stops or is repeated neither loses nor doubles a
+    line. Lines that still fail stay in the quarantine, as do lines that were never there.
+    """
+    spark = repaired.sparkSession
+    names = ["file_name", "line_no", "line"]
+    waiting = open_quarantine(spark, source_path, quarantine_path).select("file_name", "line_no").distinct()
+    due = repaired.where("line_no <> 1").select(*names).dropDuplicates(["file_name", "line_no"]).join(waiting, ["file_name", "line_no"])
+    staged = f"{quarantine_path.rstrip('/')}_staging/{uuid.uuid4().hex[:12]}"
+    parquet_sink(headers.where("line_no = 1").select(*names).unionByName(due.select(*names)), staged)
+    classified = classify_lines(spark.read.parquet(staged))
+    loaded = classified.where(F.col("reason").isNull()).select(
+        *sales.SOURCE_COLUMNS, F.col("file_name").alias("repaired_file"), F.col("line_no").alias("repaired_line"))
+    parquet_sink(loaded, source_path, mode="append")
+
+
 def ingest_csv_files(spark: SparkSession, path: str, source_path: str, quarantine_path: str,
                      multiline: bool = False) -> None:
     """Ingest sales CSV files under ``path``: each file's own header maps its columns.

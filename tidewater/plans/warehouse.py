@@ -545,6 +545,28 @@ class Warehouse:
             parquet_sink(empty_frame(self.spark, sales.FACT_SCHEMA), f"{self.fact_path}/{BLOCK_COLUMN}={block}")
         self.register_catalog()
 
+    def withdraw_rows(self, source_path: str, rows: DataFrame, earlier: DataFrame | None = None) -> None:
+        """Take ``rows``, such as those of a file loaded by mistake, out of the source table and the fact.
+
+        One equal source row leaves for each of ``rows`` (NULL equal to NULL); equal rows from elsewhere stay. Only days
+        that ``rows`` touch are compared, and only their fact rows are replaced; dimensions keep all members and keys. The
+        source is replaced last, so a run that stops before is repeated whole. For ``earlier`` see :meth:`load_fact`.
+        """
+        self.ensure()
+        column = sales.WATERMARK_COLUMN
+        source = self.spark.read.schema(sales.SOURCE_SCHEMA).parquet(source_path)
+        rows = self._stored(rows.select(*sales.SOURCE_COLUMNS), "withdrawn")
+        days = self._stored(rows.select(column).distinct(), "withdrawn_days")
+        touched = source[column].eqNullSafe(days[column])
+        rest = self._stored(source.join(days, touched, "left_semi").exceptAll(rows), "source_days")
+        self.reload_days(rest, days.where(F.col(column).isNotNull()), earlier)
+        self._publish(source.join(days, touched, "left_anti").unionByName(rest), "source", source_path)
+
+    def _stored(self, rows: DataFrame, name: str) -> DataFrame:
+        path = self._staging(name)
+        parquet_sink(rows, path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def full_reload(self, source: DataFrame) -> Bounds:
         """Rebuild silver and the fact from the whole source, keeping dimension keys.
 

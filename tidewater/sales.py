@@ -29,6 +29,13 @@ SOURCE_SCHEMA = StructType([
 ])
 SOURCE_COLUMNS = [f.name for f in SOURCE_SCHEMA.fields]
 
+# Where a repaired CSV line in the source table came from; NULL in all other rows.
+REPAIRED_LINE_SCHEMA = StructType([StructField("repaired_file", StringType()), StructField("repaired_line", LongType())])
+
+# CSV lines that the ingest rejected.
+QUARANTINE_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType()),
+                                StructField("line", StringType()), StructField("reason", StringType())])
+
 # CSV header name -> source column name. Three columns are renamed on ingest.
 CSV_COLUMN_MAP = [
     ("Branch_ID", "Branch_ID"),
