@@ -10,7 +10,7 @@ from tests.conftest import bag, duck, folder
 from tidewater.plans import loads, reports
 from tidewater.plans.warehouse import add_silver_columns
 from tidewater.session import checkpoint_root
-from tidewater.sources.jdbc import jdbc_append, jdbc_scan
+from tidewater.sources.jdbc import DERBY_STRING, jdbc_append, jdbc_extract_range, jdbc_scan
 from tidewater.streaming import entry as streaming
 
 SMALL = "sf0.001"
@@ -56,6 +56,19 @@ def test_jdbc_round_trip_and_parallel_extract(spark):
     assert bag(extracted.collect()) == bag(loads.incremental_extract(spark, folder(SMALL)).collect())
 
 
+def test_a_day_with_most_rows_is_read_in_parts(spark):
+    url = loads.embedded_database_url(f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex[:12]}")
+    rows = [("D5", f"B{i % 40:02}" if i % 9 else None, i) for i in range(600)]  # made-up sales, most of one day
+    rows += [(f"D{i % 10}", "B'1", i) for i in range(400)] + [(None, "B1", 1), ("D1", None, 2)]
+    sold = spark.createDataFrame(rows, "day string, branch string, n long")
+    jdbc_append(sold, url, "HOT")
+    read = jdbc_extract_range(spark, url, "HOT", "day", "D0", "D8", 8, DERBY_STRING, within="branch")
+    assert bag(read.collect()) == bag(sold.where("day > 'D0' and day <= 'D8'").collect())
+    largest = read.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest <= 250
+    assert jdbc_extract_range(spark, url, "HOT", "day", "D9", None, 8, DERBY_STRING, within="branch").count() == 0
+
+
 def test_approx_distinct_dealers(spark):
     got = dict(reports.approx_distinct_dealers_per_branch(spark, folder("odd")).collect())
     exact = dict(duck(folder("odd")).sql(

@@ -631,7 +631,8 @@ def jdbc_incremental_load(spark: SparkSession, folder: str, splits: int = 8) ->
     bounds = Bounds(jdbc_max(spark, url, "LOAD_WATERMARK", "last_load", DERBY_STRING),
                     jdbc_max(spark, url, "CAR_SALES_SOURCE", "Date_ID", DERBY_STRING))
     if not bounds.is_empty:
-        batch = jdbc_range(spark, url, "CAR_SALES_SOURCE", "Date_ID", bounds.lo, bounds.hi, splits, DERBY_STRING)
+        batch = jdbc_range(spark, url, "CAR_SALES_SOURCE", "Date_ID", bounds.lo, bounds.hi, splits, DERBY_STRING,
+                           within="Branch_ID")
         wh.load_batch(_as_source(batch), bounds, earlier)
         jdbc_append(one_row(spark, (bounds.advanced,), sales.WATERMARK_SCHEMA), url, "LOAD_WATERMARK")
     return wh.fact_over(earlier)
@@ -652,6 +653,6 @@ def jdbc_extract_range(spark: SparkSession, folder: str, splits: int = 8) -> Dat
     bounds = Bounds(lo, hi)
     if bounds.is_empty:
         return empty_frame(spark, sales.SOURCE_SCHEMA)
-    batch = jdbc_range(spark, url, "CAR_SALES_SOURCE", "Date_ID", lo, hi, splits, DERBY_STRING)
+    batch = jdbc_range(spark, url, "CAR_SALES_SOURCE", "Date_ID", lo, hi, splits, DERBY_STRING, within="Branch_ID")
     wh.write_bronze(_as_source(batch), bounds)
     return wh.read_bronze(bounds)
