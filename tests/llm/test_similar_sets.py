@@ -16,6 +16,14 @@ def components(sets, percent):
     return group
 
 
+def connected(n, links):
+    group = list(range(n))
+    for pair in links:
+        low, high = sorted(group[x] for x in pair)
+        group = [low if g == high else g for g in group]
+    return group
+
+
 def near_copies(seed, count, size, most):
     """Copies of one set, each with up to ``most`` of its members replaced by others."""
     r, out = np.random.default_rng(seed), []
@@ -57,3 +65,13 @@ def test_estimate_keeps_short_texts_at_the_threshold():
     part = minhash.packed(minhash.minima(sets[:, :4].ravel(), np.arange(0, 40_001, 4))).view(np.uint64)
     estimates = np.array([estimated_similarity(a, b[None])[0] for a, b in zip(whole, part)])
     assert abs(estimates.mean() - 0.8) < 0.01 and (estimates < 0.8 - SLACK).sum() <= 3
+
+
+def test_links_that_signatures_do_not_promise():
+    sets = near_copies(8, 60, 300, 60)
+    members, starts = np.concatenate([sorted(s) for s in sets] * 2), np.concatenate([[0], np.cumsum([len(s) for s in sets] * 2)])
+    ids, asks = np.tile(np.arange(len(sets)), 2), np.repeat([False, True], len(sets))
+    unlike = np.random.default_rng(2).integers(0, 1 << 63, (len(asks), 4)).astype(np.uint64)
+    links = joining_links(members, starts, ids.copy(), asks, unlike, 80)
+    found = connected(len(sets), [(ids[a], ids[b]) for a, b in links])
+    assert found == components(sets, 80) and 1 < len(set(found)) < len(sets)
