@@ -145,9 +145,13 @@ def read_stream_fact(warehouse: Warehouse) -> DataFrame:
 
 def start_csv_file_stream(spark: SparkSession, landing: str, source_path: str,
                           quarantine_path: str, checkpoint: str, trigger: dict | None = None,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                          max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Ingest CSV files landing under ``landing``, each exactly once.
 
+    A micro-batch takes seconds however little it holds, so where small files land in
+    numbers, bound it by ``max_bytes_per_trigger`` and not by files.
+
     Files are read as ordinary split text (a large file is spread over many
     tasks) and their lines numbered per file, so each file's first line is
     its header. Accepted rows go to ``source_path`` and rejected lines to
@@ -157,6 +161,8 @@ def start_csv_file_stream(spark: SparkSession, landing: str, source_path: str,
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     files = reader.load(landing).select(
         "value", F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"))
