@@ -10,7 +10,7 @@ from tidewater import sales
 from tidewater.plans.loads import ingest_csv_files
 from tidewater.session import checkpoint_root
 from tidewater.sources.csv_lines import read_file_lines
-from tidewater.sources.csv_records import join_quoted_lines
+from tidewater.sources.csv_records import join_quoted_lines, read_file_records
 
 
 def records(text):
@@ -71,3 +71,22 @@ def test_ingest_of_fields_with_line_breaks(spark, tmp_path):
     assert bag(got.collect()) == bag([("B1", 'Hill\n\nVale, "x"', "Alpha"), ("B3", "Lake", "Alpha")])
     bad = spark.read.parquet(f"{root}/quarantine").select("line_no", "line", "reason").collect()
     assert [tuple(r) for r in bad] == [(5, '"B2\nx",D1', "field_count")]
+
+
+def test_records_of_files_read_in_splits(spark, tmp_path):
+    # Made up for the test: a record over many splits, one that never closes, and small files that share a task.
+    texts = {"a.csv": made_up_file(4, ["a", "\n", "\n", '"', "\\", '"x\ny"', "é"]), "b.csv": 'h\n"' + "one line\n" * 900 + '"\nlast\n',
+             "c.csv": 'h\n1,"2\n' + "3\n" * 700, "d.csv": "h\n1", "e.csv": 'h\n"1\n2"\n'}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = read_file_records(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name, text in texts.items():
+        mine = sorted((r["line_no"], r["line"]) for r in rows if r["file_name"].endswith(name))
+        want = records(text.removesuffix("\n"))
+        assert [line for _, line in mine] == want
+        assert [n for n, _ in mine] == [1 + sum(x.count("\n") + 1 for x in want[:i]) for i in range(len(want))]
