@@ -27,7 +27,7 @@ import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -558,7 +558,11 @@ class Warehouse:
         rows = self._stored(rows.select(*sales.SOURCE_COLUMNS), "withdrawn")
         days = self._stored(rows.select(column).distinct(), "withdrawn_days")
         touched = source[column].eqNullSafe(days[column])
-        rest = self._stored(source.join(days, touched, "left_semi").exceptAll(rows), "source_days")
+        due, gone = source.join(days, touched, "left_semi"), self._stored(rows.distinct(), "withdrawn_once")
+        # Only rows equal to a withdrawn one are counted against those; all others just stay.
+        equal = reduce(and_, [due[c].eqNullSafe(gone[c]) for c in sales.SOURCE_COLUMNS])
+        rest = due.join(gone, equal, "left_anti").unionByName(due.join(gone, equal, "left_semi").exceptAll(rows))
+        rest = self._stored(rest, "source_days")
         self.reload_days(rest, days.where(F.col(column).isNotNull()), earlier)
         self._publish(source.join(days, touched, "left_anti").unionByName(rest), "source", source_path)
 
