@@ -559,10 +559,11 @@ def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 def replay_file_history(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every landed file in name order, with an incremental load after each.
 
-    The source table starts as a copy of the given source; each file's
-    accepted rows are appended to it before the load. All lines are parsed once
-    and stored by file, so each step reads its own file's rows. Returns the fact
-    in business-key view after the last load.
+    The source table starts as a copy of the given source, and each file's accepted rows are
+    appended to it before the load. All lines are parsed once and stored by file. After the
+    first load only the file just appended can hold rows above the mark, so later loads
+    read its rows alone, and files without such a row, whose load would change nothing, are
+    appended together. Returns the fact in business-key view after the last load.
     """
     wh = adopted_warehouse(spark, folder, "replay_file_history", parts=ALL_BUT_FACT)
     earlier = earlier_fact(spark, folder)
@@ -571,11 +572,21 @@ def replay_file_history(spark: SparkSession, folder: str) -> DataFrame:
     classified = classify_lines(_lines(spark, folder))
     parquet_sink(classified.hint("rebalance", "file_name"), landed_path, partition_by=["file_name"])
     landed = spark.read.schema(classified.schema).parquet(landed_path)
-    # One name per landed file: bounded by the number of files.
-    files = sorted(r[0] for r in landed.select("file_name").distinct().collect())
-    for name in files:
-        _append_classified(landed.where(F.col("file_name") == name), source_path, quarantine_path)
-        wh.incremental_load(spark.read.schema(sales.SOURCE_SCHEMA).parquet(source_path), earlier=earlier)
+    # One row per landed file: bounded by the number of files.
+    last_day = F.max(F.when(F.col("reason").isNull(), F.col(sales.WATERMARK_COLUMN)))
+    files = sorted(landed.groupBy("file_name").agg(last_day.alias("last")).collect(), key=lambda row: row["file_name"])
+    waiting, mark, loaded = [], None, False
+    for name, last in files:
+        waiting.append(name)
+        if loaded and (last is None or (mark is not None and last <= mark)):
+            continue
+        _append_classified(landed.where(F.col("file_name").isin(waiting)), source_path, quarantine_path)
+        rows = landed.where((F.col("file_name") == name) & F.col("reason").isNull()).select(*sales.SOURCE_COLUMNS)
+        if not loaded:
+            rows = spark.read.schema(sales.SOURCE_SCHEMA).parquet(source_path)
+        mark, waiting, loaded = wh.incremental_load(rows, earlier=earlier).advanced, [], True
+    if waiting:
+        _append_classified(landed.where(F.col("file_name").isin(waiting)), source_path, quarantine_path)
     return wh.fact_business_view(earlier)
 
 
