@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -17,7 +18,7 @@ from tidewater.llm.exact_dedup import drop_exact_copies, label_exact_copies
 from tidewater.llm.html_text import extract_text, main_text
 from tidewater.llm.mixing import mix_documents, mix_sources, mixture_targets
 from tidewater.llm.near_dedup import drop_near_duplicates, near_duplicates
-from tidewater.llm.packing import first_fit, pack_documents, word_encoder
+from tidewater.llm.packing import WordEncoder, first_fit, pack_documents, word_encoder
 from tidewater.llm.paragraph_dedup import _keys, repeated_paragraphs
 from tidewater.llm.quality import drop_low_quality, score_quality
 from tidewater.llm.suffix_dedup import repeated_spans, without_spans
@@ -154,6 +155,18 @@ def test_paragraphs_at_the_threshold_share_a_key():
     assert missed <= 1
 
 
+def test_word_cache_stays_small():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), WordEncoder(path)
+    odd = ["a|b | c|", "full\uff5cwidth", "<|endoftext|>", "x\u00a0y", "\u0301a", ""]  # made up here, with the mark put between words
+    texts = odd + [" ".join(f"w{i:x}." for i in range(at, at + 1000)) for at in range(0, 400_000, 1000)]
+    for at in range(0, len(texts), 100):
+        part = texts[at:at + 100]
+        for text, ids in list(zip(part, encoder.encode(part)))[:10]:
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text[:20]
+    assert sum(map(sys.getsizeof, [encoder.known, *encoder.known, *encoder.known.values()])) < 60 << 20
+
+
 def test_packing_is_a_round_trip(docs, empty, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, ids = Tokenizer.from_file(path), defaultdict(dict)
