@@ -7,6 +7,7 @@ import pytest
 
 from tests.conftest import bag
 from tidewater import sales
+from tidewater.plans import dimension_detail
 from tidewater.plans.dimension_detail import branch_versions, with_calendar
 from tidewater.plans.loads import ingest_csv_lines, open_quarantine, reload_repaired_lines
 from tidewater.plans.units_report import read_report, store_share
@@ -101,3 +102,12 @@ def test_withdrawn_rows_leave_source_and_fact(spark, tmp_path):
     left = spark.read.schema(sales.SOURCE_SCHEMA).parquet(path).select("Branch_ID", "Revenue", "Date_ID")
     assert bag(left.collect()) == bag([("B1", 8, "D1"), ("B2", 4, "D1"), ("B4", 9, "D3")])
     assert bag(wh.fact_business_view().select("Branch_ID", "Revenue", "Date_ID").collect()) == bag(left.collect())
+
+
+def test_more_sales_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dimension_detail, "TASK_ROWS", 20)
+    source = spark.createDataFrame([(f"B{i % 25}", f"DT{i:05d}", "North", 1) for i in range(200)],
+                                   "Branch_ID string, Date_ID string, BranchName string, Units_sold bigint")
+    versions = branch_versions(source)
+    assert versions.rdd.getNumPartitions() == 10
+    assert {r["sales"] for r in versions.collect()} == {8}

@@ -15,6 +15,7 @@ from tidewater.session import new_work_dir
 from tidewater.sources.files import parquet_sink, read_table
 
 CALENDAR = ["YEAR", "Month", "Day"]
+TASK_ROWS = 250_000  # sales that one task puts in order
 
 
 def _written(rows: DataFrame, purpose: str) -> DataFrame:
@@ -29,12 +30,16 @@ def branch_versions(source: DataFrame) -> DataFrame:
     Names that differ only in ASCII case or edge white space are one name; the greatest
     of a day counts, and days without a name continue the stretch before them. ``valid_to`` is the
     first day of the next stretch, NULL for the last. Sales are summed by day before anything
-    is ordered, so a branch with a third of all rows is a few thousand rows here.
+    is ordered, so a branch with a third of all rows is a few thousand rows here. More
+    sales are spread over more tasks, so a task needs no more memory for them.
     """
-    rows = source.where(F.col("Branch_ID").isNotNull() & F.col("Date_ID").isNotNull())
+    tasks = -(-source.count() // TASK_ROWS) or 1
+    rows = source.where(F.col("Branch_ID").isNotNull() & F.col("Date_ID").isNotNull()) \
+        .select("Branch_ID", "Date_ID", "BranchName", "Units_sold").repartition(tasks, "Branch_ID", "Date_ID")
     spelled = rows.groupBy("Branch_ID", "Date_ID", "BranchName").agg(F.count("*").alias("sales"), F.sum("Units_sold").alias("units"))
     label = F.when(F.col("BranchName").isNotNull(), F.struct(normal_form("BranchName").alias("name"), F.col("BranchName").alias("spelling")))
-    days = spelled.groupBy("Branch_ID", "Date_ID").agg(F.max(label).alias("label"), F.sum("sales").alias("sales"), F.sum("units").alias("units"))
+    days = spelled.groupBy("Branch_ID", "Date_ID").agg(F.max(label).alias("label"), F.sum("sales").alias("sales"), F.sum("units").alias("units")) \
+        .repartition(tasks, "Branch_ID")
 
     by_day = Window.partitionBy("Branch_ID").orderBy("Date_ID")
     before = F.last("label.name", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
