@@ -3,12 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tests.conftest import folder
 from tidewater import sales
 from tidewater.plans import loads
-from tidewater.sources.csv_lines import parse_lines
+from tidewater.sources.csv_lines import line_fields, parse_lines, split_fields, unquote
 
 LINES_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType()),
                            StructField("line", StringType())])
@@ -163,3 +164,11 @@ def test_quarantine_and_late_rows_reports(spark):
     expected = sum(1 for row in accepted if row[date_index] is not None and row[date_index] <= lo)
     assert len(late) == expected
     assert all(r["Date_ID"] <= lo for r in late)
+
+
+def test_lines_without_quotes_have_the_same_fields(spark):
+    lines = ["a,b,", ",", ",,x", "a\\b,c\\", " a , b", "é,\u2028,1", '"x,y",z', '"",a', 'a"b,c"d,,', '"a\\"b",c', '"open,a']  # made up here
+    both = spark.createDataFrame([(x,) for x in lines], "line string").select(
+        line_fields(F.col("line")).alias("got"), F.transform(split_fields(F.col("line")), unquote).alias("want"))
+    for row in both.collect():
+        assert [x or None for x in row["got"]] == row["want"]
