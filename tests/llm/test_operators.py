@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tidewater.llm.ann import nearest_neighbours
 from tidewater.llm.components import connected_components
@@ -167,6 +167,21 @@ def test_word_cache_stays_small():
     assert sum(map(sys.getsizeof, [encoder.known, *encoder.known, *encoder.known.values()])) < 60 << 20
 
 
+def test_plain_words_skip_text_preparation(tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    r = np.random.default_rng(4)  # words made up here
+    words = ["".join(r.choice(list("aeinorstTHE"), r.integers(1, 15))) + end for end in ["", ".", ",", "?!"] for _ in range(300)]
+    changed = Tokenizer.from_file(path)
+    changed.normalizer = normalizers.Sequence([changed.normalizer, normalizers.Replace("t", "d")])
+    changed.save(str(tmp_path / "changed.json"))
+    for file, skips in ((path, True), (str(tmp_path / "changed.json"), False)):
+        tokenizer, encoder = Tokenizer.from_file(file), WordEncoder(file)
+        assert encoder.letters_stay == skips
+        got = encoder.encode([" ".join(words), "<|endoftext|> The END."])
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [
+            tokenizer.encode(t, add_special_tokens=False).ids for t in (" ".join(words), "<|endoftext|> The END.")]
+
+
 def test_packing_is_a_round_trip(docs, empty, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, ids = Tokenizer.from_file(path), defaultdict(dict)
