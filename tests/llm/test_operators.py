@@ -6,6 +6,7 @@ import random
 import re
 import sys
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from tidewater.llm.html_text import extract_text, main_text
 from tidewater.llm.mixing import mix_documents, mix_sources, mixture_targets
 from tidewater.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tidewater.llm.packing import WordEncoder, first_fit, pack_documents, word_encoder
-from tidewater.llm.paragraph_dedup import _keys, repeated_paragraphs
+from tidewater.llm.paragraph_dedup import PAIRED, _keys, paragraphs, repeated_paragraphs
 from tidewater.llm.quality import drop_low_quality, score_quality
 from tidewater.llm.suffix_dedup import repeated_spans, without_spans
 from tidewater.llm.url_filter import Rule, judge_urls
@@ -144,6 +145,47 @@ def test_paragraphs_repeated_back_to_back(spark):
     assert whole.start.tolist() == [i * (len(line) + 1) for i in range(4)] and whole.removed.tolist() == [False, True, True, True]
 
 
+def test_paragraphs_equal_all_pairs_compared(spark):
+    r = random.Random(21)
+    words = lambda n: [f"w{r.randrange(10 ** 6)}" for _ in range(n)]  # noise made up here
+    passages, texts = [words(r.choice([8, 25, 28, 33, 60])) for _ in range(12)], []
+    for i in range(60):
+        lines = [words(r.randrange(1, 40)) for _ in range(2)]
+        for passage in r.sample(passages, 3):
+            changed = passage[r.randrange(3):len(passage) - r.randrange(3)]
+            if i % 3 == 0:
+                changed[r.randrange(len(changed))] = "new."
+            lines.append(changed + (words(3) if i % 5 == 0 else []))
+        texts.append("\n".join(map(" ".join, r.sample(lines, 5))))
+    places, sets = [], []
+    for i, t in enumerate(texts):
+        for a, b in {(int(a), int(b)) for a, b in zip(*paragraphs(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]), 5)[1:3])}:
+            own = t[a:b].split()
+            places.append((i, a, b))
+            sets.append({tuple(own[j:j + 5]) for j in range(max(1, len(own) - 4))})
+    holders = defaultdict(set)
+    for i, members in enumerate(sets):
+        for member in members:
+            holders[member].add(i)
+    group = list(range(len(sets)))
+    root = lambda x: x if group[x] == x else root(group[x])
+    for i, members in enumerate(sets):
+        for j in set().union(*(holders[m] for m in members)):
+            if 5 * len(members & sets[j]) >= 4 * len(members | sets[j]):
+                group[max(root(i), root(j), key=places.__getitem__)] = min(root(i), root(j), key=places.__getitem__)
+    groups, want = defaultdict(list), set()
+    for i, place in enumerate(places):
+        groups[places[root(i)]].append(place)
+    for first, members in groups.items():
+        elsewhere = {m for m in members if m[0] != first[0] or m[1] >= first[2]}
+        want |= {(*m, *first) for m in elsewhere | {first} if elsewhere}
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    for most in (PAIRED, 4):
+        with mock.patch("tidewater.llm.paragraph_dedup.PAIRED", most):
+            got = [tuple(row)[:6] for row in repeated_paragraphs(docs).collect()]
+        assert len(got) == len(set(got)) > 200 and set(got) == want
+
+
 def test_paragraphs_at_the_threshold_share_a_key():
     r, missed = np.random.default_rng(13), 0
     for _ in range(2000):  # lines of 22 words made up here; 16 of 20 shingles are in both
