@@ -20,8 +20,9 @@ from tidewater.llm.html_text import extract_text, main_text
 from tidewater.llm.mixing import mix_documents, mix_sources, mixture_targets
 from tidewater.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tidewater.llm.packing import WordEncoder, first_fit, pack_documents, word_encoder
-from tidewater.llm.paragraph_dedup import PAIRED, _keys, paragraphs, repeated_paragraphs
+from tidewater.llm.paragraph_dedup import PAIRED, _keys, _least, _of_use, _with_size, paragraphs, repeated_paragraphs
 from tidewater.llm.quality import drop_low_quality, score_quality
+from tidewater.llm.stored import stored, stored_meanwhile
 from tidewater.llm.suffix_dedup import repeated_spans, without_spans
 from tidewater.llm.url_filter import Rule, judge_urls
 
@@ -197,6 +198,28 @@ def test_paragraphs_at_the_threshold_share_a_key():
     assert missed <= 1
 
 
+def test_keys_of_use_join_sets_of_any_size():
+    r = np.random.default_rng(14)
+    for _ in range(500):
+        members = np.unique(r.integers(0, 1 << 63, 60, dtype=np.uint64))
+        one = np.sort(r.permutation(members)[:r.integers(21, 33)])
+        other = np.sort(np.append(one[r.permutation(len(one))[:len(one) - 2]], r.integers(0, 1 << 63, dtype=np.uint64)))
+        keys, useful = [_least(s[None], np.ones((1, len(s)), np.bool_), 80) for s in (one, other)], []
+        wanted = _with_size(np.intersect1d(keys[0][2], keys[1][2]), np.array(min(len(one), len(other))))
+        for size, row, key, rank in keys:
+            useful.append(key[_of_use(key, rank, size[row], wanted, 80)[1]])
+        assert len(np.intersect1d(*useful)) and all(len(u) <= 5 for u in useful)
+
+
+def test_tables_stored_meanwhile_are_removed(spark, tmp_path):
+    with mock.patch("tidewater.llm.stored.new_work_dir", lambda spark, purpose: f"{tmp_path}/{purpose}"):
+        kept = stored(spark.range(5), "kept")
+        with stored_meanwhile(spark, "passing") as meanwhile:
+            assert meanwhile(spark.range(3)).count() == 3 and meanwhile(spark.range(4)).count() == 4
+            assert sorted(p.name for p in (tmp_path / "passing").iterdir()) == ["rows-0", "rows-1"]
+    assert [p.name for p in tmp_path.iterdir()] == ["kept"] and kept.count() == 5
+
+
 def test_word_cache_stays_small():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, encoder = Tokenizer.from_file(path), WordEncoder(path)
